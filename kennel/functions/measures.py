@@ -22,11 +22,16 @@ def rounded_mean(col: str) -> Column:
     """The exact mean rounded half away from zero to two places, as a double.
 
     Spark's avg on decimals keeps only a few extra places before the final rounding, so the
-    mean is taken as an exact decimal sum divided by the count (38 digits, 18 after the point)
-    and rounded once.
+    mean is taken as the exact decimal sum divided by the count and rounded once. The sum is
+    held as decimal(26,2) so the quotient keeps 14 places, which decides the half-cent boundary
+    exactly for any count below 10**12.
     """
-    exact_sum = F.sum(F.col(col).cast("decimal(38,2)"))
-    return F.round(exact_sum / F.count(col).cast("decimal(20,0)"), 2).cast("double")
+    return F.round(exact_quotient(F.sum(col), F.count(col)), 2).cast("double")
+
+
+def exact_quotient(total: Column, count: Column) -> Column:
+    """total / count in decimals with 14 places; null when count is 0 or null."""
+    return total.cast("decimal(26,2)") / F.nullif(count, F.lit(0)).cast("decimal(20,0)")
 
 
 def pct_change(current: Column, previous: Column) -> Column:
