@@ -73,3 +73,32 @@ def key_assign_sequential(rows: DataFrame, start: int | Column = 1, out: str = "
     numbers, and the numbers do not depend on how the input is split.
     """
     return assign_sequence(rows, [F.col("source_file"), F.col("row_in_file")], out, start, name="load-order")
+
+
+def running_total(df: DataFrame, order: list[Column], value: str, out: str, name: str = "running") -> DataFrame:
+    """Add `out` = sum of `value` over this row and every row before it in the ordering.
+
+    Same scheme as `assign_sequence`: range partitions are fixed by writing the tagged rows,
+    each partition computes its local running sum, and the per-partition totals (one row per
+    partition) are turned into broadcast offsets. No single task sees all rows.
+    """
+    spark = df.sparkSession
+    n = _partitions(spark, None)
+    path = f"{work_dir(spark, name)}/tagged"
+    (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+       .withColumn(_PART, F.spark_partition_id())
+       .write.mode("overwrite").parquet(path))
+    stored = spark.read.parquet(path)
+    local_w = Window.partitionBy(_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = stored.withColumn("_run_local", F.sum(value).over(local_w))
+    totals = stored.groupBy(_PART).agg(F.sum(value).alias("_run_part"))
+    offsets = totals.select(
+        _PART,
+        F.coalesce(F.sum("_run_part").over(Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_run_offset"),
+    )
+    return (
+        local.join(F.broadcast(offsets), _PART)
+        .withColumn(out, F.col("_run_offset") + F.col("_run_local"))
+        .drop(_PART, "_run_local", "_run_offset")
+    )
