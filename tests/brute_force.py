@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import re
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
@@ -157,3 +158,60 @@ def producer_messages(rows):
                 value[f.json] = t
         out[iid] = (str(iid), value)
     return out
+
+
+def decode_message(raw):
+    """(reason or None, {wide column: value}, internal_id) of one message value under the rules."""
+    try:
+        obj = json.loads(raw, parse_float=Decimal, parse_constant=lambda c: None) if raw is not None else None
+    except ValueError:
+        return "malformed", {}, None
+    if not isinstance(obj, dict):
+        return "malformed", {}, None
+    values, missing, wrong = {}, False, False
+    iid = obj.get("internalId")
+    if iid is None:
+        missing = True
+    elif not (isinstance(iid, int) and not isinstance(iid, bool) and -(2 ** 63) <= iid < 2 ** 63):
+        wrong = True
+    for f in MESSAGE_FIELDS:
+        v = obj.get(f.json)
+        if v is None:
+            if not f.optional:
+                missing = True
+            values[f.name] = None
+            continue
+        if f.kind == "int":
+            ok = isinstance(v, int) and not isinstance(v, bool) and -(2 ** 31) <= v < 2 ** 31
+        elif f.kind == "decimal":
+            ok = isinstance(v, (int, Decimal)) and not isinstance(v, bool)
+            if ok:
+                v = Decimal(v).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+                ok = abs(v) < Decimal(10) ** 10
+        else:
+            ok = isinstance(v, str)
+        if not ok:
+            wrong = True
+        values[f.name] = v if ok else None
+    if missing:
+        return "missing_field", values, iid
+    if wrong:
+        return "wrong_type", values, iid
+    for c in ("sale_date", "product_release_date", "product_expiry_date"):
+        if us_date_of(trim(values[c])) is None:
+            return "invalid_date", values, iid
+    return None, values, iid
+
+
+def load_messages(tables_dir):
+    return pq.read_table(f"{tables_dir}/sale_messages.parquet").to_pylist()
+
+
+def first_valid(messages):
+    """{internal_id: (message, values)} of the first valid message of each id, by (partition, offset)."""
+    out = {}
+    for m in sorted(messages, key=lambda m: (m["msg_partition"], m["msg_offset"])):
+        reason, values, iid = decode_message(m["msg_value"])
+        if reason is None and iid not in out:
+            out[iid] = (m, values)
+    return out
