@@ -116,18 +116,20 @@ def type_rows(rows: DataFrame) -> DataFrame:
             continue
         flag, kind = _load_error(f, text[f.name], typed[f.name])
         checks.append((flag, f.name, kind))
-    field_expr = F.lit(None).cast("string")
-    kind_expr = F.lit(None).cast("string")
-    for flag, name, kind in reversed(checks):
-        field_expr = F.when(flag, F.lit(name)).otherwise(field_expr)
-        kind_expr = F.when(flag, F.lit(kind)).otherwise(kind_expr)
+    first = first_failure([(flag, F.struct(F.lit(name).alias("field"), F.lit(kind).alias("kind")))
+                           for flag, name, kind in checks])
     return rows.select(
         F.col("internal_id").cast("bigint").alias("internal_id"),
         *ROW_KEY,
         *[typed[c].alias(c) for c in SOURCE_COLUMNS],
-        field_expr.alias("error_field"),
-        kind_expr.alias("error_kind"),
-    )
+        first.alias("_error"),
+    ).select("*", F.col("_error.field").alias("error_field"), F.col("_error.kind").alias("error_kind")).drop("_error")
+
+
+def first_failure(checks: list[tuple[Column, Column]]) -> Column:
+    """The value of the first check whose flag is true, or null; one flat array, not nested CASEs."""
+    flagged = F.array(*[F.when(flag, value) for flag, value in checks])
+    return F.get(F.filter(flagged, lambda x: x.isNotNull()), 0)
 
 
 def accepted(typed: DataFrame) -> DataFrame:
@@ -159,9 +161,7 @@ def producer_check(rows: DataFrame) -> DataFrame:
             checks.append((parse_exact_decimal(t).isNull(), f.name))
         else:
             checks.append((t.isNull(), f.name))
-    first = F.lit(None).cast("string")
-    for flag, name in reversed(checks):
-        first = F.when(flag, F.lit(name)).otherwise(first)
+    first = first_failure([(flag, F.lit(name)) for flag, name in checks])
 
     def json_value(f: Field) -> Column:
         t = text[f.name]

@@ -7,7 +7,7 @@ distinct counting dedups (column, value) pairs with partial aggregation before c
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kennel.functions.text import blank_to_null
@@ -57,16 +57,23 @@ def key_agreement(rows: DataFrame, cols: list[str] | None = None) -> DataFrame:
     return rows.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"), F.count_if(agree).alias("agreeing_rows"))
 
 
-# Relative standard deviation asked of the HyperLogLog++ sketches: 1%, so a 5% bound is five
-# standard deviations, and small counts are exact through the sketch's sparse mode.
-SKETCH_RSD = 0.01
+# Sketch size for distinct estimates: DataSketches HLL with 2**14 buckets has a relative
+# standard error near 0.8%, so the 5% bound is about six standard errors; small counts are
+# exact because the sketch keeps exact coupons until it fills. The sketch is an object buffer,
+# so the aggregate stays cheap to compile and to merge across tasks.
+SKETCH_LG_K = 14
+
+
+def approx_distinct(col: str) -> Column:
+    """Estimated number of distinct non-null values, as a double."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, SKETCH_LG_K)).cast("double")
 
 
 def approx_cardinality(wide: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Estimated distinct non-null values of each id column, one sketch per column in one pass."""
     cols = cols or ["internal_id", "id", "sale_customer_id", "sale_seller_id", "sale_product_id"]
-    est = wide.agg(*[F.approx_count_distinct(c, SKETCH_RSD).alias(c) for c in cols])
-    stacked = ", ".join(f"'{c}', CAST(`{c}` AS DOUBLE)" for c in cols)
+    est = wide.agg(*[approx_distinct(c).alias(c) for c in cols])
+    stacked = ", ".join(f"'{c}', `{c}`" for c in cols)
     return est.selectExpr(f"stack({len(cols)}, {stacked}) AS (column_name, approx_distinct)")
 
 
@@ -74,7 +81,7 @@ def approx_monthly_unique_customers(wide: DataFrame) -> DataFrame:
     """Per calendar month: exact sale count and estimated distinct customers."""
     return wide.groupBy(F.year("sale_date").alias("sale_year"), F.month("sale_date").alias("sale_month")).agg(
         F.count(F.lit(1)).alias("number_of_sales"),
-        F.approx_count_distinct("sale_customer_id", SKETCH_RSD).cast("double").alias("approx_unique_customers"),
+        approx_distinct("sale_customer_id").alias("approx_unique_customers"),
     )
 
 
