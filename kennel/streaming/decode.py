@@ -1,6 +1,6 @@
 """Decoding and validation of JSON sale messages.
 
-A message value is parsed once into Spark's VARIANT type, which keeps each JSON token's type:
+A message value is parsed once, each field into Spark's VARIANT type, which keeps the JSON token's type:
 integers, decimals, strings and nulls stay distinguishable, so `"5"` for an int field or a
 number for a text field is refused. All checks are JVM-side column expressions, usable in
 batch and streaming plans alike.
@@ -14,11 +14,10 @@ trimming). Messages refused only for 'invalid_date' still decode; they are not l
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kennel.functions.parsing import parse_us_date
-from kennel.functions.text import trim_controls
+from kennel.functions.parsing import US_DATE_TEXT
 from kennel.schema import FIELD_BY_NAME, MESSAGE_FIELDS, MONEY, SOURCE_COLUMNS, Field
 
 MESSAGE_COLUMNS = ["msg_partition", "msg_offset", "msg_key", "msg_value"]
@@ -26,70 +25,92 @@ MESSAGE_COLUMNS = ["msg_partition", "msg_offset", "msg_key", "msg_value"]
 DECODED_FIELDS: list[str] = [c for c in SOURCE_COLUMNS if FIELD_BY_NAME[c].json]
 
 
-def _field(v: Column, f: Field) -> tuple[Column, Column, Column]:
-    """(value, absent flag, wrong-type flag) of one message field."""
-    fv = F.variant_get(v, f"$.{f.json}", "variant")
-    absent = fv.isNull() | F.coalesce(F.is_variant_null(fv), F.lit(True))
-    kind = F.schema_of_variant(fv)
-    if f.kind == "int":
-        value = F.try_variant_get(fv, "$", "int")
-        ok = (kind == F.lit("BIGINT")) & value.isNotNull()
+_CORRUPT = "_corrupt_record"
+# Every message field read as a VARIANT, which keeps the JSON token's type, plus the column
+# where the JSON reader puts text that is not a JSON object.
+_PARSE_SCHEMA = (
+    "struct<internalId: variant, "
+    + ", ".join(f"{f.json}: variant" for f in MESSAGE_FIELDS)
+    + f", {_CORRUPT}: string>"
+)
+
+
+def _target_type(f: Field) -> str:
+    return {"int": "int", "id": "bigint", "decimal": MONEY.simpleString()}.get(f.kind, "string")
+
+
+def _checked_sql(f: Field, name: str) -> tuple[str, str, str]:
+    """SQL for (value, absent flag, wrong-type flag) of one field.
+
+    Reads the field's variant (`_v_`), its JSON type name (`_k_`) and its value cast to the
+    target type (`_x_`), all computed once in an earlier projection.
+    """
+    fv, kind, value = f"`_v_{name}`", f"`_k_{name}`", f"`_x_{name}`"
+    absent = f"({fv} IS NULL OR coalesce(is_variant_null({fv}), true))"
+    if f.kind in ("int", "id"):
+        ok = f"({kind} = 'BIGINT' AND {value} IS NOT NULL)"
     elif f.kind == "decimal":
-        value = F.try_variant_get(fv, "$", MONEY.simpleString())
-        numeric = (kind == F.lit("BIGINT")) | kind.startswith("DECIMAL") | (kind == F.lit("DOUBLE"))
-        ok = numeric & value.isNotNull()
+        ok = f"(({kind} = 'BIGINT' OR startswith({kind}, 'DECIMAL') OR {kind} = 'DOUBLE') AND {value} IS NOT NULL)"
     else:
-        value = F.try_variant_get(fv, "$", "string")
-        ok = kind == F.lit("STRING")
-    wrong = ~absent & ~F.coalesce(ok, F.lit(False))
-    return F.when(~absent & ~wrong, value), absent, wrong
+        ok = f"({kind} = 'STRING')"
+    wrong = f"(NOT {absent} AND NOT coalesce({ok}, false))"
+    return f"CASE WHEN NOT {absent} AND NOT {wrong} THEN {value} END", absent, wrong
+
+
+def _date_sql(col: str) -> str:
+    text = f"btrim(`{col}`, '{_SQL_CONTROLS}')"
+    return f"CASE WHEN {text} RLIKE '{US_DATE_TEXT}' THEN try_to_date({text}, 'M/d/yyyy') END"
+
+
+# Characters U+0000..U+0020 as a SQL string literal (octal escapes), for trimming inside SQL text.
+_SQL_CONTROLS = "".join(f"\\{code:03o}" for code in range(0x21))
 
 
 def decode(messages: DataFrame) -> DataFrame:
-    """Typed message rows with `reason` (null for a fully valid message) and `sale_date_value`.
+    """Typed message rows with `reason` (null for a fully valid message) and parsed dates.
 
     Keeps msg_partition, msg_offset and msg_key; adds internal_id and the 46 fields under the
     wide table's names. Decimals are rounded half away from zero to two places; dates and
     strings stay as received.
+
+    Each message is parsed once, straight into one VARIANT per field; the type names are taken
+    in a separate projection so that every later check reuses them. The expressions are
+    generated as SQL text, which keeps building the plan cheap.
     """
-    v = F.try_parse_json(F.col("msg_value"))
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    iid_v = F.variant_get(v, "$.internalId", "variant")
-    iid_absent = iid_v.isNull() | F.coalesce(F.is_variant_null(iid_v), F.lit(True))
-    iid = F.try_variant_get(iid_v, "$", "bigint")
-    iid_wrong = ~iid_absent & ~F.coalesce((F.schema_of_variant(iid_v) == F.lit("BIGINT")) & iid.isNotNull(),
-                                          F.lit(False))
-    values, missing, wrong = {}, [iid_absent], [iid_wrong]
-    for f in MESSAGE_FIELDS:
-        value, absent, bad = _field(v, f)
-        values[f.name] = value
-        if not f.optional:
-            missing.append(absent)
-        wrong.append(bad)
-    dates = {c: parse_us_date(trim_controls(values[c])) for c in ("sale_date", "product_release_date",
-                                                                    "product_expiry_date")}
-    reason = (
-        F.when(~is_object, F.lit("malformed"))
-        .when(_any(missing), F.lit("missing_field"))
-        .when(_any(wrong), F.lit("wrong_type"))
-        .when(_any([d.isNull() for d in dates.values()]), F.lit("invalid_date"))
+    keep = ["msg_partition", "msg_offset", "msg_key"]
+    parsed = messages.select(
+        *keep, F.from_json("msg_value", _PARSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT}).alias("_m"))
+    iid_field = Field("internal_id", "id", json="internalId")
+    fields = {"internal_id": iid_field, **{f.name: f for f in MESSAGE_FIELDS}}
+    kinds = parsed.selectExpr(
+        *keep,
+        f"(_m IS NOT NULL AND _m.{_CORRUPT} IS NULL) AS _is_object",
+        *[f"_m.{f.json} AS `_v_{n}`" for n, f in fields.items()],
+        *[f"schema_of_variant(_m.{f.json}) AS `_k_{n}`" for n, f in fields.items()],
+        *[f"try_variant_get(_m.{f.json}, '$', '{_target_type(f)}') AS `_x_{n}`" for n, f in fields.items()],
     )
-    return messages.select(
-        "msg_partition", "msg_offset", "msg_key",
-        F.when(is_object & ~iid_wrong, iid).alias("internal_id"),
-        *[values[c].alias(c) for c in DECODED_FIELDS],
-        reason.alias("reason"),
-        dates["sale_date"].alias("sale_date_value"),
-        dates["product_release_date"].alias("release_date_value"),
-        dates["product_expiry_date"].alias("expiry_date_value"),
+    checked = {n: _checked_sql(f, n) for n, f in fields.items()}
+    missing = [checked[n][1] for n, f in fields.items() if not f.optional]
+    wrong = [checked[n][2] for n in fields]
+    typed = kinds.selectExpr(
+        *keep, "_is_object",
+        f"CASE WHEN _is_object AND NOT {checked['internal_id'][2]} THEN {checked['internal_id'][0]} END"
+        " AS internal_id",
+        *[f"{checked[c][0]} AS `{c}`" for c in DECODED_FIELDS],
+        f"({' OR '.join(f'coalesce({m}, false)' for m in missing)}) AS _missing",
+        f"({' OR '.join(f'coalesce({w}, false)' for w in wrong)}) AS _wrong",
     )
-
-
-def _any(flags: list[Column]) -> Column:
-    out = F.lit(False)
-    for f in flags:
-        out = out | F.coalesce(f, F.lit(False))
-    return out
+    dated = typed.selectExpr(
+        "*",
+        f"{_date_sql('sale_date')} AS sale_date_value",
+        f"{_date_sql('product_release_date')} AS release_date_value",
+        f"{_date_sql('product_expiry_date')} AS expiry_date_value",
+    )
+    reason = ("CASE WHEN NOT _is_object THEN 'malformed' WHEN _missing THEN 'missing_field' "
+              "WHEN _wrong THEN 'wrong_type' WHEN sale_date_value IS NULL OR release_date_value IS NULL "
+              "OR expiry_date_value IS NULL THEN 'invalid_date' END AS reason")
+    return dated.selectExpr(*keep, "internal_id", *[f"`{c}`" for c in DECODED_FIELDS], reason,
+                            "sale_date_value", "release_date_value", "expiry_date_value")
 
 
 def decoded_records(decoded: DataFrame) -> DataFrame:

@@ -34,7 +34,8 @@ class DecodeBatchWriter:
         self.on_error = on_error
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = decode(batch)
+        batches.write_batch(decode(batch), self.target, "staging", batch_id)
+        decoded = batch.sparkSession.read.parquet(batches.batch_path(self.target, "staging", batch_id))
         bad = refused(decoded)
         if self.on_error == "fail":
             first = bad.filter(F.col("reason") != "invalid_date").limit(1).collect()

@@ -4,7 +4,7 @@
 
 1. decodes and validates every message; refused ones go to `quarantine` (or the query stops
    under on_error="fail") and never reach a table;
-2. stages the valid messages, cutting the batch's lineage;
+2. stages the decoded messages, cutting the batch's lineage;
 3. keeps the first valid message per internal id, by (msg_partition, msg_offset), with a
    min-aggregate (partial aggregation collapses replays of a hot id inside each task);
 4. drops ids already stored by earlier committed batches (anti-join against the fact, pruned
@@ -87,7 +87,10 @@ class SnowflakeBatchWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         root = self.target
-        decoded = decode(batch)
+        # Decode once and stage the result: it cuts the batch's lineage and every later step
+        # reads the staged rows instead of parsing the messages again.
+        batches.write_batch(decode(batch), root, "staging", batch_id)
+        decoded = spark.read.parquet(batches.batch_path(root, "staging", batch_id))
         bad = refused(decoded)
         if self.on_error == "fail":
             first_bad = bad.limit(1).collect()
@@ -96,8 +99,7 @@ class SnowflakeBatchWriter:
                 raise RefusedMessages(f"message {r.msg_partition}/{r.msg_offset} refused: {r.reason}")
         batches.write_batch(bad, root, "quarantine", batch_id)
 
-        batches.write_batch(_typed(decoded), root, "staging", batch_id)
-        staged = spark.read.parquet(batches.batch_path(root, "staging", batch_id))
+        staged = _typed(decoded)
         firsts = first_per_id(staged)
 
         bounds = staged.agg(F.min("internal_id").alias("lo"), F.max("internal_id").alias("hi")).first()
@@ -123,6 +125,9 @@ class SnowflakeBatchWriter:
         conflicts = later.filter(differ).select("msg_partition", "msg_offset", F.col("internal_id").alias("sale_id"))
         batches.write_batch(conflicts, root, "fact_conflicts", batch_id)
 
+        # Stage the batch's new records once; the seven tables and the totals are projections of it.
+        batches.write_batch(new, root, "staging_new", batch_id)
+        new = spark.read.parquet(batches.batch_path(root, "staging_new", batch_id))
         tables = project_tables(new)
         for table in STAR_TABLES:
             batches.write_batch(tables[table], root, table, batch_id)

@@ -24,9 +24,8 @@ def spark():
         master="local[4]", shuffle_partitions=8,
         extra={"spark.driver.memory": "4g", "spark.sql.warehouse.dir": f"{scratch}/warehouse"},
     )
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/shared")
-    session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(f"{scratch}/shared")
     yield session
 
 
