@@ -22,7 +22,6 @@ from kennel.functions.parsing import (
 from kennel.functions.text import blank_to_null, is_blank, trim_controls
 from kennel.schema import (
     DATE_FIELDS,
-    DECIMAL_FIELDS,
     FIELD_BY_NAME,
     INT_FIELDS,
     LOAD_CHECK_ORDER,
@@ -66,9 +65,13 @@ def parse_int_columns(rows: DataFrame) -> DataFrame:
     return _parsed(rows, INT_FIELDS, parse_int32)
 
 
+# The decimal fields in the order the parsing report lists them: product measures, then the sale total.
+DECIMAL_REPORT_ORDER = ["product_price", "product_weight", "product_rating", "sale_total_price"]
+
+
 def parse_decimal_columns(rows: DataFrame) -> DataFrame:
     """Parse the four decimal fields to two places (half away from zero); failures are listed."""
-    return _parsed(rows, DECIMAL_FIELDS, parse_money)
+    return _parsed(rows, DECIMAL_REPORT_ORDER, parse_money)
 
 
 def parse_date_columns(rows: DataFrame) -> DataFrame:

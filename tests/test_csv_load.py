@@ -13,7 +13,7 @@ import brute_force as B
 from kennel.operators import cleaning as C
 from kennel.operators.keys import key_assign_sequential
 from kennel.plans import csv_load
-from kennel.schema import DATE_FIELDS, DECIMAL_FIELDS, INT_FIELDS, OPTIONAL_TEXT, SOURCE_COLUMNS
+from kennel.schema import DATE_FIELDS, INT_FIELDS, OPTIONAL_TEXT, SOURCE_COLUMNS
 from kennel.sources.tables import read_table
 
 FOLDERS = ["sf001", "odd"]
@@ -46,7 +46,7 @@ def test_parsers(spark, folder, request):
     rows = read_table(spark, tables_dir, "sale_csv_rows")
     for op, cols, parse in [
         (C.parse_int_columns, INT_FIELDS, B.int_of),
-        (C.parse_decimal_columns, DECIMAL_FIELDS, B.money_of),
+        (C.parse_decimal_columns, C.DECIMAL_REPORT_ORDER, B.money_of),
         (C.parse_date_columns, DATE_FIELDS, B.date_of),
     ]:
         got = _by_key(r.asDict() for r in op(rows).collect())
