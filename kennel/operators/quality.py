@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kennel.schema import DIMENSIONS
+from kennel.schema import DIMENSIONS, SOURCE_FIELDS
 
 # Dimension columns that may hold nulls; every other dimension column is mandatory.
 NULLABLE_DIMENSION_COLUMNS = {
@@ -122,3 +122,38 @@ CHECK_FOREIGN_KEYS_SQL = "\nUNION ALL\n".join(
     f"WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {key} FROM {parent} WHERE {key} IS NOT NULL) GROUP BY 2"
     for child, col, parent, key in FOREIGN_KEYS
 )
+
+
+def check_repeated_sales(wide: DataFrame) -> DataFrame:
+    """Sales exported more than once: groups of wide rows equal in every column but internal_id.
+
+    One row per group: first_internal_id and last_internal_id (smallest and largest load
+    number), copies (the group's row count), and the sale's source ids, date and total. Each
+    repeat double-counts revenue in every report built on the wide table.
+
+    Only a 128-bit fingerprint of each row is shuffled to find candidate groups; the exact
+    comparison on full rows then runs on the candidates alone. Both steps aggregate partially,
+    so a group of many copies collapses inside each task before any exchange.
+    """
+    cols = [c for c in wide.columns if c != "internal_id"]
+    fingerprint = F.struct(F.xxhash64(*cols).alias("a"), F.hash(*reversed(cols)).alias("b"))
+    printed = wide.select("*", fingerprint.alias("_fp"))
+    candidates = (printed.groupBy("_fp").agg(F.count(F.lit(1)).alias("_n"))
+                  .filter(F.col("_n") > 1).select("_fp"))
+    repeated = printed.join(candidates, "_fp", "left_semi")
+    groups = repeated.groupBy(*cols).agg(
+        F.min("internal_id").alias("first_internal_id"),
+        F.max("internal_id").alias("last_internal_id"),
+        F.count(F.lit(1)).alias("copies"),
+    ).filter(F.col("copies") > 1)
+    return groups.select("first_internal_id", "last_internal_id", "copies", "id", "sale_customer_id",
+                         "sale_seller_id", "sale_product_id", "sale_date", "sale_quantity", "sale_total_price")
+
+
+CHECK_REPEATED_SALES_SQL = f"""
+SELECT min(internal_id) AS first_internal_id, max(internal_id) AS last_internal_id, count(*) AS copies,
+       id, sale_customer_id, sale_seller_id, sale_product_id, sale_date, sale_quantity, sale_total_price
+FROM sale_records
+GROUP BY {', '.join(c for c in ['id', *[f.name for f in SOURCE_FIELDS if f.name != 'id']])}
+HAVING count(*) > 1
+"""

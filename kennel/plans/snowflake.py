@@ -60,3 +60,7 @@ def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.check_foreign_keys(read_star(spark, tables_dir))
+
+
+def check_repeated_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_repeated_sales(_wide(spark, tables_dir))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
 from kennel.operators import quality
@@ -77,3 +78,23 @@ def test_checks_find_planted_violations(spark):
     dup = {(r.column_name, r.value): r.occurrences
            for r in quality.check_unique(wide, ["internal_id", "customer_email"]).collect()}
     assert dup == {("internal_id", "3"): 2, ("customer_email", "a@x.test"): 2}
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_repeated_sales_match_sql(spark, folder, request):
+    tables_dir = request.getfixturevalue(folder)
+    out = quality.check_repeated_sales(read_table(spark, tables_dir, "sale_records"))
+    assert_same_rows(out, quality.CHECK_REPEATED_SALES_SQL, tables_dir)
+
+
+def test_repeated_sales_with_a_hot_group(spark):
+    # Made-up rows: one sale copied many times, one copied once with a null field, one unique.
+    rows = [(i, "a", None) for i in range(1, 40)] + [(40, "b", None), (41, "b", None), (42, "c", "x")]
+    wide = spark.createDataFrame(rows, "internal_id bigint, product_name string, store_state string")
+    for c in ["id", "sale_customer_id", "sale_seller_id", "sale_product_id", "sale_quantity"]:
+        wide = wide.withColumn(c, F.lit(None).cast("bigint"))
+    wide = wide.withColumn("sale_date", F.lit(None).cast("date")).withColumn(
+        "sale_total_price", F.lit(None).cast("decimal(12,2)"))
+    got = sorted((r.first_internal_id, r.last_internal_id, r.copies)
+                 for r in quality.check_repeated_sales(wide).collect())
+    assert got == [(1, 39, 39), (40, 41, 2)]
