@@ -10,7 +10,9 @@ Plan shape, chosen for scale:
 * Group totals over few keys (per category, country, city) are aggregated and joined back on
   null-safe equality rather than computed with a window, which would put each whole group in
   one task. Adaptive execution broadcasts the totals when they are measured small.
-* Global ranks come from `assign_sequence`, which never funnels rows into a single task.
+* Global ranks come from `assign_sequence`, which never funnels rows into a single task. It
+  writes the ranked rows to the shared folder, so group totals are computed from that stored
+  table afterwards instead of scanning and aggregating the fact a second time.
 * Sums skip nulls and are null when every value is null; means are over non-null values.
 """
 
@@ -68,12 +70,12 @@ def product_sales(fact: DataFrame, product: DataFrame) -> DataFrame:
         F.col("product_rating").cast("double").alias("product_avg_rating"),
         F.col("product_reviews"),
     )
-    mart = with_group_totals(
-        mart, ["product_category"], F.sum("total_sales_revenue").cast(MONEY_SUM).alias("category_total_revenue")
-    )
     ranked = rank_rows(mart, [F.col("total_sales_quantity").desc_nulls_last(),
                               F.col("total_sales_revenue").desc_nulls_last(),
                               F.col("product_id").asc_nulls_last()], "sales_rank", name="mart-product")
+    ranked = with_group_totals(
+        ranked, ["product_category"], F.sum("total_sales_revenue").cast(MONEY_SUM).alias("category_total_revenue")
+    )
     return ranked.select(
         "product_id", "product_name", "product_category", "total_sales_quantity", "total_sales_revenue",
         "product_avg_rating", "product_reviews", "category_total_revenue", "sales_rank",
@@ -94,13 +96,13 @@ def customer_sales(fact: DataFrame, customer: DataFrame) -> DataFrame:
         exact_mean(F.col("_rev"), F.col("_n_rev")).alias("avg_order_value"),
         F.col("_qty").alias("total_items_bought"),
     )
-    mart = with_group_totals(
-        mart, ["customer_country"],
+    ranked = rank_rows(mart, [F.col("total_spent").desc_nulls_last(), F.col("customer_id").asc_nulls_last()],
+                       "spending_rank", name="mart-customer")
+    ranked = with_group_totals(
+        ranked, ["customer_country"],
         F.count(F.lit(1)).alias("country_customer_count"),
         F.sum("total_spent").cast(MONEY_SUM).alias("country_total_spent"),
     )
-    ranked = rank_rows(mart, [F.col("total_spent").desc_nulls_last(), F.col("customer_id").asc_nulls_last()],
-                       "spending_rank", name="mart-customer")
     return ranked.select(
         "customer_id", "customer_first_name", "customer_last_name", "customer_country", "total_spent",
         "total_orders", "avg_order_value", "total_items_bought", "country_customer_count",
@@ -155,16 +157,16 @@ def store_sales(fact: DataFrame, store: DataFrame) -> DataFrame:
         F.col("_qty").alias("total_items_sold"),
         exact_mean(F.col("_rev"), F.col("_n_rev")).alias("avg_order_value"),
     )
-    mart = with_group_totals(
-        mart, ["store_country"],
+    ranked = rank_rows(mart, [F.col("total_revenue").desc_nulls_last(), F.col("store_id").asc_nulls_last()],
+                       "revenue_rank", name="mart-store")
+    ranked = with_group_totals(
+        ranked, ["store_country"],
         F.sum("total_revenue").cast(MONEY_SUM).alias("country_total_revenue"),
         F.count(F.lit(1)).alias("country_store_count"),
     )
-    mart = with_group_totals(
-        mart, ["store_country", "store_city"], F.sum("total_revenue").cast(MONEY_SUM).alias("city_total_revenue")
+    ranked = with_group_totals(
+        ranked, ["store_country", "store_city"], F.sum("total_revenue").cast(MONEY_SUM).alias("city_total_revenue")
     )
-    ranked = rank_rows(mart, [F.col("total_revenue").desc_nulls_last(), F.col("store_id").asc_nulls_last()],
-                       "revenue_rank", name="mart-store")
     return ranked.select(
         "store_id", "store_name", "store_city", "store_country", "total_revenue", "total_orders",
         "total_items_sold", "avg_order_value", "country_total_revenue", "city_total_revenue",
@@ -192,13 +194,13 @@ def supplier_sales(fact: DataFrame, product: DataFrame, supplier: DataFrame) ->
         exact_mean(F.sum(F.col("product_price") * F.col("_n")), F.sum(priced_n)).alias("avg_product_price"),
         F.count_distinct("product_id").alias("unique_products"),
     )
-    mart = with_group_totals(
-        mart, ["supplier_country"],
+    ranked = rank_rows(mart, [F.col("total_revenue").desc_nulls_last(), F.col("supplier_id").asc_nulls_last()],
+                       "revenue_rank", name="mart-supplier")
+    ranked = with_group_totals(
+        ranked, ["supplier_country"],
         F.sum("total_revenue").cast(MONEY_SUM).alias("country_total_revenue"),
         F.count(F.lit(1)).alias("country_supplier_count"),
     )
-    ranked = rank_rows(mart, [F.col("total_revenue").desc_nulls_last(), F.col("supplier_id").asc_nulls_last()],
-                       "revenue_rank", name="mart-supplier")
     return ranked.select(
         "supplier_id", "supplier_name", "supplier_country", "total_revenue", "total_orders",
         "total_items_sold", "avg_product_price", "unique_products", "country_total_revenue",
@@ -218,11 +220,6 @@ def product_quality(fact: DataFrame, product: DataFrame) -> DataFrame:
         F.col("_rev").alias("total_sales_revenue"),
         F.col("_n").alias("total_orders"),
     )
-    mart = with_group_totals(
-        mart, ["product_category"],
-        exact_mean(F.sum("product_rating"), F.count("product_rating")).alias("category_avg_rating"),
-        exact_mean(F.sum("total_sales_quantity"), F.count("total_sales_quantity")).alias("category_avg_sales"),
-    )
     rating, reviews, pid = F.col("product_rating"), F.col("product_reviews"), F.col("product_id")
     mart = rank_rows(mart, [rating.desc_nulls_last(), reviews.desc_nulls_last(), pid.asc_nulls_last()],
                      "rating_rank_high", name="mart-quality-high")
@@ -230,6 +227,11 @@ def product_quality(fact: DataFrame, product: DataFrame) -> DataFrame:
                      "rating_rank_low", name="mart-quality-low")
     mart = rank_rows(mart, [reviews.desc_nulls_last(), pid.asc_nulls_last()], "reviews_rank",
                      name="mart-quality-reviews")
+    mart = with_group_totals(
+        mart, ["product_category"],
+        exact_mean(F.sum("product_rating"), F.count("product_rating")).alias("category_avg_rating"),
+        exact_mean(F.sum("total_sales_quantity"), F.count("total_sales_quantity")).alias("category_avg_sales"),
+    )
     return mart.select(
         "product_id", "product_name", "product_category", "product_rating", "product_reviews",
         "total_sales_quantity", "total_sales_revenue", "total_orders", "category_avg_rating",

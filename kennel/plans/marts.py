@@ -6,6 +6,8 @@ the shared working area (replacing any earlier version there) and returns the st
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kennel.operators import marts as M
@@ -59,28 +61,33 @@ def mart_product_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run(spark, "mart_product_quality", M.product_quality(t["sale_fact"], t["product_dim"]))
 
 
-def build_warehouse(spark: SparkSession, wide: DataFrame, target_dir: str) -> DataFrame:
+def build_warehouse(spark: SparkSession, wide: DataFrame, target_dir: str, parallel_jobs: int = 4) -> DataFrame:
     """Split the wide table into the seven row-keyed snowflake tables, store them parents first,
     read them back and store the six marts computed over them.
 
     Each projection scans only its own columns of the wide table, so the seven writes together
-    read the input about once. Reruns overwrite every table. Returns table_name and row_count
-    for each stored table.
+    read the input about once. The marts depend only on the stored star, so up to
+    `parallel_jobs` of them run as concurrent Spark jobs. Reruns overwrite every table.
+    Returns table_name and row_count for each stored table.
     """
     paths = write_tables(split_star(wide), f"{target_dir}/star", STAR_WRITE_ORDER)
     star = {name: read_back(spark, path) for name, path in paths.items()}
     fact = star["fact_sale"]
-    marts = {
-        "mart_product_sales": M.product_sales(fact, star["dim_product"]),
-        "mart_customer_sales": M.customer_sales(fact, star["dim_customer"]),
-        "mart_time_sales": M.time_sales(fact),
-        "mart_store_sales": M.store_sales(fact, star["dim_store"]),
-        "mart_supplier_sales": M.supplier_sales(fact, star["dim_product"], star["dim_supplier"]),
-        "mart_product_quality": M.product_quality(fact, star["dim_product"]),
+    builders = {
+        "mart_product_sales": lambda: M.product_sales(fact, star["dim_product"]),
+        "mart_customer_sales": lambda: M.customer_sales(fact, star["dim_customer"]),
+        "mart_time_sales": lambda: M.time_sales(fact),
+        "mart_store_sales": lambda: M.store_sales(fact, star["dim_store"]),
+        "mart_supplier_sales": lambda: M.supplier_sales(fact, star["dim_product"], star["dim_supplier"]),
+        "mart_product_quality": lambda: M.product_quality(fact, star["dim_product"]),
     }
-    stored = dict(star)
-    for name, df in marts.items():
-        stored[M.MART_STORAGE[name][0]] = store_mart(spark, name, df, f"{target_dir}/marts")
+
+    def build(name: str) -> tuple[str, DataFrame]:
+        return M.MART_STORAGE[name][0], store_mart(spark, name, builders[name](), f"{target_dir}/marts")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        stored_marts = dict(pool.map(build, builders))
+    stored = {**star, **stored_marts}
     counts = [(name, df.count()) for name, df in stored.items()]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 

@@ -74,11 +74,11 @@ def rows_of(df_rows, columns):
     )
 
 
-def assert_same_rows(spark_df, duck_sql: str, tables_dir: str):
+def assert_same_rows(spark_df, duck_sql: str, tables_dir: str, con=None):
     """Spark result and DuckDB statement give the same multiset of rows, column by column."""
     columns = spark_df.columns
     got = rows_of([r.asDict() for r in spark_df.collect()], columns)
-    con = duck_connect(tables_dir)
+    con = con or duck_connect(tables_dir)
     rel = con.sql(duck_sql)
     names = rel.columns
     assert names == columns, (names, columns)
