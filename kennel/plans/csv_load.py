@@ -6,6 +6,7 @@ stored table of text rows; both have `source_file`, `row_in_file` and the 50 tex
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,11 +69,16 @@ def load_exports(rows: DataFrame, target_dir: str, start: int = 1) -> dict[str,
     """
     spark = rows.sparkSession
     numbered = number_rows(rows, start=start)
-    typed = C.type_rows(numbered)
-    paths = {name: f"{target_dir.rstrip('/')}/{name}" for name in ("wide", "rejects", "audit")}
-    C.accepted(typed).write.mode("overwrite").parquet(paths["wide"])
-    C.rejected(typed).write.mode("overwrite").parquet(paths["rejects"])
-    ingest_audit(typed).write.mode("overwrite").parquet(paths["audit"])
+    # Three outputs read the typed rows; keep them for that span. A lost executor recomputes
+    # its share from the numbered rows stored in the shared folder.
+    typed = C.type_rows(numbered).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        paths = {name: f"{target_dir.rstrip('/')}/{name}" for name in ("wide", "rejects", "audit")}
+        C.accepted(typed).write.mode("overwrite").parquet(paths["wide"])
+        C.rejected(typed).write.mode("overwrite").parquet(paths["rejects"])
+        ingest_audit(typed).write.mode("overwrite").parquet(paths["audit"])
+    finally:
+        typed.unpersist()
     return {name: read_back(spark, path) for name, path in paths.items()}
 
 

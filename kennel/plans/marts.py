@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kennel.operators import marts as M
 from kennel.operators.snowflake import split_star
-from kennel.schema import STAR_WRITE_ORDER
+from kennel.schema import STAR_WRITE_LEVELS
 from kennel.session import work_dir
 from kennel.sources.sinks import read_back, write_sorted, write_tables
 from kennel.sources.tables import read_star, read_table
@@ -70,7 +70,7 @@ def build_warehouse(spark: SparkSession, wide: DataFrame, target_dir: str, paral
     `parallel_jobs` of them run as concurrent Spark jobs. Reruns overwrite every table.
     Returns table_name and row_count for each stored table.
     """
-    paths = write_tables(split_star(wide), f"{target_dir}/star", STAR_WRITE_ORDER)
+    paths = write_tables(split_star(wide), f"{target_dir}/star", STAR_WRITE_LEVELS, parallel_jobs=parallel_jobs)
     star = {name: read_back(spark, path) for name, path in paths.items()}
     fact = star["fact_sale"]
     builders = {

@@ -177,7 +177,12 @@ FACT_COLUMNS: list[str] = [
     "sale_id", "sale_date", "sale_customer_id", "sale_seller_id", "sale_product_id",
     "sale_store_id", "sale_supplier_id", "sale_quantity", "sale_total_price", "pet_category",
 ]
-# Parents are written before the fact so that no stored fact points at a missing row.
-STAR_WRITE_ORDER: list[str] = [
-    "dim_customer_pet", "dim_customer", "dim_store", "dim_supplier", "dim_product", "dim_seller", "fact_sale",
+# Parents are written before children so that no stored row points at a missing one: first the
+# tables with no foreign keys, then customers (which point at pets), then the fact. Tables of one
+# level do not depend on each other and may be written together.
+STAR_WRITE_LEVELS: list[list[str]] = [
+    ["dim_customer_pet", "dim_store", "dim_supplier", "dim_product", "dim_seller"],
+    ["dim_customer"],
+    ["fact_sale"],
 ]
+STAR_WRITE_ORDER: list[str] = [t for level in STAR_WRITE_LEVELS for t in level]

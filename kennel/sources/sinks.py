@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,17 +19,23 @@ def write_sorted(df: DataFrame, target: str, order_by: list[str], fmt: str = "pa
        .write.mode("overwrite").format(fmt).options(**(options or {})).save(target))
 
 
-def write_tables(tables: dict[str, DataFrame], target_dir: str, order: list[str], mode: str = "overwrite",
-                 fmt: str = "parquet") -> dict[str, str]:
-    """Write several tables under one folder in the given order (parents before children).
+def write_tables(tables: dict[str, DataFrame], target_dir: str, levels: list[list[str]], mode: str = "overwrite",
+                 fmt: str = "parquet", parallel_jobs: int = 4) -> dict[str, str]:
+    """Write several tables under one folder, level by level (parents before children).
 
+    Tables within one level do not depend on each other, so up to `parallel_jobs` of them are
+    written as concurrent Spark jobs; a level starts only when the previous one is stored.
     Returns the path of each written table.
     """
-    paths = {}
-    for name in order:
-        path = f"{target_dir.rstrip('/')}/{name}"
-        tables[name].write.mode(mode).format(fmt).save(path)
-        paths[name] = path
+    root = target_dir.rstrip("/")
+    paths = {name: f"{root}/{name}" for level in levels for name in level}
+
+    def write(name: str) -> None:
+        tables[name].write.mode(mode).format(fmt).save(paths[name])
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        for level in levels:
+            list(pool.map(write, level))
     return paths
 
 

@@ -10,7 +10,7 @@
 4. drops ids already stored by earlier committed batches (anti-join against the fact, pruned
    to the batch's id range), so replays change nothing and the first version wins;
 5. reports later messages whose sale values differ from the stored or first version;
-6. writes the six dimensions, then the monthly totals, then the fact, which is the commit marker.
+6. writes the six dimensions and the monthly totals, then the fact, which is the commit marker.
 
 Every table is written to its `batch_id=N` folder with overwrite, so a restart that re-runs
 batch N after a crash replaces its partial output; readers only see batches with a fact.
@@ -18,10 +18,12 @@ batch N after a crash replaces its partial output; readers only see batches with
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kennel.schema import DIMENSIONS, MONEY_SUM
+from kennel.schema import DIMENSIONS, MONEY_SUM, STAR_WRITE_LEVELS
 from kennel.streaming import batches
 from kennel.streaming.decode import DECODED_FIELDS, decode, refused, valid
 
@@ -78,11 +80,12 @@ def _differs(a: str, b: str) -> F.Column:
 class SnowflakeBatchWriter:
     """foreachBatch function loading validated sale messages into a batch-partitioned snowflake."""
 
-    def __init__(self, target: str, on_error: str = "quarantine"):
+    def __init__(self, target: str, on_error: str = "quarantine", parallel_jobs: int = 4):
         if on_error not in ("quarantine", "fail"):
             raise ValueError("on_error must be 'quarantine' or 'fail'")
         self.target = target.rstrip("/")
         self.on_error = on_error
+        self.parallel_jobs = max(1, parallel_jobs)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -129,16 +132,18 @@ class SnowflakeBatchWriter:
         batches.write_batch(new, root, "staging_new", batch_id)
         new = spark.read.parquet(batches.batch_path(root, "staging_new", batch_id))
         tables = project_tables(new)
-        for table in STAR_TABLES:
-            batches.write_batch(tables[table], root, table, batch_id)
-        monthly = new.filter(F.col("sale_date").isNotNull()).groupBy(
+        tables["monthly_sales"] = new.filter(F.col("sale_date").isNotNull()).groupBy(
             F.year("sale_date").alias("sale_year"), F.month("sale_date").alias("sale_month")).agg(
             F.sum("sale_total_price").cast(MONEY_SUM).alias("total_revenue"),
             F.count(F.lit(1)).alias("number_of_sales"),
             F.sum("sale_quantity").cast("bigint").alias("total_quantity"),
         )
-        batches.write_batch(monthly, root, "monthly_sales", batch_id)
-        batches.write_batch(tables["fact_sale"], root, MARKER, batch_id)
+        # Parents before children, level by level; tables of one level are written as concurrent
+        # jobs. The fact, which marks the batch as loaded, comes last, after the monthly totals.
+        levels = [[*STAR_WRITE_LEVELS[0], "monthly_sales"], *STAR_WRITE_LEVELS[1:]]
+        with ThreadPoolExecutor(max_workers=self.parallel_jobs) as pool:
+            for level in levels:
+                list(pool.map(lambda t: batches.write_batch(tables[t], root, t, batch_id), level))
 
 
 def read_table(spark: SparkSession, target: str, table: str) -> DataFrame | None:
