@@ -221,12 +221,14 @@ def product_quality(fact: DataFrame, product: DataFrame) -> DataFrame:
         F.col("_n").alias("total_orders"),
     )
     rating, reviews, pid = F.col("product_rating"), F.col("product_reviews"), F.col("product_id")
-    mart = rank_rows(mart, [rating.desc_nulls_last(), reviews.desc_nulls_last(), pid.asc_nulls_last()],
-                     "rating_rank_high", name="mart-quality-high")
+    # The stored order is rating_rank_high, so that rank is taken last: its range partitions
+    # are the ones the rows keep.
     mart = rank_rows(mart, [rating.asc_nulls_last(), reviews.desc_nulls_last(), pid.asc_nulls_last()],
                      "rating_rank_low", name="mart-quality-low")
     mart = rank_rows(mart, [reviews.desc_nulls_last(), pid.asc_nulls_last()], "reviews_rank",
                      name="mart-quality-reviews")
+    mart = rank_rows(mart, [rating.desc_nulls_last(), reviews.desc_nulls_last(), pid.asc_nulls_last()],
+                     "rating_rank_high", name="mart-quality-high")
     mart = with_group_totals(
         mart, ["product_category"],
         exact_mean(F.sum("product_rating"), F.count("product_rating")).alias("category_avg_rating"),
@@ -242,6 +244,9 @@ def product_quality(fact: DataFrame, product: DataFrame) -> DataFrame:
     )
 
 
+# Stored orders that equal the order of the mart's first global rank.
+RANK_ORDERED = [["spending_rank"], ["revenue_rank"], ["rating_rank_high"]]
+
 # Mart name -> (stored table name, sort order of the stored table).
 MART_STORAGE: dict[str, tuple[str, list[str]]] = {
     "mart_product_sales": ("sale_report", ["product_category", "sales_rank"]),

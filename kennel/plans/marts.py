@@ -22,7 +22,9 @@ def store_mart(spark: SparkSession, mart_name: str, df: DataFrame, target_dir: s
     """Overwrite the mart's table under target_dir, sorted by its rank or period, and read it back."""
     table, order = M.MART_STORAGE[mart_name]
     path = f"{target_dir.rstrip('/')}/{table}"
-    write_sorted(df, path, order)
+    # Marts stored by their own global rank come out of the ranking step already range-partitioned
+    # in that order, so they only need a sort inside each partition.
+    write_sorted(df, path, order, range_partitioned=order in M.RANK_ORDERED)
     return read_back(spark, path)
 
 

@@ -64,12 +64,14 @@ def project_tables(rows: DataFrame) -> dict[str, DataFrame]:
         if table == "dim_customer":
             cols.append(iid.alias("customer_pet_id"))
         tables[table] = rows.select(*cols)
+    # Facts are stored sorted by sale_id so each file's min/max statistics are tight, which lets
+    # the duplicate check of later batches skip files outside their id range.
     tables["fact_sale"] = rows.select(
         iid.alias("sale_id"), "sale_date", iid.alias("sale_customer_id"), iid.alias("sale_seller_id"),
         iid.alias("sale_product_id"), iid.alias("sale_store_id"), iid.alias("sale_supplier_id"),
         "sale_quantity", "sale_total_price", "pet_category",
         F.col("msg_partition").alias("_msg_partition"), F.col("msg_offset").alias("_msg_offset"),
-    )
+    ).sortWithinPartitions("sale_id")
     return tables
 
 
