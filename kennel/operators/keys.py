@@ -71,8 +71,34 @@ def key_assign_sequential(rows: DataFrame, start: int | Column = 1, out: str = "
     String comparison in Spark is by UTF-8 bytes, which orders like code points, so
     'x (10).csv' precedes 'x (2).csv'. Identical records in different positions get different
     numbers, and the numbers do not depend on how the input is split.
+
+    Rows are not moved to be numbered. Each file's row count and position range form a table
+    with one row per file; a distributed running total over it gives every file the count of
+    rows before it. When a file's positions are exactly 1..n, a row's number is that offset
+    plus its position, found by joining the rows to the per-file table. Rows of files with
+    gaps in their positions are numbered exactly from their keys alone.
     """
-    return assign_sequence(rows, [F.col("source_file"), F.col("row_in_file")], out, start, name="load-order")
+    per_file = rows.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("_kf_n"), F.min("row_in_file").alias("_kf_lo"), F.max("row_in_file").alias("_kf_hi"))
+    files = running_total(per_file, [F.col("source_file")], "_kf_n", "_kf_upto", name="load-order-files")
+    files = files.select(
+        "source_file", (F.col("_kf_upto") - F.col("_kf_n")).alias("_kf_offset"),
+        ((F.col("_kf_lo") == 1) & (F.col("_kf_hi") == F.col("_kf_n"))).alias("_kf_dense"),
+    )
+    start_col = start if isinstance(start, Column) else F.lit(start)
+    tagged = rows.join(files, "source_file")
+    dense = tagged.filter(F.col("_kf_dense")).withColumn(
+        out, (start_col + F.col("_kf_offset") + F.col("row_in_file") - 1).cast("bigint"))
+    sparse_keys = tagged.filter(~F.col("_kf_dense")).select("source_file", "row_in_file", "_kf_offset")
+    numbered_keys = assign_sequence(sparse_keys, [F.col("source_file"), F.col("row_in_file")], "_kf_seq",
+                                    1, name="load-order-gaps")
+    file_first = numbered_keys.groupBy("source_file").agg(F.min("_kf_seq").alias("_kf_first"))
+    sparse_ids = numbered_keys.join(file_first, "source_file").select(
+        "source_file", "row_in_file",
+        (start_col + F.col("_kf_offset") + F.col("_kf_seq") - F.col("_kf_first")).cast("bigint").alias(out))
+    sparse = tagged.filter(~F.col("_kf_dense")).join(sparse_ids, ["source_file", "row_in_file"])
+    cols = [c for c in rows.columns]
+    return dense.select(*cols, out).unionByName(sparse.select(*cols, out))
 
 
 def running_total(df: DataFrame, order: list[Column], value: str, out: str, name: str = "running") -> DataFrame:

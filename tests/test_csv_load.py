@@ -138,3 +138,12 @@ def test_publish_messages(spark, folder, request, tmp_path):
             else:
                 assert g == v, (iid, k)
     assert out["rejects"].count() + len(got) == len(B.load_rows(tables_dir))
+
+
+def test_numbering_with_gaps_and_a_hot_file(spark):
+    # Made-up positions: one large file, one with gaps and copies at different positions, one small.
+    rows = [("big.csv", i) for i in range(1, 3001)] + [("gaps.csv", p) for p in (3, 7, 8, 20)] + [("a.csv", 1)]
+    df = spark.createDataFrame(rows, "source_file string, row_in_file bigint").repartition(7)
+    got = {(r.source_file, r.row_in_file): r.internal_id for r in key_assign_sequential(df, start=101).collect()}
+    ordered = sorted(rows, key=lambda r: (r[0].encode(), r[1]))
+    assert got == {r: 101 + i for i, r in enumerate(ordered)}
