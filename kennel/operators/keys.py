@@ -89,6 +89,10 @@ def key_assign_sequential(rows: DataFrame, start: int | Column = 1, out: str = "
     tagged = rows.join(files, "source_file")
     dense = tagged.filter(F.col("_kf_dense")).withColumn(
         out, (start_col + F.col("_kf_offset") + F.col("row_in_file") - 1).cast("bigint"))
+    cols = [c for c in rows.columns]
+    # The per-file table is stored and has one row per file, so this check is a small read.
+    if files.filter(~F.col("_kf_dense")).limit(1).count() == 0:
+        return dense.select(*cols, out)
     sparse_keys = tagged.filter(~F.col("_kf_dense")).select("source_file", "row_in_file", "_kf_offset")
     numbered_keys = assign_sequence(sparse_keys, [F.col("source_file"), F.col("row_in_file")], "_kf_seq",
                                     1, name="load-order-gaps")
@@ -97,7 +101,6 @@ def key_assign_sequential(rows: DataFrame, start: int | Column = 1, out: str = "
         "source_file", "row_in_file",
         (start_col + F.col("_kf_offset") + F.col("_kf_seq") - F.col("_kf_first")).cast("bigint").alias(out))
     sparse = tagged.filter(~F.col("_kf_dense")).join(sparse_ids, ["source_file", "row_in_file"])
-    cols = [c for c in rows.columns]
     return dense.select(*cols, out).unionByName(sparse.select(*cols, out))
 
 

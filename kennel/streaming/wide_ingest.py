@@ -10,6 +10,7 @@ replace its own partial output.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,11 +39,16 @@ class WideIngestBatchWriter:
             rows = batch.join(done.select("source_file").distinct(), "source_file", "left_anti")
             taken = done.agg(F.sum("rows_read")).first()[0] or 0
             start = taken + 1
-        typed = C.type_rows(key_assign_sequential(rows, start=start))
-        batches.write_batch(C.rejected(typed), root, "rejects", batch_id)
-        batches.write_batch(C.accepted(typed), root, "wide", batch_id)
-        audit = ingest_audit(typed).drop("accepted_so_far")
-        batches.write_batch(audit, root, MARKER, batch_id)
+        # Three tables read the typed rows; keep them for that span (recomputed from the batch's
+        # source if an executor is lost).
+        typed = C.type_rows(key_assign_sequential(rows, start=start)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            batches.write_batch(C.rejected(typed), root, "rejects", batch_id)
+            batches.write_batch(C.accepted(typed), root, "wide", batch_id)
+            audit = ingest_audit(typed).drop("accepted_so_far")
+            batches.write_batch(audit, root, MARKER, batch_id)
+        finally:
+            typed.unpersist()
 
 
 def read_wide(spark: SparkSession, target: str) -> DataFrame | None:
