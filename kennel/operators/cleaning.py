@@ -22,7 +22,6 @@ from kennel.functions.parsing import (
 from kennel.functions.text import blank_to_null, is_blank, trim_controls
 from kennel.schema import (
     DATE_FIELDS,
-    FIELD_BY_NAME,
     INT_FIELDS,
     LOAD_CHECK_ORDER,
     MESSAGE_FIELDS,
@@ -202,7 +201,3 @@ def messages_from_records(wide: DataFrame) -> DataFrame:
         {"ignoreNullFields": "false"},
     )
     return wide.filter(valid).select(F.col("internal_id").cast("string").alias("msg_key"), value.alias("msg_value"))
-
-
-def field(name: str) -> Field:
-    return FIELD_BY_NAME[name]
