@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from kennel.operators import cleaning as C
 from kennel.operators.keys import key_assign_sequential as number_rows
 from kennel.operators.keys import running_total
-from kennel.session import work_dir
+from kennel.session import scratch_scope, work_dir
 from kennel.sources.sinks import read_back
 from kennel.sources.tables import read_table
 
@@ -68,17 +68,18 @@ def load_exports(rows: DataFrame, target_dir: str, start: int = 1) -> dict[str,
     first error to `rejects`, and the per-file counts to `audit`. Returns the three stored tables.
     """
     spark = rows.sparkSession
-    numbered = number_rows(rows, start=start)
-    # Three outputs read the typed rows; keep them for that span. A lost executor recomputes
-    # its share from the numbered rows stored in the shared folder.
-    typed = C.type_rows(numbered).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        paths = {name: f"{target_dir.rstrip('/')}/{name}" for name in ("wide", "rejects", "audit")}
-        C.accepted(typed).write.mode("overwrite").parquet(paths["wide"])
-        C.rejected(typed).write.mode("overwrite").parquet(paths["rejects"])
-        ingest_audit(typed).write.mode("overwrite").parquet(paths["audit"])
-    finally:
-        typed.unpersist()
+    paths = {name: f"{target_dir.rstrip('/')}/{name}" for name in ("wide", "rejects", "audit")}
+    with scratch_scope(spark):
+        numbered = number_rows(rows, start=start)
+        # Three outputs read the typed rows; keep them for that span. A lost executor
+        # recomputes its share from the input and the per-file offsets in the shared folder.
+        typed = C.type_rows(numbered).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            C.accepted(typed).write.mode("overwrite").parquet(paths["wide"])
+            C.rejected(typed).write.mode("overwrite").parquet(paths["rejects"])
+            ingest_audit(typed).write.mode("overwrite").parquet(paths["audit"])
+        finally:
+            typed.unpersist()
     return {name: read_back(spark, path) for name, path in paths.items()}
 
 

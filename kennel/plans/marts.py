@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kennel.operators import marts as M
 from kennel.operators.snowflake import split_star
 from kennel.schema import STAR_WRITE_LEVELS
-from kennel.session import work_dir
+from kennel.session import scratch_scope, work_dir
 from kennel.sources.sinks import read_back, write_sorted, write_tables
 from kennel.sources.tables import read_star, read_table
 
@@ -28,39 +28,41 @@ def store_mart(spark: SparkSession, mart_name: str, df: DataFrame, target_dir: s
     return read_back(spark, path)
 
 
-def _run(spark: SparkSession, mart_name: str, df: DataFrame) -> DataFrame:
-    return store_mart(spark, mart_name, df, work_dir(spark, "marts"))
+def _run(spark: SparkSession, mart_name: str, build) -> DataFrame:
+    target = work_dir(spark, "marts")
+    with scratch_scope(spark):
+        return store_mart(spark, mart_name, build(), target)
 
 
 def mart_product_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = read_star(spark, tables_dir)
-    return _run(spark, "mart_product_sales", M.product_sales(t["sale_fact"], t["product_dim"]))
+    return _run(spark, "mart_product_sales", lambda: M.product_sales(t["sale_fact"], t["product_dim"]))
 
 
 def mart_customer_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = read_star(spark, tables_dir)
-    return _run(spark, "mart_customer_sales", M.customer_sales(t["sale_fact"], t["customer_dim"]))
+    return _run(spark, "mart_customer_sales", lambda: M.customer_sales(t["sale_fact"], t["customer_dim"]))
 
 
 def mart_time_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = read_star(spark, tables_dir)
-    return _run(spark, "mart_time_sales", M.time_sales(t["sale_fact"]))
+    return _run(spark, "mart_time_sales", lambda: M.time_sales(t["sale_fact"]))
 
 
 def mart_store_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = read_star(spark, tables_dir)
-    return _run(spark, "mart_store_sales", M.store_sales(t["sale_fact"], t["store_dim"]))
+    return _run(spark, "mart_store_sales", lambda: M.store_sales(t["sale_fact"], t["store_dim"]))
 
 
 def mart_supplier_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = read_star(spark, tables_dir)
     return _run(spark, "mart_supplier_sales",
-                M.supplier_sales(t["sale_fact"], t["product_dim"], t["supplier_dim"]))
+                lambda: M.supplier_sales(t["sale_fact"], t["product_dim"], t["supplier_dim"]))
 
 
 def mart_product_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = read_star(spark, tables_dir)
-    return _run(spark, "mart_product_quality", M.product_quality(t["sale_fact"], t["product_dim"]))
+    return _run(spark, "mart_product_quality", lambda: M.product_quality(t["sale_fact"], t["product_dim"]))
 
 
 def build_warehouse(spark: SparkSession, wide: DataFrame, target_dir: str, parallel_jobs: int = 4) -> DataFrame:
@@ -87,7 +89,7 @@ def build_warehouse(spark: SparkSession, wide: DataFrame, target_dir: str, paral
     def build(name: str) -> tuple[str, DataFrame]:
         return M.MART_STORAGE[name][0], store_mart(spark, name, builders[name](), f"{target_dir}/marts")
 
-    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+    with scratch_scope(spark), ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
         stored_marts = dict(pool.map(build, builders))
     stored = {**star, **stored_marts}
     counts = [(name, df.count()) for name, df in stored.items()]

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -45,6 +47,39 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+_scopes: list[list[str]] = []
+_scopes_lock = threading.Lock()
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder under the shared folder for one run of one job."""
-    return f"{shared_dir(spark)}/kennel/{name}-{uuid.uuid4().hex[:12]}"
+    """A fresh, unique folder under the shared folder for one run of one job.
+
+    Inside `scratch_scope`, the folder is recorded so the scope can remove it on exit.
+    """
+    path = f"{shared_dir(spark)}/kennel/{name}-{uuid.uuid4().hex[:12]}"
+    with _scopes_lock:
+        if _scopes:
+            _scopes[-1].append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession):
+    """Remove, on leaving, the working folders that jobs created inside the scope.
+
+    Use it around steps whose results are stored elsewhere, once nothing reads the
+    intermediate tables any more. Only folders made by `work_dir` in this scope are removed.
+    """
+    created: list[str] = []
+    with _scopes_lock:
+        _scopes.append(created)
+    try:
+        yield created
+    finally:
+        with _scopes_lock:
+            _scopes.remove(created)
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in created:
+            hpath = jvm.org.apache.hadoop.fs.Path(path)
+            hpath.getFileSystem(conf).delete(hpath, True)

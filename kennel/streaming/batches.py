@@ -42,3 +42,10 @@ def read_committed(spark: SparkSession, root: str, table: str, marker: str,
         ids = ids.filter(F.col("batch_id") < before)
     # The committed batch ids are one row per micro-batch: a small, bounded side.
     return rows.join(F.broadcast(ids), "batch_id", "left_semi")
+
+
+def remove_batch(spark: SparkSession, root: str, table: str, batch_id: int) -> None:
+    """Delete one batch folder of a table that this job wrote itself (staging after commit)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(batch_path(root, table, batch_id))
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -44,6 +44,7 @@ class DecodeBatchWriter:
                                          f"does not decode: {first[0].reason}")
         batches.write_batch(bad, self.target, "quarantine", batch_id)
         batches.write_batch(decoded_records(decoded), self.target, "decoded", batch_id)
+        batches.remove_batch(batch.sparkSession, self.target, "staging", batch_id)
 
 
 def run_decode(spark: SparkSession, messages: DataFrame, target: str, on_error: str = "quarantine") -> None:

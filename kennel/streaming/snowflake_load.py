@@ -146,6 +146,9 @@ class SnowflakeBatchWriter:
         with ThreadPoolExecutor(max_workers=self.parallel_jobs) as pool:
             for level in levels:
                 list(pool.map(lambda t: batches.write_batch(tables[t], root, t, batch_id), level))
+        # The batch is committed; its staged rows are no longer read.
+        for table in ("staging", "staging_new"):
+            batches.remove_batch(spark, root, table, batch_id)
 
 
 def read_table(spark: SparkSession, target: str, table: str) -> DataFrame | None:

@@ -18,6 +18,7 @@ from kennel.operators import cleaning as C
 from kennel.operators.keys import key_assign_sequential
 from kennel.plans.csv_load import ingest_audit
 from kennel.schema import WIDE_COLUMNS
+from kennel.session import scratch_scope
 from kennel.streaming import batches
 
 MARKER = "audit"
@@ -41,14 +42,15 @@ class WideIngestBatchWriter:
             start = taken + 1
         # Three tables read the typed rows; keep them for that span (recomputed from the batch's
         # source if an executor is lost).
-        typed = C.type_rows(key_assign_sequential(rows, start=start)).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            batches.write_batch(C.rejected(typed), root, "rejects", batch_id)
-            batches.write_batch(C.accepted(typed), root, "wide", batch_id)
-            audit = ingest_audit(typed).drop("accepted_so_far")
-            batches.write_batch(audit, root, MARKER, batch_id)
-        finally:
-            typed.unpersist()
+        with scratch_scope(spark):
+            typed = C.type_rows(key_assign_sequential(rows, start=start)).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                batches.write_batch(C.rejected(typed), root, "rejects", batch_id)
+                batches.write_batch(C.accepted(typed), root, "wide", batch_id)
+                audit = ingest_audit(typed).drop("accepted_so_far")
+                batches.write_batch(audit, root, MARKER, batch_id)
+            finally:
+                typed.unpersist()
 
 
 def read_wide(spark: SparkSession, target: str) -> DataFrame | None:
