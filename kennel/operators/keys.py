@@ -19,10 +19,34 @@ _PART = "_seq_part"
 _POS = "_seq_pos"
 
 
-def _partitions(spark: SparkSession, num_partitions: int | None) -> int:
+# Upper bound on range partitions for one numbering pass.
+MAX_RANGE_PARTITIONS = 100_000
+_UNITS = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+
+
+def _bytes(text: str) -> int:
+    text = text.strip().lower()
+    digits = text.rstrip("bkmg")
+    return int(digits) * _UNITS.get(text[len(digits):] or "b", 1)
+
+
+def _partitions(df: DataFrame, num_partitions: int | None) -> int:
+    """Range partitions for numbering df: enough that each holds about one advisory partition.
+
+    Adaptive execution cannot split an explicitly sized range repartition, so the count is
+    taken from the optimizer's size estimate of df, never below spark.sql.shuffle.partitions.
+    """
     if num_partitions:
         return num_partitions
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    spark = df.sparkSession
+    base = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    try:
+        target = _bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64MB"))
+        estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        size = estimate if isinstance(estimate, int) else int(estimate.toString())
+    except Exception:
+        return base
+    return max(base, min(MAX_RANGE_PARTITIONS, -(-size // max(target, 1))))
 
 
 def assign_sequence(df: DataFrame, order: list[Column], out: str, start: int | Column = 1,
@@ -34,7 +58,7 @@ def assign_sequence(df: DataFrame, order: list[Column], out: str, start: int | C
     literal or a column expression that is constant over the rows.
     """
     spark = df.sparkSession
-    n = _partitions(spark, num_partitions)
+    n = _partitions(df, num_partitions)
     path = f"{work_dir(spark, name)}/tagged"
     tagged = (
         df.repartitionByRange(n, *order)
@@ -112,7 +136,7 @@ def running_total(df: DataFrame, order: list[Column], value: str, out: str, name
     partition) are turned into broadcast offsets. No single task sees all rows.
     """
     spark = df.sparkSession
-    n = _partitions(spark, None)
+    n = _partitions(df, None)
     path = f"{work_dir(spark, name)}/tagged"
     (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
        .withColumn(_PART, F.spark_partition_id())
