@@ -30,11 +30,16 @@ def _bytes(text: str) -> int:
     return int(digits) * _UNITS.get(text[len(digits):] or "b", 1)
 
 
+def _as_int(value) -> int:
+    return value if isinstance(value, int) else int(value.toString())
+
+
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     """Range partitions for numbering df: enough that each holds about one advisory partition.
 
     Adaptive execution cannot split an explicitly sized range repartition, so the count is
-    taken from the optimizer's size estimate of df, never below spark.sql.shuffle.partitions.
+    taken from the optimizer's size estimate of df (at most the size of its inputs), never below
+    spark.sql.shuffle.partitions.
     """
     if num_partitions:
         return num_partitions
@@ -42,8 +47,12 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     base = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     try:
         target = _bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64MB"))
-        estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        size = estimate if isinstance(estimate, int) else int(estimate.toString())
+        plan = df._jdf.queryExecution().optimizedPlan()
+        # Join estimates multiply their inputs when no column statistics exist, so the estimate is
+        # bounded by the total size of the plan's input relations.
+        leaves = plan.collectLeaves()
+        inputs = sum(_as_int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
+        size = min(_as_int(plan.stats().sizeInBytes()), inputs)
     except Exception:
         return base
     return max(base, min(MAX_RANGE_PARTITIONS, -(-size // max(target, 1))))
