@@ -201,3 +201,40 @@ def messages_from_records(wide: DataFrame) -> DataFrame:
         {"ignoreNullFields": "false"},
     )
     return wide.filter(valid).select(F.col("internal_id").cast("string").alias("msg_key"), value.alias("msg_value"))
+
+
+# ---------------------------------------------------------------------------------------------
+# DuckDB statements over the stored sale_csv_rows table.
+
+_DUCK_TRIM = "regexp_replace({c}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+
+
+def _duck_blank_to_null(c: str) -> str:
+    return f"nullif({_DUCK_TRIM.format(c=c)}, '')"
+
+
+CLEAN_OPTIONAL_TEXT_SQL = (
+    "SELECT source_file, row_in_file, "
+    + ", ".join(f"{_duck_blank_to_null(c)} AS {c}" for c in OPTIONAL_TEXT)
+    + " FROM sale_csv_rows"
+)
+
+VALIDATE_REQUIRED_SQL = (
+    "SELECT source_file, row_in_file, list_filter(["
+    + ", ".join(f"CASE WHEN {_duck_blank_to_null(c)} IS NULL THEN '{c}' END" for c in REQUIRED_FIELDS)
+    + "], lambda x: x IS NOT NULL)::VARCHAR[] AS missing_fields FROM sale_csv_rows"
+)
+
+
+def _duck_int(c: str) -> str:
+    t = _DUCK_TRIM.format(c=c)
+    return f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS INTEGER) END"
+
+
+PARSE_INT_COLUMNS_SQL = (
+    "SELECT source_file, row_in_file, "
+    + ", ".join(f"{_duck_int(c)} AS {c}" for c in INT_FIELDS)
+    + ", list_filter(["
+    + ", ".join(f"CASE WHEN {_duck_int(c)} IS NULL THEN '{c}' END" for c in INT_FIELDS)
+    + "], lambda x: x IS NOT NULL)::VARCHAR[] AS errors FROM sale_csv_rows"
+)

@@ -131,3 +131,10 @@ def publish_exports(rows: DataFrame, target: str, fmt: str = "parquet",
 
 def csv_publish_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_exports(_rows(spark, tables_dir), work_dir(spark, "csv-publish"))["messages"]
+
+
+# Load-order numbers over the stored text rows, for checking the distributed numbering.
+KEY_ASSIGN_SEQUENTIAL_SQL = """
+SELECT source_file, row_in_file, row_number() OVER (ORDER BY source_file, row_in_file) AS internal_id
+FROM sale_csv_rows
+"""

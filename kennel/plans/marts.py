@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kennel.operators import marts as M
 from kennel.operators.snowflake import split_star
-from kennel.schema import STAR_WRITE_LEVELS
+from kennel.schema import STAR_WRITE_LEVELS, STAR_WRITE_ORDER
 from kennel.session import scratch_scope, work_dir
 from kennel.sources.sinks import read_back, write_sorted, write_tables
 from kennel.sources.tables import read_star, read_table
@@ -98,3 +98,14 @@ def build_warehouse(spark: SparkSession, wide: DataFrame, target_dir: str, paral
 
 def warehouse_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_warehouse(spark, read_table(spark, tables_dir, "sale_records"), work_dir(spark, "warehouse"))
+
+
+# Rows stored by a warehouse build over sale_records: the row-keyed star and entity marts have
+# one row per sale, the time mart one per calendar month with sales.
+WAREHOUSE_BUILD_SQL = "\nUNION ALL\n".join(
+    [f"SELECT '{t}' AS table_name, count(*) AS row_count FROM sale_records" for t in STAR_WRITE_ORDER]
+    + [f"SELECT '{M.MART_STORAGE[m][0]}' AS table_name, count(*) AS row_count FROM sale_records"
+       for m in M.MART_STORAGE if m != "mart_time_sales"]
+    + ["SELECT 'time_sales_report' AS table_name, count(DISTINCT (year(sale_date), month(sale_date))) AS row_count "
+       "FROM sale_records WHERE sale_date IS NOT NULL"]
+)

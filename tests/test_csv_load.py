@@ -147,3 +147,15 @@ def test_numbering_with_gaps_and_a_hot_file(spark):
     got = {(r.source_file, r.row_in_file): r.internal_id for r in key_assign_sequential(df, start=101).collect()}
     ordered = sorted(rows, key=lambda r: (r[0].encode(), r[1]))
     assert got == {r: 101 + i for i, r in enumerate(ordered)}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_cleaning_and_numbering_match_sql(spark, folder, request):
+    from conftest import assert_same_rows
+    tables_dir = request.getfixturevalue(folder)
+    rows = read_table(spark, tables_dir, "sale_csv_rows")
+    assert_same_rows(C.clean_optional_text(rows), C.CLEAN_OPTIONAL_TEXT_SQL, tables_dir)
+    assert_same_rows(C.validate_required(rows), C.VALIDATE_REQUIRED_SQL, tables_dir)
+    assert_same_rows(C.parse_int_columns(rows), C.PARSE_INT_COLUMNS_SQL, tables_dir)
+    assert_same_rows(key_assign_sequential(rows.select("source_file", "row_in_file")),
+                     csv_load.KEY_ASSIGN_SEQUENTIAL_SQL, tables_dir)
