@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from kennel.operators.cleaning import messages_from_records
 from kennel.session import work_dir
 from kennel.sources.sinks import read_back
-from kennel.sources.streams import read_export_row_stream, read_message_stream
+from kennel.schema import WIDE_SCHEMA
+from kennel.sources.streams import MESSAGE_SCHEMA, read_export_row_stream, read_message_stream
 from kennel.sources.tables import read_table
 from kennel.streaming import batches
 from kennel.streaming import snowflake_load as SL
@@ -26,6 +27,19 @@ def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_message_stream(spark, tables_dir, file_glob="sale_messages.parquet")
 
 
+def _no_messages(spark: SparkSession) -> DataFrame:
+    """Decoded rows of an empty topic: the shapes of every output when nothing has arrived."""
+    return decode(spark.createDataFrame([], MESSAGE_SCHEMA))
+
+
+def _empty_load_table(spark: SparkSession, table: str) -> DataFrame:
+    typed = SL._typed(_no_messages(spark))
+    if table == "fact_conflicts":
+        return typed.select("msg_partition", "msg_offset", F.col("internal_id").alias("sale_id"))
+    df = SL.project_tables(SL.first_per_id(typed))[table]
+    return df.drop(*[c for c in df.columns if c.startswith("_msg_")])
+
+
 class DecodeBatchWriter:
     """foreachBatch function storing decoded messages and refused ones per micro-batch."""
 
@@ -57,14 +71,16 @@ def stream_decode_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message that decodes, typed, with its topic position."""
     target = work_dir(spark, "stream-decode")
     run_decode(spark, _messages(spark, tables_dir), target)
-    return batches.read_all(spark, target, "decoded").drop("batch_id")
+    out = batches.read_all(spark, target, "decoded")
+    return decoded_records(_no_messages(spark)) if out is None else out.drop("batch_id")
 
 
 def stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message the stream load refuses, with the first reason."""
     target = work_dir(spark, "stream-quarantine")
     run_decode(spark, _messages(spark, tables_dir), target)
-    return batches.read_all(spark, target, "quarantine").drop("batch_id")
+    out = batches.read_all(spark, target, "quarantine")
+    return refused(_no_messages(spark)) if out is None else out.drop("batch_id")
 
 
 def run_snowflake_load(spark: SparkSession, tables_dir: str) -> str:
@@ -76,23 +92,31 @@ def run_snowflake_load(spark: SparkSession, tables_dir: str) -> str:
 
 def stream_snowflake_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact table loaded from the message stream."""
-    return SL.read_table(spark, run_snowflake_load(spark, tables_dir), "fact_sale")
+    out = SL.read_table(spark, run_snowflake_load(spark, tables_dir), "fact_sale")
+    return _empty_load_table(spark, "fact_sale") if out is None else out
 
 
 def stream_dim_insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The store dimension loaded from the message stream: the first version of each id."""
-    return SL.read_table(spark, run_snowflake_load(spark, tables_dir), "dim_store")
+    out = SL.read_table(spark, run_snowflake_load(spark, tables_dir), "dim_store")
+    return _empty_load_table(spark, "dim_store") if out is None else out
 
 
 def stream_fact_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Later messages that repeat a loaded sale id with different sale values."""
     target = run_snowflake_load(spark, tables_dir)
-    return batches.read_committed(spark, target, "fact_conflicts", SL.MARKER).drop("batch_id")
+    out = batches.read_committed(spark, target, "fact_conflicts", SL.MARKER)
+    return _empty_load_table(spark, "fact_conflicts") if out is None else out.drop("batch_id")
 
 
 def stream_monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly revenue, sale and quantity totals kept up to date by the message stream."""
-    return SL.monthly_totals(spark, run_snowflake_load(spark, tables_dir))
+    out = SL.monthly_totals(spark, run_snowflake_load(spark, tables_dir))
+    if out is None:
+        empty = spark.createDataFrame([], "sale_year int, sale_month int, total_revenue decimal(22,2), "
+                                          "number_of_sales bigint, total_quantity bigint")
+        return empty
+    return out
 
 
 def stream_wide_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,7 +124,8 @@ def stream_wide_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = work_dir(spark, "stream-wide")
     rows = read_export_row_stream(spark, tables_dir, file_glob="sale_csv_rows.parquet")
     start_wide_ingest(rows, target, f"{target}/_checkpoint").awaitTermination()
-    return read_wide(spark, target)
+    out = read_wide(spark, target)
+    return spark.createDataFrame([], WIDE_SCHEMA) if out is None else out
 
 
 def publish_records(wide: DataFrame, target: str, fmt: str = "parquet",

@@ -203,3 +203,13 @@ def test_publish_records(spark, sf001, tmp_path):
                 assert Decimal(m[f.json]) == v
             else:
                 assert m[f.json] == v
+
+
+def test_stream_jobs_on_an_empty_folder(spark, tmp_path):
+    # No topic file and no export file: every job returns an empty table of the right shape.
+    empty = str(tmp_path)
+    for job, cols in [(jobs.stream_snowflake_load, 10), (jobs.stream_dim_insert_if_absent, 8),
+                      (jobs.stream_fact_conflicts, 3), (jobs.stream_monthly_sales, 5),
+                      (jobs.stream_decode_records, 49), (jobs.stream_quarantine, 4), (jobs.stream_wide_ingest, 51)]:
+        out = job(spark, empty)
+        assert out.count() == 0 and len(out.columns) == cols, job.__name__
