@@ -6,11 +6,15 @@ partition id and its position in the partition. That tagged table is written to
 folder, which fixes the sampled range boundaries (a recomputation could sample differently) and
 cuts the lineage. The per-partition row counts form a table with one row per partition, a size
 bounded by the partition count, so its running offsets are broadcast to every row.
+
+Running totals use the same partitioning with a per-partition running sum. Load-order numbers
+of export rows avoid moving the rows: files get offsets from a running total over one row per
+file, and a row adds its position in its file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kennel.session import work_dir
