@@ -65,3 +65,25 @@ def test_time_mart_golden(spark):
     assert out["2021-05"].revenue_mom_change is None
     assert out["2021-12"].revenue_mom_change == 333.33
     assert out["2020-11"].prev_month_revenue is None
+
+
+def test_results_do_not_depend_on_partition_count(spark, sf001):
+    from kennel.operators import reports as R
+    from kennel.sources.tables import read_table
+
+    def collect_all():
+        t = read_star(spark, sf001)
+        wide = read_table(spark, sf001, "sale_records")
+        out = {name: sorted(map(tuple, build(t).collect())) for name, build in MARTS.items()}
+        out["yearly"] = sorted(map(tuple, R.yearly_sales(wide).collect()))
+        out["top10"] = [tuple(r) for r in R.top10_products_by_sales(wide.repartition(5)).collect()]
+        return out
+
+    before = collect_all()
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        after = collect_all()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert before == after
