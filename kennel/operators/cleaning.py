@@ -238,3 +238,19 @@ PARSE_INT_COLUMNS_SQL = (
     + ", ".join(f"CASE WHEN {_duck_int(c)} IS NULL THEN '{c}' END" for c in INT_FIELDS)
     + "], lambda x: x IS NOT NULL)::VARCHAR[] AS errors FROM sale_csv_rows"
 )
+
+
+def _duck_date(c: str) -> str:
+    t = _DUCK_TRIM.format(c=c)
+    return (f"coalesce(CASE WHEN regexp_full_match({t}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
+            f"THEN try_strptime({t}, '%m/%d/%Y')::DATE END, "
+            f"CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({t} AS DATE) END)")
+
+
+PARSE_DATE_COLUMNS_SQL = (
+    "SELECT source_file, row_in_file, "
+    + ", ".join(f"{_duck_date(c)} AS {c}" for c in DATE_FIELDS)
+    + ", list_filter(["
+    + ", ".join(f"CASE WHEN {_duck_date(c)} IS NULL THEN '{c}' END" for c in DATE_FIELDS)
+    + "], lambda x: x IS NOT NULL)::VARCHAR[] AS errors FROM sale_csv_rows"
+)

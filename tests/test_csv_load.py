@@ -157,5 +157,6 @@ def test_cleaning_and_numbering_match_sql(spark, folder, request):
     assert_same_rows(C.clean_optional_text(rows), C.CLEAN_OPTIONAL_TEXT_SQL, tables_dir)
     assert_same_rows(C.validate_required(rows), C.VALIDATE_REQUIRED_SQL, tables_dir)
     assert_same_rows(C.parse_int_columns(rows), C.PARSE_INT_COLUMNS_SQL, tables_dir)
+    assert_same_rows(C.parse_date_columns(rows), C.PARSE_DATE_COLUMNS_SQL, tables_dir)
     assert_same_rows(key_assign_sequential(rows.select("source_file", "row_in_file")),
                      csv_load.KEY_ASSIGN_SEQUENTIAL_SQL, tables_dir)
