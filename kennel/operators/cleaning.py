@@ -254,3 +254,72 @@ PARSE_DATE_COLUMNS_SQL = (
     + ", ".join(f"CASE WHEN {_duck_date(c)} IS NULL THEN '{c}' END" for c in DATE_FIELDS)
     + "], lambda x: x IS NOT NULL)::VARCHAR[] AS errors FROM sale_csv_rows"
 )
+
+
+def _duck_decimal(c: str) -> str:
+    t = _DUCK_TRIM.format(c=c)
+    return (f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+            f"THEN TRY_CAST({t} AS DECIMAL(12,2)) END")
+
+
+def _duck_bigint(c: str) -> str:
+    t = _DUCK_TRIM.format(c=c)
+    return f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS BIGINT) END"
+
+
+PARSE_DECIMAL_COLUMNS_SQL = (
+    "SELECT source_file, row_in_file, "
+    + ", ".join(f"{_duck_decimal(c)} AS {c}" for c in DECIMAL_REPORT_ORDER)
+    + ", list_filter(["
+    + ", ".join(f"CASE WHEN {_duck_decimal(c)} IS NULL THEN '{c}' END" for c in DECIMAL_REPORT_ORDER)
+    + "], lambda x: x IS NOT NULL)::VARCHAR[] AS errors FROM sale_csv_rows"
+)
+
+
+def _duck_typed(f: Field) -> str:
+    return {"int": _duck_int, "id": _duck_bigint, "decimal": _duck_decimal, "date": _duck_date}.get(
+        f.kind, _duck_blank_to_null)(f.name)
+
+
+def _duck_first_error() -> tuple[str, str]:
+    field_cases, kind_cases = [], []
+    for f in LOAD_CHECK_ORDER:
+        text, value = _duck_blank_to_null(f.name), _duck_typed(f)
+        if f.kind == "text":
+            checks = [(f"{text} IS NULL", "missing")]
+        elif f.kind == "date":
+            checks = [(f"{text} IS NULL", "missing"), (f"{value} IS NULL", "invalid_date")]
+        else:
+            kind = "invalid_decimal" if f.kind == "decimal" else "invalid_int"
+            cond = f"{text} IS NOT NULL AND {value} IS NULL" if f.optional else f"{value} IS NULL"
+            checks = [(cond, kind)]
+        for cond, kind in checks:
+            field_cases.append(f"WHEN {cond} THEN '{f.name}'")
+            kind_cases.append(f"WHEN {cond} THEN '{kind}'")
+    return "CASE " + " ".join(field_cases) + " END", "CASE " + " ".join(kind_cases) + " END"
+
+
+_FIELD_SQL, _KIND_SQL = _duck_first_error()
+_LOADED_SQL = (
+    "WITH loaded AS (SELECT row_number() OVER (ORDER BY source_file, row_in_file) AS internal_id, "
+    "source_file, row_in_file, "
+    + ", ".join(f"{_duck_typed(f)} AS {f.name}" for f in SOURCE_FIELDS)
+    + f", {_FIELD_SQL} AS error_field, {_KIND_SQL} AS error_kind FROM sale_csv_rows) "
+)
+
+CSV_BATCH_LOAD_SQL = (
+    _LOADED_SQL + "SELECT internal_id, " + ", ".join(f.name for f in SOURCE_FIELDS)
+    + " FROM loaded WHERE error_field IS NULL"
+)
+
+CSV_LOAD_REJECTS_SQL = (
+    _LOADED_SQL + "SELECT internal_id, source_file, row_in_file, error_field, error_kind "
+    "FROM loaded WHERE error_field IS NOT NULL"
+)
+
+CSV_INGEST_AUDIT_SQL = (
+    _LOADED_SQL + ", per_file AS (SELECT source_file, count(*) AS rows_read, "
+    "count(*) FILTER (WHERE error_field IS NULL) AS rows_accepted, "
+    "count(*) FILTER (WHERE error_field IS NOT NULL) AS rows_rejected FROM loaded GROUP BY source_file) "
+    "SELECT *, sum(rows_accepted) OVER (ORDER BY source_file)::BIGINT AS accepted_so_far FROM per_file"
+)

@@ -158,5 +158,16 @@ def test_cleaning_and_numbering_match_sql(spark, folder, request):
     assert_same_rows(C.validate_required(rows), C.VALIDATE_REQUIRED_SQL, tables_dir)
     assert_same_rows(C.parse_int_columns(rows), C.PARSE_INT_COLUMNS_SQL, tables_dir)
     assert_same_rows(C.parse_date_columns(rows), C.PARSE_DATE_COLUMNS_SQL, tables_dir)
+    assert_same_rows(C.parse_decimal_columns(rows), C.PARSE_DECIMAL_COLUMNS_SQL, tables_dir)
     assert_same_rows(key_assign_sequential(rows.select("source_file", "row_in_file")),
                      csv_load.KEY_ASSIGN_SEQUENTIAL_SQL, tables_dir)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_load_matches_sql(spark, folder, request, tmp_path):
+    from conftest import assert_same_rows
+    tables_dir = request.getfixturevalue(folder)
+    out = csv_load.load_exports(read_table(spark, tables_dir, "sale_csv_rows"), str(tmp_path / "load"))
+    assert_same_rows(out["wide"], C.CSV_BATCH_LOAD_SQL, tables_dir)
+    assert_same_rows(out["rejects"], C.CSV_LOAD_REJECTS_SQL, tables_dir)
+    assert_same_rows(out["audit"], C.CSV_INGEST_AUDIT_SQL, tables_dir)
