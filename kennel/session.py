@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import threading
 import uuid
 from contextlib import contextmanager
@@ -37,11 +38,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by spark.checkpoint.dir.
 
     Intermediate tables that cut lineage live here, because every executor can read it and it
-    outlives a lost executor. The setting is read from the session; it is an error to leave it unset.
+    outlives a lost executor. The setting is read from the session. On a cluster it is an error to
+    leave it unset; a session with a local master gets a temporary folder, as its only machine
+    shares that with itself.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
+    if not base and spark.sparkContext.master.split("[")[0] == "local":
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kennel-shared-"))
+        base = spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
     return base.rstrip("/")
