@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kennel.llm import decontamination, mixing, sharding
+from kennel.llm import decontamination, mixing, ngram_join, sharding
 from kennel.llm.storage import stored
 from kennel.sources.tables import read_table
 
@@ -40,3 +40,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document in which a benchmark item recurs, with the item, the place and the similarity."""
     return decontamination.find_leaks(read_table(spark, tables_dir, "documents"),
                                       read_table(spark, tables_dir, "benchmark")).drop("text_key")
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate component of every document: 4-word shingles, Jaccard similarity of 85 % or more."""
+    return ngram_join.near_duplicate_groups(read_table(spark, tables_dir, "documents"), 4, 85)
