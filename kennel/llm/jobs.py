@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kennel.llm import decontamination, mixing, ngram_join, sharding
+from kennel.llm import decontamination, mixing, ngram_join, sharding, token_blocks
 from kennel.llm.storage import stored
+from kennel.session import work_dir
 from kennel.sources.tables import read_table
 
 SHARDS = 40
@@ -45,3 +48,14 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate component of every document: 4-word shingles, Jaccard similarity of 85 % or more."""
     return ngram_join.near_duplicate_groups(read_table(spark, tables_dir, "documents"), 4, 85)
+
+
+def token_files(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each document lies in the token files written of all texts, and a checksum of its ids as read back.
+
+    The tokenizer file defaults to word_bpe_49k.json in the folder that TOKENIZER_DIR names.
+    """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    folder = work_dir(spark, "token-files")
+    token_blocks.write_tokens(read_table(spark, tables_dir, "documents"), tokenizer, folder)
+    return token_blocks.read_tokens(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
