@@ -38,7 +38,7 @@ def _as_int(value) -> int:
     return value if isinstance(value, int) else int(value.toString())
 
 
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
+def range_partitions(df: DataFrame, num_partitions: int | None = None) -> int:
     """Range partitions for numbering df: enough that each holds about one advisory partition.
 
     Adaptive execution cannot split an explicitly sized range repartition, so the count is
@@ -71,7 +71,7 @@ def assign_sequence(df: DataFrame, order: list[Column], out: str, start: int | C
     literal or a column expression that is constant over the rows.
     """
     spark = df.sparkSession
-    n = _partitions(df, num_partitions)
+    n = range_partitions(df, num_partitions)
     path = f"{work_dir(spark, name)}/tagged"
     tagged = (
         df.repartitionByRange(n, *order)
@@ -149,7 +149,7 @@ def running_total(df: DataFrame, order: list[Column], value: str, out: str, name
     partition) are turned into broadcast offsets. No single task sees all rows.
     """
     spark = df.sparkSession
-    n = _partitions(df, None)
+    n = range_partitions(df)
     path = f"{work_dir(spark, name)}/tagged"
     (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
        .withColumn(_PART, F.spark_partition_id())

@@ -25,16 +25,16 @@ def test_scratch_scope_removes_only_its_own_folders(spark):
 def test_partition_count_follows_size_and_bounds(spark, sf001):
     wide = read_table(spark, sf001, "sale_records")
     base = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    assert K._partitions(wide, None) == base
-    assert K._partitions(wide, 3) == 3
+    assert K.range_partitions(wide, None) == base
+    assert K.range_partitions(wide, 3) == 3
     old = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     try:
         spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16KB")
-        grown = K._partitions(wide, None)
+        grown = K.range_partitions(wide, None)
         assert base < grown <= K.MAX_RANGE_PARTITIONS
         # A chain of self-joins has an estimate far above its inputs; the inputs bound it.
         chained = wide.alias("a").join(wide.alias("b"), "internal_id").join(wide.alias("c"), "internal_id")
-        assert K._partitions(chained, None) <= 3 * grown + 1
+        assert K.range_partitions(chained, None) <= 3 * grown + 1
     finally:
         spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", old)
     assert K._bytes("64MB") == 64 << 20 and K._bytes("1g") == 1 << 30 and K._bytes("4096") == 4096
