@@ -20,15 +20,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kennel.llm.storage import stored
+from kennel.llm.storage import broadcast_if_small, stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 RADIUS = 23
 BLOCKS = 8
 BLOCK_BITS = 8
-# Tables of up to so many narrow rows are broadcast; longer ones are shuffled to their partners.
-BROADCAST_ROWS = 1_000_000
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
@@ -60,11 +58,6 @@ def weighted_similarity(a: str, b: str) -> Column:
     return F.expr(f"{common} / (size({a}) + size({b}) - {common})")
 
 
-def _bounded(df: DataFrame) -> DataFrame:
-    """df marked for broadcast if its rows are few; df must be stored, so that counting is cheap."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def _block(fingerprint: str, k: int) -> str:
     return f"cast(shiftrightunsigned({fingerprint}, {k * BLOCK_BITS}) & {(1 << BLOCK_BITS) - 1}L as int)"
 
@@ -100,7 +93,7 @@ def _leaks_by_shingles(docs: DataFrame, items: DataFrame, length: int, similarit
                     "benchmark-shingles")
     shared = (hashed.select("doc_id", "text_key", F.size("words").alias("doc_words"),
                             F.posexplode(shingles_of("words", length)).alias("place", "shingle"))
-              .join(_bounded(places), "shingle"))
+              .join(broadcast_if_small(places), "shingle"))
     # Windows reach over neither end of the document.
     start = F.greatest(F.lit(0), F.least(F.col("place") - F.col("item_place"), F.col("doc_words") - F.col("n_words")))
     windows = stored(shared.select("doc_id", "text_key", start.alias("first_word"), "n_words").distinct(), "leak-windows")
@@ -109,7 +102,7 @@ def _leaks_by_shingles(docs: DataFrame, items: DataFrame, length: int, similarit
         F.collect_set(F.struct("first_word", "n_words")).alias("windows")), "leak-documents")
     mine = wanted.withColumnsRenamed({"doc_id": "wanted_id", "text_key": "wanted_key"})
     texts = (docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-             .join(_bounded(mine), F.col("doc_id").eqNullSafe(F.col("wanted_id")) & (F.col("text_key") == F.col("wanted_key")))
+             .join(broadcast_if_small(mine), F.col("doc_id").eqNullSafe(F.col("wanted_id")) & (F.col("text_key") == F.col("wanted_key")))
              .select("doc_id", "text_key", "windows", word_hashes(F.col("text")).alias("words")))
     cut = texts.withColumn("shingles", shingles_of("words", length)).select(
         "doc_id", "text_key", "shingles", F.explode("windows").alias("w")).select(
@@ -141,5 +134,5 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, similarity: float = SIM
     """docs without the rows in which a benchmark item recurs; all columns and other rows are kept."""
     leaks = stored(find_leaks(docs, benchmark, similarity).select(
         F.col("doc_id").alias("leak_id"), F.col("text_key").alias("leak_key")).distinct(), "leaking-documents")
-    return docs.join(_bounded(leaks), docs["doc_id"].eqNullSafe(F.col("leak_id"))
+    return docs.join(broadcast_if_small(leaks), docs["doc_id"].eqNullSafe(F.col("leak_id"))
                      & (F.xxhash64(docs["text"]) == F.col("leak_key")), "left_anti")

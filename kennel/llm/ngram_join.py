@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from kennel.llm import words
 from kennel.llm.components import connected_components
-from kennel.llm.storage import stored
+from kennel.llm.storage import broadcast_if_small, stored
 from kennel.llm.workers import map_batches, map_groups
 
 MISS = 1e-9
@@ -153,8 +153,9 @@ def near_duplicate_groups(docs: DataFrame, length: int, percent: int) -> DataFra
                     "ngram-signatures")
     filled = signed.filter("n_shingles > 0")
 
-    banded = stored(filled.select("set_key", F.explode("bands").alias("band")).distinct(), "ngram-bands")
+    banded = filled.select("set_key", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("set_key").alias("b"), F.max("set_key").alias("most")).filter("b < most")
+    shared = broadcast_if_small(stored(shared.drop("most"), "ngram-bands"))
     candidates = connected_components(banded.join(shared, "band").select(F.col("set_key").alias("a"), "b"))
     links = _search(docs, filled, stored(candidates, "ngram-candidates"), length, percent)
 
@@ -175,6 +176,7 @@ def _search(docs: DataFrame, signed: DataFrame, candidates: DataFrame, length: i
     chosen = stored(chosen, "ngram-chosen")
     parts = chosen.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     chosen = chosen.join(parts, "component").withColumn("block", F.pmod(F.xxhash64("set_key"), "blocks").cast("int"))
+    chosen = broadcast_if_small(stored(chosen, "ngram-blocks"))
     texts = docs.join(chosen, docs["doc_id"].eqNullSafe(F.col("chosen_id"))).select(
         "set_key", "component", "block", "text",
         F.explode(F.expr("transform(sequence(0, blocks - 1), o -> struct(least(o, block) as low, greatest(o, block) as high))")

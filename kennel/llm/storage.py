@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kennel.session import work_dir
 
+# Stored tables of up to so many narrow rows, some tens of megabytes, are broadcast.
+BROADCAST_ROWS = 1_000_000
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """df written under spark.checkpoint.dir and read back.
@@ -17,3 +21,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{work_dir(spark, name)}/table"
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """df, marked for broadcast if it has few rows; otherwise joins shuffle it to its partners.
+
+    df must be a stored table of narrow rows: its rows are counted from file footers.
+    """
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
