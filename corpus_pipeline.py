@@ -10,11 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kennel.llm import decontamination, mixing, sharding
+from kennel.llm import decontamination, mixing, ngram_join, sharding, toxicity
 from kennel.llm.storage import stored
 from kennel.sources.tables import read_table
 
 SHARDS = 40
+SHINGLE_WORDS = 5
+SIMILAR_PERCENT = 80
+
+
+def remove_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drop documents that a model trained on the labels table scores as toxic."""
+    return toxicity.without_toxic(docs, toxicity.train(docs, read_table(spark, tables_dir, "labels")))
+
+
+def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep one document of each group whose word n-grams are nearly the same."""
+    return ngram_join.one_of_each_group(docs, SHINGLE_WORDS, SIMILAR_PERCENT)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -33,6 +45,8 @@ def shard_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 STAGES = [
+    ("remove toxic documents", remove_toxic),
+    ("remove near duplicates", remove_near_duplicates),
     ("remove benchmark leaks", remove_benchmark_leaks),
     ("mix sources", mix_sources),
     ("shard", shard_documents),

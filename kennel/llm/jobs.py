@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kennel.llm import decontamination, mixing, ngram_join, sharding, token_blocks
+from kennel.llm import decontamination, mixing, ngram_join, sharding, token_blocks, toxicity
 from kennel.llm.storage import stored
 from kennel.session import work_dir
 from kennel.sources.tables import read_table
@@ -59,3 +59,15 @@ def token_files(spark: SparkSession, tables_dir: str, tokenizer: str | None = No
     folder = work_dir(spark, "token-files")
     token_blocks.write_tokens(read_table(spark, tables_dir, "documents"), tokenizer, folder)
     return token_blocks.read_tokens(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score and the offending spans of every document.
+
+    A fifth of the documents, by a checksum of their id, is held out: their labels are not learnt from.
+    """
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = toxicity.train(docs, labels.filter(~held_out))
+    return toxicity.score(docs, model).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted", "spans")

@@ -169,6 +169,27 @@ def near_duplicate_groups(docs: DataFrame, length: int, percent: int) -> DataFra
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def one_of_each_group(docs: DataFrame, length: int, percent: int) -> DataFrame:
+    """docs with one row of each near-duplicate group: the one with the smallest doc_id (null first).
+
+    Among rows of that id the one whose text hashes lowest stays, and one only of equal rows. Rows
+    without words belong to no group and stay. All columns are kept.
+    """
+    key = F.struct("doc_id", F.xxhash64("text").alias("h"))
+    groups = stored(near_duplicate_groups(docs.select(key.alias("doc_id"), "text"), length, percent), "ngram-groups")
+    is_of = docs["doc_id"].eqNullSafe(F.col("other_id")) & (F.xxhash64(docs["text"]) == F.col("other_hash"))
+    named = lambda df: df.select(F.col("doc_id.doc_id").alias("other_id"), F.col("doc_id.h").alias("other_hash"))
+    gone = stored(named(groups.filter("doc_id <> component_id").select("doc_id").distinct()), "ngram-removed")
+    kept = docs.join(broadcast_if_small(gone), is_of, "left_anti")
+    repeated = groups.filter("doc_id = component_id and n_shingles > 0").groupBy("doc_id").count().filter("count > 1")
+    repeated = stored(named(repeated), "ngram-repeated")
+    if repeated.isEmpty():
+        return kept
+    once = broadcast_if_small(repeated)
+    return kept.join(once, is_of, "left_anti").unionByName(
+        kept.join(once, is_of, "left_semi").dropDuplicates(["doc_id", "text"]))
+
+
 def _search(docs: DataFrame, signed: DataFrame, candidates: DataFrame, length: int, percent: int) -> DataFrame:
     """Links (a, b) between set keys, found by T-occurrence search inside each candidate group."""
     chosen = signed.groupBy("set_key").agg(F.min("doc_id").alias("chosen_id"), F.max("n_shingles").alias("n")).join(

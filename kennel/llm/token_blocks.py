@@ -32,7 +32,7 @@ END_ID = 1
 # Tokens in a block; a longer document has a block of its own.
 BLOCK_TOKENS = 1 << 18
 # Pieces of text whose ids a worker remembers.
-CACHE_PIECES = 1_500_000
+CACHE_PIECES = 1_000_000
 # Pieces given to the tokenizer in one sequence.
 SEQUENCE = 256
 
@@ -77,20 +77,41 @@ class Tokens:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.ids: dict[str, bytes] = {"": b""}
+        alphabet = "abcdefghijklmnopqrstuvwxyz"
+        self.caseless = self.tokenizer.encode(alphabet).ids == self.tokenizer.encode(alphabet.upper()).ids
+        # Whether an id ends a word, in vocabularies that mark it.
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
 
     def learn(self, pieces: set[str]) -> None:
         # A final full stop or comma after a letter is always a token sequence of its own.
         ended = {p for p in pieces if p[-1] in ".," and p[-2:-1].isalpha()}
-        plain = list((pieces - ended | {p[:-1] for p in ended} | {".", ","}) - self.ids.keys())
-        groups = [plain[at:at + SEQUENCE] for at in range(0, len(plain), SEQUENCE)]
-        for group, coded in zip(groups, self.tokenizer.encode_batch(groups, is_pretokenized=True, add_special_tokens=False)):
+        whole = pieces - ended | {p[:-1] for p in ended} | {".", ","}
+        # Where "A" and "a" are one to the tokenizer, so are words of such letters.
+        capital = {p for p in whole if self.caseless and p.isalpha() and p.isascii() and not p.islower()}
+        plain = list((whole - capital | {p.lower() for p in capital}) - self.ids.keys())
+        letters, others = [p for p in plain if p.isalpha()], [p for p in plain if not p.isalpha()]
+        groups = [letters[at:at + SEQUENCE] for at in range(0, len(letters), SEQUENCE)]
+        for group, coded in zip(groups, self.tokenizer.encode_batch_fast([" ".join(g) for g in groups],
+                                                                         add_special_tokens=False)):
             ids = np.array(coded.ids, "<u4")
-            ends = np.searchsorted(np.array(coded.word_ids, np.int64), np.arange(len(group) + 1))
-            for piece, a, b in zip(group, ends, ends[1:]):
-                self.ids[piece] = ids[a:b].tobytes()
+            ends = np.flatnonzero(self.ends[ids]) + 1
+            if len(ends) == len(group):
+                self._keep(group, ids, np.append(0, ends))
+            else:  # a vocabulary without marks, or letters that it splits or drops
+                others += group
+        groups = [others[at:at + SEQUENCE] for at in range(0, len(others), SEQUENCE)]
+        for group, coded in zip(groups, self.tokenizer.encode_batch(groups, is_pretokenized=True, add_special_tokens=False)):
+            self._keep(group, np.array(coded.ids, "<u4"),
+                       np.searchsorted(np.array(coded.word_ids, np.int64), np.arange(len(group) + 1)))
+        self.ids.update((piece, self.ids[piece.lower()]) for piece in capital)
         for piece in ended:
             self.ids[piece] = self.ids[piece[:-1]] + self.ids[piece[-1]]
 
+    def _keep(self, pieces: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
+        raw, ends = ids.tobytes(), (4 * ends).tolist()
+        self.ids.update((piece, raw[a:b]) for piece, a, b in zip(pieces, ends, ends[1:]))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
         if len(self.ids) > CACHE_PIECES:

@@ -6,6 +6,7 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql.types import StructType
 
 _ROOT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
@@ -19,7 +20,7 @@ def _reach(df: DataFrame) -> None:
         environment["PYTHONPATH"] = os.pathsep.join(filter(None, [paths, _ROOT]))
 
 
-def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
+def map_batches(df: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
     """df.mapInArrow with a function of this package."""
     _reach(df)
     return df.mapInArrow(function, schema)
