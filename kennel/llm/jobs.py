@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kennel.llm import decontamination, mixing, ngram_join, sharding, token_blocks, toxicity
+from kennel.llm import (
+    cotraining, decontamination, mixing, ngram_join, sharding, suffix_dedup, token_blocks, toxicity,
+    unit_dedup, vector_dedup,
+)
 from kennel.llm.storage import stored
 from kennel.session import work_dir
 from kennel.sources.tables import read_table
@@ -15,6 +18,11 @@ from kennel.sources.tables import read_table
 SHARDS = 40
 
 
+def _held_out() -> Column:
+    """Whether a document's label is kept for judging models: a fifth of all, by a checksum of the id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shard and slot of every document in a reproducible shuffle; shard counts differ by one at most.
 
@@ -67,7 +75,31 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     A fifth of the documents, by a checksum of their id, is held out: their labels are not learnt from.
     """
     docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    model = toxicity.train(docs, labels.filter(~held_out))
+    model = toxicity.train(docs, labels.filter(~_held_out()))
     return toxicity.score(docs, model).select(
-        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted", "spans")
+        "doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), "score", "predicted", "spans")
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and components of all embeddings with equal labels and a cosine of 0.98 or more."""
+    return vector_dedup.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"), 0.98)
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line of a document that already occurs earlier in the corpus, with its first occurrence."""
+    return unit_dedup.repeated_units(read_table(spark, tables_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score of every document. A fifth of the documents is held out from learning."""
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    model = cotraining.train(docs, labels.filter(~_held_out()))
+    return cotraining.score(docs, model).select(
+        "doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document is left when passages of 100 bytes or more that occur earlier are removed."""
+    cut = suffix_dedup.without_repeated_passages(read_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                      F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -29,6 +29,11 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def byte_codes(data: np.ndarray) -> np.ndarray:
+    """A fixed random 64-bit code for each byte."""
+    return _BYTE_CODE[data]
+
+
 def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The concatenated UTF-8 bytes of the texts and their n+1 offsets; nulls are empty."""
     if isinstance(texts, pa.ChunkedArray):
