@@ -52,7 +52,7 @@ def content_view(texts: list[str]) -> np.ndarray:
     for row, text in zip(out, texts):
         own = text.split()
         distinct = set(own)
-        for w in distinct - _shapes.keys():
+        for w in distinct.difference(_shapes):
             _shapes[w] = _shape(w)
         n = max(1, len(own))
         row[:TEXT_BUCKETS] = np.sqrt(np.bincount([_shapes[w] for w in own], minlength=TEXT_BUCKETS) / n) if own else 0

@@ -89,7 +89,7 @@ class Tokens:
         whole = pieces - ended | {p[:-1] for p in ended} | {".", ","}
         # Where "A" and "a" are one to the tokenizer, so are words of such letters.
         capital = {p for p in whole if self.caseless and p.isalpha() and p.isascii() and not p.islower()}
-        plain = list((whole - capital | {p.lower() for p in capital}) - self.ids.keys())
+        plain = list((whole - capital | {p.lower() for p in capital}).difference(self.ids))
         letters, others = [p for p in plain if p.isalpha()], [p for p in plain if not p.isalpha()]
         groups = [letters[at:at + SEQUENCE] for at in range(0, len(letters), SEQUENCE)]
         for group, coded in zip(groups, self.tokenizer.encode_batch_fast([" ".join(g) for g in groups],
@@ -117,7 +117,7 @@ class Tokens:
         if len(self.ids) > CACHE_PIECES:
             self.ids = {"": b""}
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        self.learn(set(chain.from_iterable(split)) - self.ids.keys())
+        self.learn(set(chain.from_iterable(split)).difference(self.ids))
         known = self.ids.__getitem__
         return [b"".join(map(known, pieces)) for pieces in split]
 

@@ -105,7 +105,7 @@ class ToxicityModel:
         if len(self.known) > CACHE_WORDS:
             self.known = {}
         known, flat = self.known, [w for ws in text_words for w in ws]
-        for w in set(flat) - known.keys():
+        for w in set(flat).difference(known):
             known[w] = float(sum(self.weights[_bucket(f)] for f in features(w)))
         return np.fromiter(map(known.__getitem__, flat), np.float64, len(flat))
 

@@ -244,8 +244,6 @@ def product_quality(fact: DataFrame, product: DataFrame) -> DataFrame:
     )
 
 
-# Stored orders that equal the order of the mart's first global rank.
-RANK_ORDERED = [["spending_rank"], ["revenue_rank"], ["rating_rank_high"]]
 
 # Mart name -> (stored table name, sort order of the stored table).
 MART_STORAGE: dict[str, tuple[str, list[str]]] = {

@@ -29,7 +29,9 @@ def _pairs(rows: DataFrame, cols: list[str], keep: list[str]) -> DataFrame:
 def cardinality(rows: DataFrame, like: str = "id") -> DataFrame:
     """Distinct non-missing (trimmed, non-empty) values of each id-like column over all rows."""
     cols = id_like_columns(rows, like)
-    pairs = _pairs(rows, cols, [])
+    # One missing value per column keeps its row when the table is empty.
+    none = rows.sparkSession.createDataFrame([(c, None) for c in cols], "column_name string, value string")
+    pairs = _pairs(rows, cols, []).unionByName(none)
     return pairs.groupBy("column_name").agg(F.count_distinct("value").alias("distinct_values"))
 
 

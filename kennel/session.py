@@ -53,8 +53,8 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
-_scopes: list[list[str]] = []
-_scopes_lock = threading.Lock()
+# Each thread has its own open scopes, so jobs that run at once never remove each other's folders.
+_local = threading.local()
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
@@ -63,9 +63,8 @@ def work_dir(spark: SparkSession, name: str) -> str:
     Inside `scratch_scope`, the folder is recorded so the scope can remove it on exit.
     """
     path = f"{shared_dir(spark)}/kennel/{name}-{uuid.uuid4().hex[:12]}"
-    with _scopes_lock:
-        if _scopes:
-            _scopes[-1].append(path)
+    if getattr(_local, "scopes", None):
+        _local.scopes[-1].append(path)
     return path
 
 
@@ -74,16 +73,15 @@ def scratch_scope(spark: SparkSession):
     """Remove, on leaving, the working folders that jobs created inside the scope.
 
     Use it around steps whose results are stored elsewhere, once nothing reads the
-    intermediate tables any more. Only folders made by `work_dir` in this scope are removed.
+    intermediate tables any more. Only folders made by `work_dir` in this scope, by the same thread,
+    are removed.
     """
     created: list[str] = []
-    with _scopes_lock:
-        _scopes.append(created)
+    _local.scopes = [*getattr(_local, "scopes", []), created]
     try:
         yield created
     finally:
-        with _scopes_lock:
-            _scopes.remove(created)
+        _local.scopes = _local.scopes[:-1]
         jvm = spark.sparkContext._jvm
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         for path in created:

@@ -9,17 +9,14 @@ from pyspark.sql import functions as F
 
 
 def write_sorted(df: DataFrame, target: str, order_by: list[str], fmt: str = "parquet",
-                 options: dict[str, str] | None = None, range_partitioned: bool = False) -> None:
+                 options: dict[str, str] | None = None) -> None:
     """Replace the table at `target` with df stored in the given order.
 
     A global sort range-partitions the rows, so files hold disjoint, ordered key ranges and
-    readers can skip files by their min/max statistics. When df's partitions already hold
-    ordered key ranges (rows read back from a range-partitioned write, as after a global
-    ranking), `range_partitioned=True` sorts inside each partition only, with no shuffle.
+    readers can skip files by their min/max statistics.
     """
     order = [F.col(c).asc_nulls_last() for c in order_by]
-    sorted_df = df.sortWithinPartitions(*order) if range_partitioned else df.orderBy(*order)
-    sorted_df.write.mode("overwrite").format(fmt).options(**(options or {})).save(target)
+    df.orderBy(*order).write.mode("overwrite").format(fmt).options(**(options or {})).save(target)
 
 
 def write_tables(tables: dict[str, DataFrame], target_dir: str, levels: list[list[str]], mode: str = "overwrite",

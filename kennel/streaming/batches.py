@@ -8,7 +8,6 @@ which makes a batch visible in every table at once or in none.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,10 +22,11 @@ def write_batch(df: DataFrame, root: str, table: str, batch_id: int) -> None:
 
 def read_all(spark: SparkSession, root: str, table: str) -> DataFrame | None:
     """Every stored batch of a table, with its batch_id column, or None before the first batch."""
-    try:
-        return spark.read.parquet(f"{root.rstrip('/')}/{table}")
-    except AnalysisException:
+    folder = f"{root.rstrip('/')}/{table}"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
         return None
+    return spark.read.parquet(folder)
 
 
 def read_committed(spark: SparkSession, root: str, table: str, marker: str,

@@ -26,6 +26,7 @@ DECODED_FIELDS: list[str] = [c for c in SOURCE_COLUMNS if FIELD_BY_NAME[c].json]
 
 
 _CORRUPT = "_corrupt_record"
+_STRICT_JSON = {"columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Every message field read as a VARIANT, which keeps the JSON token's type, plus the column
 # where the JSON reader puts text that is not a JSON object.
 _PARSE_SCHEMA = (
@@ -79,12 +80,14 @@ def decode(messages: DataFrame) -> DataFrame:
     """
     keep = ["msg_partition", "msg_offset", "msg_key"]
     parsed = messages.select(
-        *keep, F.from_json("msg_value", _PARSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT}).alias("_m"))
+        *keep, F.from_json("msg_value", _PARSE_SCHEMA, _STRICT_JSON).alias("_m"),
+        # A parser stops at the end of the first object; as an array, the whole text must be one.
+        F.expr("coalesce(json_array_length(concat('[', msg_value, ']')), 0) = 1").alias("_alone"))
     iid_field = Field("internal_id", "id", json="internalId")
     fields = {"internal_id": iid_field, **{f.name: f for f in MESSAGE_FIELDS}}
     kinds = parsed.selectExpr(
         *keep,
-        f"(_m IS NOT NULL AND _m.{_CORRUPT} IS NULL) AS _is_object",
+        f"(_alone AND _m IS NOT NULL AND _m.{_CORRUPT} IS NULL) AS _is_object",
         *[f"_m.{f.json} AS `_v_{n}`" for n, f in fields.items()],
         *[f"schema_of_variant(_m.{f.json}) AS `_k_{n}`" for n, f in fields.items()],
         *[f"try_variant_get(_m.{f.json}, '$', '{_target_type(f)}') AS `_x_{n}`" for n, f in fields.items()],

@@ -10,7 +10,7 @@
 4. drops ids already stored by earlier committed batches (anti-join against the fact, pruned
    to the batch's id range), so replays change nothing and the first version wins;
 5. reports later messages whose sale values differ from the stored or first version;
-6. writes the six dimensions and the monthly totals, then the fact, which is the commit marker.
+6. writes the six dimensions and the monthly totals, then the fact, and last a commit record of one row.
 
 Every table is written to its `batch_id=N` folder with overwrite, so a restart that re-runs
 batch N after a crash replaces its partial output; readers only see batches with a fact.
@@ -27,7 +27,8 @@ from kennel.schema import DIMENSIONS, MONEY_SUM, STAR_WRITE_LEVELS
 from kennel.streaming import batches
 from kennel.streaming.decode import DECODED_FIELDS, decode, refused, valid
 
-MARKER = "fact_sale"
+FACT = "fact_sale"
+MARKER = "commits"
 STAR_TABLES = ["dim_customer_pet", "dim_customer", "dim_store", "dim_supplier", "dim_product", "dim_seller"]
 SALE_VALUES = ["sale_date", "sale_quantity", "sale_total_price", "pet_category"]
 
@@ -108,7 +109,7 @@ class SnowflakeBatchWriter:
         firsts = first_per_id(staged)
 
         bounds = staged.agg(F.min("internal_id").alias("lo"), F.max("internal_id").alias("hi")).first()
-        stored = batches.read_committed(spark, root, MARKER, MARKER, before=batch_id)
+        stored = batches.read_committed(spark, root, FACT, MARKER, before=batch_id)
         if stored is not None and bounds.lo is not None:
             stored = stored.filter(F.col("sale_id").between(bounds.lo, bounds.hi))
             new = firsts.join(stored.select(F.col("sale_id").alias("internal_id")), "internal_id", "left_anti")
@@ -141,11 +142,12 @@ class SnowflakeBatchWriter:
             F.sum("sale_quantity").cast("bigint").alias("total_quantity"),
         )
         # Parents before children, level by level; tables of one level are written as concurrent
-        # jobs. The fact, which marks the batch as loaded, comes last, after the monthly totals.
+        # jobs. The commit record comes last; a batch without new sales has one too.
         levels = [[*STAR_WRITE_LEVELS[0], "monthly_sales"], *STAR_WRITE_LEVELS[1:]]
         with ThreadPoolExecutor(max_workers=self.parallel_jobs) as pool:
             for level in levels:
                 list(pool.map(lambda t: batches.write_batch(tables[t], root, t, batch_id), level))
+        batches.write_batch(spark.range(1).coalesce(1), root, MARKER, batch_id)
         # The batch is committed; its staged rows are no longer read.
         for table in ("staging", "staging_new"):
             batches.remove_batch(spark, root, table, batch_id)

@@ -87,3 +87,13 @@ def test_results_do_not_depend_on_partition_count(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert before == after
+
+
+def test_rank_ordered_mart_files_hold_disjoint_ascending_ranges(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from kennel.plans.marts import mart_customer_sales
+
+    stored = mart_customer_sales(spark, sf001)
+    spans = stored.groupBy(F.input_file_name().alias("f")).agg(F.min("spending_rank"), F.max("spending_rank")).orderBy("f").collect()
+    assert all(a[2] < b[1] for a, b in zip(spans, spans[1:]))

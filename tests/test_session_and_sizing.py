@@ -38,3 +38,12 @@ def test_partition_count_follows_size_and_bounds(spark, sf001):
     finally:
         spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", old)
     assert K._bytes("64MB") == 64 << 20 and K._bytes("1g") == 1 << 30 and K._bytes("4096") == 4096
+
+
+def test_scopes_of_other_threads_are_left_alone(spark):
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(1) as pool, scratch_scope(spark) as created:
+        other = pool.submit(work_dir, spark, "other").result()
+        mine = work_dir(spark, "mine")
+        assert created == [mine] and other != mine

@@ -71,3 +71,19 @@ def test_decode_edge_cases(spark):
     assert got == [want for _, want in cases]
     for (v, want) in cases:
         assert B.decode_message(v)[0] == want, v
+
+
+def test_only_a_single_json_object_is_accepted(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from kennel.sources.tables import read_table
+    from kennel.streaming.decode import decode
+
+    good = decode(read_table(spark, sf0001, "sale_messages")).filter("reason is null").select("msg_partition", "msg_offset").first()
+    row = read_table(spark, sf0001, "sale_messages").filter(
+        (F.col("msg_partition") == good[0]) & (F.col("msg_offset") == good[1]))
+    # Made-up damage to a valid message.
+    for value in (F.concat("msg_value", F.lit(" xyz")), F.concat("msg_value", "msg_value"),
+                  F.translate("msg_value", '"', "'"), F.regexp_replace("msg_value", '"saleQuantity":[0-9]+', '"saleQuantity":NaN')):
+        assert decode(row.withColumn("msg_value", value)).first().reason == "malformed"
+    assert decode(row).first().reason is None
