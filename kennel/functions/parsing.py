@@ -38,9 +38,16 @@ def parse_money(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_TEXT), text.try_cast(MONEY))
 
 
-def parse_exact_decimal(text: Column) -> Column:
-    """Decimal text kept unrounded (up to 20 integer and 18 fraction digits), or null."""
-    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("decimal(38,18)"))
+def json_number(text: Column) -> Column:
+    """Decimal text as a JSON number of the same value, whatever its length, or null.
+
+    JSON allows no plus sign, no leading zeros, and digits on both sides of a decimal point.
+    """
+    number = F.regexp_replace(text, r"^\+", "")
+    number = F.regexp_replace(number, r"^(-?)0+(?=[0-9])", "$1")
+    number = F.regexp_replace(number, r"(?<![0-9])\.", "0.")
+    number = F.regexp_replace(number, r"\.(?![0-9])", "")
+    return F.when(text.rlike(DECIMAL_TEXT), number)
 
 
 def parse_us_date(text: Column) -> Column:

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from kennel.functions.parsing import (
     error_list,
+    json_number,
     parse_date,
-    parse_exact_decimal,
     parse_int32,
     parse_int64,
     parse_money,
@@ -160,23 +160,29 @@ def producer_check(rows: DataFrame) -> DataFrame:
         if f.kind == "int":
             checks.append((parse_int32(t).isNull(), f.name))
         elif f.kind == "decimal":
-            checks.append((parse_exact_decimal(t).isNull(), f.name))
+            checks.append((json_number(t).isNull(), f.name))
         else:
             checks.append((t.isNull(), f.name))
     first = first_failure([(flag, F.lit(name)) for flag, name in checks])
 
-    def json_value(f: Field) -> Column:
-        t = text[f.name]
-        if f.kind == "int":
-            return parse_int32(t)
-        if f.kind == "decimal":
-            return parse_exact_decimal(t)
-        return t
+    # Decimals go into the message as text, since no decimal type holds them all; the fields
+    # between them are written as objects whose braces are cut off.
+    parts, run = [], [F.col("internal_id").alias("internalId")]
 
-    value = F.to_json(
-        F.struct(F.col("internal_id").alias("internalId"), *[json_value(f).alias(f.json) for f in MESSAGE_FIELDS]),
-        {"ignoreNullFields": "false"},
-    )
+    def end_run() -> None:
+        if run:
+            fields = F.to_json(F.struct(*run), {"ignoreNullFields": "false"})
+            parts.append(F.substring(fields, F.lit(2), F.length(fields) - 2))
+            run.clear()
+
+    for f in MESSAGE_FIELDS:
+        if f.kind == "decimal":
+            end_run()
+            parts.append(F.concat(F.lit(f'"{f.json}":'), json_number(text[f.name])))
+        else:
+            run.append((parse_int32(text[f.name]) if f.kind == "int" else text[f.name]).alias(f.json))
+    end_run()
+    value = F.concat(F.lit("{"), F.concat_ws(",", *parts), F.lit("}"))
     return rows.select("internal_id", *ROW_KEY, first.alias("error_field"), value.alias("msg_value"))
 
 

@@ -98,8 +98,8 @@ def assign_sequence(df: DataFrame, order: list[Column], out: str, start: int | C
 
 
 def rank_rows(df: DataFrame, order: list[Column], out: str, name: str = "rank") -> DataFrame:
-    """Global row_number (1..n, as int) under the ordering, computed without a single-task window."""
-    return assign_sequence(df, order, out, 1, name=name).withColumn(out, F.col(out).cast("int"))
+    """Global row_number (1..n, as bigint) under the ordering, computed without a single-task window."""
+    return assign_sequence(df, order, out, 1, name=name)
 
 
 def key_assign_sequential(rows: DataFrame, start: int | Column = 1, out: str = "internal_id") -> DataFrame:

@@ -6,7 +6,6 @@ stored table of text rows; both have `source_file`, `row_in_file` and the 50 tex
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,25 +69,31 @@ def load_exports(rows: DataFrame, target_dir: str, start: int = 1) -> dict[str,
     spark = rows.sparkSession
     paths = {name: f"{target_dir.rstrip('/')}/{name}" for name in ("wide", "rejects", "audit")}
     with scratch_scope(spark):
-        numbered = number_rows(rows, start=start)
-        # Three outputs read the typed rows; keep them for that span. A lost executor
-        # recomputes its share from the input and the per-file offsets in the shared folder.
-        typed = C.type_rows(numbered).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            C.accepted(typed).write.mode("overwrite").parquet(paths["wide"])
-            C.rejected(typed).write.mode("overwrite").parquet(paths["rejects"])
-            ingest_audit(typed).write.mode("overwrite").parquet(paths["audit"])
-        finally:
-            typed.unpersist()
+        typed = staged_typed_rows(rows, start)
+        C.accepted(typed).write.mode("overwrite").parquet(paths["wide"])
+        C.rejected(typed).write.mode("overwrite").parquet(paths["rejects"])
+        ingest_audit(typed).write.mode("overwrite").parquet(paths["audit"])
     return {name: read_back(spark, path) for name, path in paths.items()}
 
 
+def staged_typed_rows(rows: DataFrame, start: int = 1) -> DataFrame:
+    """Rows numbered in load order and typed, stored in the shared folder.
+
+    Several outputs read them, so the text is parsed once, and a lost executor loses nothing.
+    """
+    spark = rows.sparkSession
+    path = f"{work_dir(spark, 'typed-rows')}/typed"
+    C.type_rows(number_rows(rows, start=start)).write.parquet(path)
+    return read_back(spark, path)
+
+
 def csv_batch_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_exports(_rows(spark, tables_dir), work_dir(spark, "csv-load"))["wide"]
 
 
 def csv_load_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load_exports(_rows(spark, tables_dir), work_dir(spark, "csv-load"))["rejects"]
+    """The refused rows with their first error, without storing the wide table."""
+    return C.rejected(C.type_rows(number_rows(_rows(spark, tables_dir))))
 
 
 def csv_ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,9 +108,10 @@ def publish_exports(rows: DataFrame, target: str, fmt: str = "parquet",
 
     Rows are numbered in load order first (skipped rows use up numbers). Valid rows are written
     as (key, value) records to `target`: a folder, or with fmt="kafka" a topic (pass
-    "kafka.bootstrap.servers", "topic" and "kafka.acks"="all" in options). Skipped rows, with
-    id, file and first failing field, go to a `rejects` folder beside a folder target.
-    Returns the published messages (msg_key, internal_id, msg_value) and the rejects.
+    "kafka.bootstrap.servers" and "topic" in options; "kafka.acks" defaults to "all"). Skipped
+    rows, with id, file and first failing field, go to a `rejects` folder beside a folder target,
+    and the number of published rows to `summary`.
+    Returns the published messages (msg_key, internal_id, msg_value), the rejects and the summary.
     """
     spark = rows.sparkSession
     numbered = number_rows(rows)
@@ -115,7 +121,7 @@ def publish_exports(rows: DataFrame, target: str, fmt: str = "parquet",
     bad = checked.filter(F.col("error_field").isNotNull()).select("internal_id", "source_file", "row_in_file",
                                                                   "error_field")
     if fmt == "kafka":
-        good.select("key", "value").write.format("kafka").options(**(options or {})).save()
+        good.select("key", "value").write.format("kafka").options(**{"kafka.acks": "all", **(options or {})}).save()
         published = good
     else:
         good.write.mode("overwrite").format(fmt).options(**(options or {})).save(f"{target}/messages")
@@ -123,9 +129,13 @@ def publish_exports(rows: DataFrame, target: str, fmt: str = "parquet",
     bad_path = f"{target}/rejects" if fmt != "kafka" else (options or {}).get("rejectsPath")
     if bad_path:
         bad.write.mode("overwrite").parquet(bad_path)
+    summary = spark.createDataFrame([(published.count(),)], "published bigint")
+    if fmt != "kafka":
+        summary.write.mode("overwrite").parquet(f"{target}/summary")
     return {
         "messages": published.select(F.col("key").alias("msg_key"), "internal_id", F.col("value").alias("msg_value")),
         "rejects": bad,
+        "summary": summary,
     }
 
 

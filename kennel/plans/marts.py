@@ -9,6 +9,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kennel.operators import marts as M
 from kennel.operators.snowflake import split_star
@@ -27,9 +28,11 @@ def store_mart(spark: SparkSession, mart_name: str, df: DataFrame, target_dir: s
 
 
 def _run(spark: SparkSession, mart_name: str, build) -> DataFrame:
+    """Store one entity mart and return it. Entities number far fewer than sales, so ranks are returned as int."""
     target = work_dir(spark, "marts")
     with scratch_scope(spark):
-        return store_mart(spark, mart_name, build(), target)
+        mart = store_mart(spark, mart_name, build(), target)
+    return mart.withColumns({c: F.col(c).cast("int") for c in mart.columns if c.endswith("_rank") or "_rank_" in c})
 
 
 def mart_product_sales(spark: SparkSession, tables_dir: str) -> DataFrame:

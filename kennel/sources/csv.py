@@ -1,14 +1,14 @@
 """Reading sales export CSV files into raw text rows.
 
 The result has the shape the loaders take: `source_file`, `row_in_file` (1-based record
-position in its file) and the 50 source fields as text, unchanged. Fields are bound by
-position to an explicit schema; with `enforceSchema` off, Spark checks each file's header
-against the schema names, so a file whose columns are in another order is refused instead of
-being read into the wrong fields.
+position in its file) and the 50 source fields as text, unchanged. Fields are bound by the
+names in each file's header, so files may order their columns differently, leave some out
+(their fields are null) or carry others (ignored).
 
 Record positions: with `multiLine` a file is never split, so one task reads it front to back
 and `monotonically_increasing_id` increases along its records. A record's position is its id
-minus the smallest id of its file, plus one; the per-file minimum is one small row per file.
+minus that of its file's header. Positions and column places form one small row per file. Since
+one task reads a whole file, exports are best delivered as files of at most some hundred megabytes.
 """
 
 from __future__ import annotations
@@ -17,17 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kennel.schema import SOURCE_COLUMNS
+from kennel.schema import CSV_ROW_SCHEMA, SOURCE_COLUMNS
 
-TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in SOURCE_COLUMNS])
+# Columns that a file may have; a wider one is refused.
+MAX_COLUMNS = 100
+CELLS = T.StructType([T.StructField(f"cell_{i}", T.StringType()) for i in range(MAX_COLUMNS + 1)])
 
-CSV_OPTIONS = {
-    "header": "true",
-    "multiLine": "true",
-    "escape": '"',
-    "enforceSchema": "false",
-    "mode": "FAILFAST",
-}
+CSV_OPTIONS = {"header": "false", "multiLine": "true", "escape": '"'}
 
 
 def file_name(encoded: Column) -> Column:
@@ -38,19 +34,29 @@ def file_name(encoded: Column) -> Column:
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
-def with_record_positions(df: DataFrame) -> DataFrame:
-    """Add source_file and row_in_file to rows freshly read from unsplit CSV files."""
-    tagged = df.select("*", file_name(F.col("_metadata.file_name")).alias("source_file"),
-                       F.monotonically_increasing_id().alias("_pos"))
-    starts = tagged.groupBy("source_file").agg(F.min("_pos").alias("_start"))
-    return tagged.join(starts, "source_file").select(
-        "source_file", (F.col("_pos") - F.col("_start") + 1).alias("row_in_file"), *SOURCE_COLUMNS)
+def bind_by_header(df: DataFrame) -> DataFrame:
+    """Name the cells of freshly read, unsplit CSV files by their headers; add source_file and row_in_file."""
+    records = df.select(F.array(*df.columns).alias("_cells"), file_name(F.col("_metadata.file_name")).alias("source_file"),
+                        F.monotonically_increasing_id().alias("_pos"))
+    # The first record with a known column name is the header; few others get this far.
+    headers = records.filter(F.arrays_overlap("_cells", F.array(*map(F.lit, SOURCE_COLUMNS)))).groupBy("source_file").agg(
+        F.min(F.struct("_pos", "_cells")).alias("_header"))
+    names = F.transform("_header._cells", F.trim)
+    places = headers.select(
+        "source_file", F.col("_header._pos").alias("_start"),
+        F.when(F.get(names, F.lit(MAX_COLUMNS)).isNotNull(), F.raise_error(F.concat(F.lit("Too many columns: "), "source_file")))
+        .otherwise(F.array(*[F.array_position(names, c).cast("int") - 1 for c in SOURCE_COLUMNS])).alias("_places"))
+    no_header = F.raise_error(F.concat(F.lit("No known column in the header of "), "source_file")).cast("bigint")
+    placed = records.join(places, "source_file", "left").withColumn(
+        "row_in_file", F.col("_pos") - F.coalesce("_start", no_header))
+    return placed.filter("row_in_file > 0").select(
+        "source_file", "row_in_file",
+        *[F.get("_cells", F.get("_places", F.lit(i))).alias(c) for i, c in enumerate(SOURCE_COLUMNS)])
 
 
 def read_csv_exports(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Raw text rows of the listed export files (header skipped, fields not trimmed)."""
-    df = spark.read.schema(TEXT_SCHEMA).options(**CSV_OPTIONS).csv(paths)
-    return with_record_positions(df)
+    return bind_by_header(spark.read.schema(CELLS).options(**CSV_OPTIONS).csv(paths))
 
 
 def read_csv_directory(spark: SparkSession, directory: str) -> DataFrame:
@@ -58,9 +64,6 @@ def read_csv_directory(spark: SparkSession, directory: str) -> DataFrame:
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(directory)
     fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(jvm_path):
-        empty = T.StructType([T.StructField("source_file", T.StringType()),
-                              T.StructField("row_in_file", T.LongType()), *TEXT_SCHEMA.fields])
-        return spark.createDataFrame([], empty)
-    df = (spark.read.schema(TEXT_SCHEMA).options(**CSV_OPTIONS)
-          .option("pathGlobFilter", "*.csv").option("recursiveFileLookup", "false").csv(directory))
-    return with_record_positions(df)
+        return spark.createDataFrame([], CSV_ROW_SCHEMA)
+    return bind_by_header(spark.read.schema(CELLS).options(**CSV_OPTIONS)
+                          .option("pathGlobFilter", "*.csv").option("recursiveFileLookup", "false").csv(directory))

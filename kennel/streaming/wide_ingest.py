@@ -10,13 +10,11 @@ replace its own partial output.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kennel.operators import cleaning as C
-from kennel.operators.keys import key_assign_sequential
-from kennel.plans.csv_load import ingest_audit
+from kennel.plans.csv_load import ingest_audit, staged_typed_rows
 from kennel.schema import WIDE_COLUMNS
 from kennel.session import scratch_scope
 from kennel.streaming import batches
@@ -40,17 +38,11 @@ class WideIngestBatchWriter:
             rows = batch.join(done.select("source_file").distinct(), "source_file", "left_anti")
             taken = done.agg(F.sum("rows_read")).first()[0] or 0
             start = taken + 1
-        # Three tables read the typed rows; keep them for that span (recomputed from the batch's
-        # source if an executor is lost).
         with scratch_scope(spark):
-            typed = C.type_rows(key_assign_sequential(rows, start=start)).persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                batches.write_batch(C.rejected(typed), root, "rejects", batch_id)
-                batches.write_batch(C.accepted(typed), root, "wide", batch_id)
-                audit = ingest_audit(typed).drop("accepted_so_far")
-                batches.write_batch(audit, root, MARKER, batch_id)
-            finally:
-                typed.unpersist()
+            typed = staged_typed_rows(rows, start)
+            batches.write_batch(C.rejected(typed), root, "rejects", batch_id)
+            batches.write_batch(C.accepted(typed), root, "wide", batch_id)
+            batches.write_batch(ingest_audit(typed).drop("accepted_so_far"), root, MARKER, batch_id)
 
 
 def read_wide(spark: SparkSession, target: str) -> DataFrame | None:

@@ -45,6 +45,19 @@ def test_csv_round_trip(spark, sf0001, tmp_path):
     assert loaded["wide"].count() + loaded["rejects"].count() == 60
 
 
+def test_columns_are_bound_by_header_name(spark, tmp_path):
+    # Made-up cells: one file in reverse order with a column of its own, one with two columns only.
+    (tmp_path / "a.csv").write_text(",".join(["extra", *reversed(SOURCE_COLUMNS)]) + "\n"
+                                    + ",".join(["x", *[f"<{c}>" for c in reversed(SOURCE_COLUMNS)]]) + "\n")
+    (tmp_path / "b.csv").write_text("sale_date,id\n1/2/2021,7\n,sale_date\n")
+    got = {(r.source_file, r.row_in_file): r for r in read_csv_directory(spark, str(tmp_path)).collect()}
+    assert set(got) == {("a.csv", 1), ("b.csv", 1), ("b.csv", 2)}
+    assert all(got["a.csv", 1][c] == f"<{c}>" for c in SOURCE_COLUMNS)
+    assert {c: v for c, v in got["b.csv", 1].asDict().items() if v is not None} == {
+        "source_file": "b.csv", "row_in_file": 1, "id": "7", "sale_date": "1/2/2021"}
+    assert got["b.csv", 2].id == "sale_date" and got["b.csv", 2].sale_date is None
+
+
 def test_missing_directory_gives_no_rows(spark, tmp_path):
     df = read_csv_directory(spark, str(tmp_path / "absent"))
     assert df.count() == 0

@@ -171,3 +171,16 @@ def test_load_matches_sql(spark, folder, request, tmp_path):
     assert_same_rows(out["wide"], C.CSV_BATCH_LOAD_SQL, tables_dir)
     assert_same_rows(out["rejects"], C.CSV_LOAD_REJECTS_SQL, tables_dir)
     assert_same_rows(out["audit"], C.CSV_INGEST_AUDIT_SQL, tables_dir)
+
+
+def test_published_decimals_equal_their_text(spark, sf0001, tmp_path):
+    texts = ["1e25", "123456789012345678901.5", "0.1234567890123456789", "1e-20", "+007.50", "-.5", "3.", "1.e2", "00"]
+    row = C.accepted(C.type_rows(key_assign_sequential(read_table(spark, sf0001, "sale_csv_rows")))).select("internal_id").limit(1)
+    valid = key_assign_sequential(read_table(spark, sf0001, "sale_csv_rows")).join(row, "internal_id").drop("internal_id")
+    prices = spark.createDataFrame(list(enumerate([*texts, "1,5", "."], start=1)), "n bigint, price string")
+    rows = valid.crossJoin(prices).withColumns({"row_in_file": F.col("n"), "product_price": F.col("price")}).drop("n", "price")
+    out = csv_load.publish_exports(rows, str(tmp_path / "published"))
+    got = {r.internal_id: json.loads(r.msg_value, parse_float=Decimal, parse_int=Decimal)["productPrice"]
+           for r in out["messages"].collect()}
+    assert got == {i: Decimal(t) for i, t in enumerate(texts, start=1)}
+    assert spark.read.parquet(str(tmp_path / "published/summary")).first().published == len(texts)

@@ -46,7 +46,7 @@ def test_sequence_on_hot_key_and_empty_input(spark):
     got = rank_rows(df, [F.col("v"), F.col("id")], "r").select("r").collect()
     assert sorted(r.r for r in got) == list(range(1, 3001))
     empty = rank_rows(df.limit(0), [F.col("v")], "r")
-    assert empty.count() == 0
+    assert empty.count() == 0 and empty.schema["r"].dataType.simpleString() == "bigint"
 
 
 def test_time_mart_golden(spark):
