@@ -1,16 +1,24 @@
-"""Removing passages that occur before, byte by byte, with a growing family of suffix arrays.
+"""Removing passages that occur before, byte by byte, with a growing family of sparse suffix arrays.
 
 A byte goes if it lies in a string of LENGTH bytes that also starts earlier: in a document of smaller
 doc_id, or earlier in its own. Only the first LENGTH bytes of a suffix matter, so suffix arrays are
 kept in the order of a 64-bit fingerprint of these; equal strings are neighbours in any such order.
 
-Documents are lined up by doc_id and cut into batches. Each batch gets its suffix array, split by
-fingerprint range, so that every range is a task of its own. A task takes the batches in turn: the new
-array is scanned against the arrays of earlier batches, matches are noted, and the new array joins
-the family. Two arrays of about equal size merge into one, so the family has logarithmically many.
+Documents are lined up by doc_id and cut into batches. Strings that recur within a batch are found
+there. Across batches, two passes keep the arrays small:
 
-A string that recurs within a batch is sent on once, so a passage found in most documents weighs
-as much as there are batches, not documents.
+1. Every string has an anchor, the least fingerprint among the shorter strings inside it, so equal
+   strings have equal anchors. Neighbouring strings mostly share theirs and form a stretch. A batch
+   sends one entry per anchor: the anchor and the fingerprint of its stretch. If an earlier batch has
+   the same stretch, all its strings recur; if no other batch has the anchor, none does.
+2. Where an anchor has different stretches, as at the ends of a copied passage, the strings themselves
+   are compared.
+
+In each pass arrays are split by fingerprint range, so that every range is a task of its own. A task
+takes the batches in turn: the new array is scanned against the arrays of earlier batches, matches are
+noted, and the new array joins the family. Two arrays of about equal size merge into one, so the
+family has logarithmically many. A passage found in most documents weighs as much as there are
+batches, not documents.
 """
 
 from __future__ import annotations
@@ -29,31 +37,67 @@ from kennel.llm.workers import map_batches, map_groups
 from kennel.operators.keys import range_partitions
 
 LENGTH = 100
-# Bytes of text whose suffixes one task holds.
-RANGE_BYTES = 1 << 22
+# Bytes of text whose anchors, and whose strings, one task holds.
+ANCHOR_RANGE_BYTES = 1 << 25
+STRING_RANGE_BYTES = 1 << 23
+# Findings of up to so many bytes are broadcast to the batches; more are joined by a shuffle.
+BROADCAST_BYTES = 1 << 26
+# What is known of the strings at an anchor.
+NEW, EARLIER, MIXED = 0, 1, 2
 _STEP = 0x9E3779B97F4A7C15
 _BACK = pow(_STEP, -1, 1 << 64)
 
 
 def _powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
-    out[0] = 1
+    out[:1] = 1
     return np.cumprod(out)
 
 
-def fingerprints(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts of all strings of `length` bytes that lie within one text, and their fingerprints."""
-    n = len(data) - length + 1
-    if n <= 0:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    power = _powers(_STEP, len(data))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.byte_codes(data) * power)])
-    inside = np.zeros(len(data) + 1, np.int32)
-    for text_end in (ends[:-1], ends[1:]):
-        inside[text_end] = 1
-    crossed = np.cumsum(inside)  # text borders up to each byte
-    starts = np.flatnonzero(crossed[length - 1:length - 1 + n] == crossed[:n])
-    return starts, words.mixed((sums[length:] - sums[:n]) * _powers(_BACK, n))[starts]
+class BatchStrings:
+    """All strings of `length` bytes within the texts of one batch: their starts, fingerprints and anchors.
+
+    anchors are the distinct ones, sorted; anchor_of gives each string's place among them; stretches has
+    the fingerprint of each anchor's stretch, or 0 if the batch has different stretches for it.
+    """
+
+    def __init__(self, data: np.ndarray, ends: np.ndarray, length: int):
+        self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.byte_codes(data) * _powers(_STEP, len(data)))])
+        self._back = _powers(_BACK, len(data) + 1)
+        self.length = length
+        long = np.maximum(np.diff(ends) - length + 1, 0)  # strings in each text
+        self.starts = np.arange(long.sum()) + np.repeat(ends[:-1] - np.cumsum(long) + long, long)
+
+    def _prints(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return words.mixed((self._sums[ends] - self._sums[starts]) * self._back[starts])
+
+    def prints(self, which: np.ndarray | slice = slice(None)) -> np.ndarray:
+        return self._prints(self.starts[which], self.starts[which] + self.length)
+
+    def find_anchors(self) -> None:
+        if not len(self.starts):
+            self.anchors = self.stretches = np.zeros(0, np.uint64)
+            self.anchor_of = np.zeros(0, np.int64)
+            return
+        short = -(-self.length // 2)
+        places = np.arange(len(self._sums) - short)
+        least, span, window = self._prints(places, places + short), 1, self.length - short + 1
+        while span < window:
+            step = min(span, window - span)
+            least, span = np.minimum(least[:-step], least[step:]), span + step
+        least = least[self.starts]
+        first = np.ones(len(least), bool)
+        first[1:] = (least[1:] != least[:-1]) | (np.diff(self.starts) != 1)
+        begins = np.flatnonzero(first)
+        lasts = np.append(begins[1:], len(least)) - 1
+        stretch = self._prints(self.starts[begins], self.starts[lasts] + self.length) | np.uint64(1)
+        # Least values are small; scrambled again, they spread evenly over the ranges.
+        self.anchors, anchor = np.unique(words.mixed(least[begins]), return_inverse=True)
+        self.anchor_of = np.repeat(anchor, lasts - begins + 1)
+        low, high = np.full(len(self.anchors), 2**64 - 1, np.uint64), np.zeros(len(self.anchors), np.uint64)
+        np.minimum.at(low, anchor, stretch)
+        np.maximum.at(high, anchor, stretch)
+        self.stretches = np.where(low == high, low, np.uint64(0))
 
 
 class SuffixFamily:
@@ -63,13 +107,14 @@ class SuffixFamily:
         self.levels: list[np.ndarray] = []
 
     def scan(self, new: np.ndarray) -> np.ndarray:
-        """Which of the sorted fingerprints occur in the family."""
+        """Which of the fingerprints occur in the family."""
         seen = np.zeros(len(new), bool)
         for level in self.levels:
             seen |= level[np.minimum(np.searchsorted(level, new), len(level) - 1)] == new
         return seen
 
     def add(self, new: np.ndarray) -> None:
+        """Take in a sorted array of fingerprints."""
         if len(new):
             self.levels.append(new)
         while len(self.levels) > 1 and len(self.levels[-2]) <= 2 * len(self.levels[-1]):
@@ -83,6 +128,39 @@ def _covered(starts: np.ndarray, size: int, length: int) -> np.ndarray:
     return np.cumsum(change[:size]) > 0
 
 
+def _by_range(prints: np.ndarray, ranges: int) -> list[tuple[int, slice]]:
+    """The non-empty ranges of sorted fingerprints, each with its slice."""
+    part = (prints >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+    cuts = np.searchsorted(part, np.arange(ranges + 1, dtype=np.uint64))
+    return [(k, slice(cuts[k], cuts[k + 1])) for k in np.flatnonzero(np.diff(cuts)).tolist()]
+
+
+def anchor_states(anchors: list[np.ndarray], stretches: list[np.ndarray]) -> list[np.ndarray]:
+    """For the anchors of successive batches, whether their strings are NEW, all EARLIER, or MIXED."""
+    family, seen = SuffixFamily(), []
+    for anchor, stretch in zip(anchors, stretches):
+        both = words.mixed(anchor ^ words.mixed(stretch))
+        seen.append(family.scan(both) & (stretch != 0))
+        family.add(np.sort(both[~seen[-1] & (stretch != 0)]))
+    anchor, stretch = np.concatenate(anchors), np.concatenate(stretches)
+    order = np.lexsort((stretch, anchor))
+    begins = np.flatnonzero(np.concatenate([[True], np.diff(anchor[order]) != 0]))
+    lasts = np.append(begins[1:], len(order)) - 1
+    low, high = stretch[order[begins]], stretch[order[lasts]]
+    mixed = np.zeros(len(order), bool)
+    mixed[order] = np.repeat((begins != lasts) & ((low != high) | (low == 0)), lasts - begins + 1)
+    states = np.where(np.concatenate(seen), EARLIER, np.where(mixed, MIXED, NEW)).astype(np.uint8)
+    return np.split(states, np.cumsum([len(a) for a in anchors])[:-1])
+
+
+def _join_findings(batches: DataFrame, findings: DataFrame, name: str) -> DataFrame:
+    """batches with a column of their findings, a list of (part, found)."""
+    findings = stored(findings, name)
+    size = findings.agg(F.sum(F.octet_length("found"))).first()[0] or 0
+    per_batch = findings.groupBy("batch").agg(F.collect_list(F.struct("part", "found")).alias(name))
+    return batches.join(F.broadcast(per_batch) if size <= BROADCAST_BYTES else per_batch, "batch", "left")
+
+
 def without_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """One row per document: doc_id, n_bytes, removed (start and end byte of each run) and kept (remaining bytes).
 
@@ -107,49 +185,77 @@ def without_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFram
     lined = docs.repartitionByRange(range_partitions(docs), *order).sortWithinPartitions(*order)
     lined = stored(map_batches(lined, batched, f"batch bigint, doc_ids array<{kind}>, texts array<string>"), "passage-batches")
     size = lined.agg(F.sum(F.expr("aggregate(texts, 0L, (n, t) -> n + octet_length(t))"))).first()[0] or 0
-    ranges = -(-size // RANGE_BYTES) or 1
+    anchor_ranges, string_ranges = (-(-size // n) or 1 for n in (ANCHOR_RANGE_BYTES, STRING_RANGE_BYTES))
+    found_schema = "part bigint, batch bigint, found binary"
+
+    def found_table(rows: list[tuple[int, int, bytes]]) -> pa.Table:
+        part, batch, found = zip(*rows) if rows else ((), (), ())
+        return pa.table({"part": pa.array(part, pa.int64()), "batch": pa.array(batch, pa.int64()), "found": pa.array(found, pa.binary())})
 
-    def suffix_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def array_batch(number: int, ranges: list[tuple[int, slice]], prints: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array([k for k, _ in ranges], pa.int64()), pa.array([number] * len(ranges), pa.int64()),
+             pa.array([prints[s].tobytes() for _, s in ranges], pa.binary()),
+             pa.array([values[s].tobytes() for _, s in ranges], pa.binary())], ["part", "batch", "prints", "values"])
+
+    def anchor_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, texts in zip(batch.column("batch"), batch.column("texts")):
-                starts, prints = fingerprints(*words.text_bytes(texts.values), length)
-                prints, first = np.unique(prints, return_index=True)
-                starts = starts[first].astype(np.uint32)
-                part = (prints >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
-                cuts = np.searchsorted(part, np.arange(ranges + 1, dtype=np.uint64))
-                some = np.flatnonzero(np.diff(cuts))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(some), pa.array([number.as_py()] * len(some), pa.int64()),
-                     pa.array([prints[cuts[k]:cuts[k + 1]].tobytes() for k in some], pa.binary()),
-                     pa.array([starts[cuts[k]:cuts[k + 1]].tobytes() for k in some], pa.binary())],
-                    ["part", "batch", "prints", "starts"])
+                strings = BatchStrings(*words.text_bytes(texts.values), length)
+                strings.find_anchors()
+                yield array_batch(number.as_py(), _by_range(strings.anchors, anchor_ranges), strings.anchors, strings.stretches)
+
+    def compared(group: pa.Table) -> pa.Table:
+        group = group.sort_by("batch")
+        arrays = [[np.frombuffer(x.as_py(), np.uint64) for x in group.column(c)] for c in ("prints", "values")]
+        return found_table([(part, number, states.tobytes()) for part, number, states in
+                            zip(group.column("part").to_pylist(), group.column("batch").to_pylist(), anchor_states(*arrays))
+                            if states.any()])
+
+    def string_states(strings: BatchStrings, found: list[dict] | None) -> np.ndarray:
+        strings.find_anchors()
+        states, ranges = np.zeros(len(strings.anchors), np.uint8), dict(_by_range(strings.anchors, anchor_ranges))
+        for one in found or []:
+            states[ranges[one["part"]]] = np.frombuffer(one["found"], np.uint8)
+        return states[strings.anchor_of]
+
+    def string_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, texts, found in zip(*(batch.column(c) for c in ("batch", "texts", "anchors"))):
+                strings = BatchStrings(*words.text_bytes(texts.values), length)
+                mixed = np.flatnonzero(string_states(strings, found.as_py()) == MIXED)
+                prints, first = np.unique(strings.prints(mixed), return_index=True)
+                starts = strings.starts[mixed[first]].astype(np.uint32)
+                yield array_batch(number.as_py(), _by_range(prints, string_ranges), prints, starts)
 
     def matched(group: pa.Table) -> pa.Table:
-        family, batches, found = SuffixFamily(), [], []
+        family, rows = SuffixFamily(), []
         group = group.sort_by("batch")
-        for number, prints, starts in zip(*(group.column(c) for c in ("batch", "prints", "starts"))):
+        for part, number, prints, starts in zip(*(group.column(c) for c in ("part", "batch", "prints", "values"))):
             new = np.frombuffer(prints.as_py(), np.uint64)
             seen = family.scan(new)
             if seen.any():
-                batches.append(number.as_py())
-                found.append(np.frombuffer(starts.as_py(), np.uint32)[seen].tobytes())
+                rows.append((part.as_py(), number.as_py(), np.frombuffer(starts.as_py(), np.uint32)[seen].tobytes()))
             family.add(new[~seen])
-        return pa.table({"batch": pa.array(batches, pa.int64()), "starts": pa.array(found, pa.binary())})
+        return found_table(rows)
 
-    arrays = map_batches(lined.select("batch", "texts"), suffix_arrays, "part bigint, batch bigint, prints binary, starts binary")
-    earlier = map_groups(arrays, ["part"], matched, "batch bigint, starts binary").groupBy("batch").agg(
-        F.collect_list("starts").alias("starts"))
+    array_schema = "part bigint, batch bigint, prints binary, values binary"
+    arrays = map_batches(lined.select("batch", "texts"), anchor_arrays, array_schema)
+    lined = _join_findings(lined, map_groups(arrays, ["part"], compared, found_schema), "anchors")
+    arrays = map_batches(lined.select("batch", "texts", "anchors"), string_arrays, array_schema)
+    lined = _join_findings(lined, map_groups(arrays, ["part"], matched, found_schema), "strings")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
         for batch in batches:
-            for doc_ids, texts, earlier in zip(*(batch.column(c) for c in ("doc_ids", "texts", "starts"))):
+            for doc_ids, texts, anchors, found in zip(*(batch.column(c) for c in ("doc_ids", "texts", "anchors", "strings"))):
                 data, ends = words.text_bytes(texts.values)
-                starts, prints = fingerprints(data, ends, length)
-                again = np.ones(len(starts), bool)
-                again[np.unique(prints, return_index=True)[1]] = False
-                others = [np.frombuffer(s, np.uint32).astype(np.int64) for s in earlier.as_py() or []]
-                gone = _covered(np.concatenate([starts[again], *others]), len(data), length)
+                strings = BatchStrings(data, ends, length)
+                again = string_states(strings, anchors.as_py()) == EARLIER
+                within = np.ones(len(again), bool)
+                within[np.unique(strings.prints(), return_index=True)[1]] = False
+                others = [np.frombuffer(one["found"], np.uint32).astype(np.int64) for one in found.as_py() or []]
+                gone = _covered(np.concatenate([strings.starts[again | within], *others]), len(data), length)
                 removed, kept = [], []
                 for a, b in zip(ends, ends[1:]):
                     edges = np.flatnonzero(np.diff(np.concatenate([[False], gone[a:b], [False]]).astype(np.int8)))
@@ -158,5 +264,5 @@ def without_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFram
                 yield pa.RecordBatch.from_arrays([doc_ids.values, pa.array(np.diff(ends)), pa.array(removed, runs),
                                                   pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "removed", "kept"])
 
-    return map_batches(lined.join(earlier, "batch", "left").select("doc_ids", "texts", "starts"), cut,
+    return map_batches(lined.select("doc_ids", "texts", "anchors", "strings"), cut,
                        f"doc_id {kind}, n_bytes bigint, removed array<struct<start:bigint,end:bigint>>, kept binary")
