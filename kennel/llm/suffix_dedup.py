@@ -58,7 +58,8 @@ class BatchStrings:
     """All strings of `length` bytes within the texts of one batch: their starts, fingerprints and anchors.
 
     anchors are the distinct ones, sorted; anchor_of gives each string's place among them; stretches has
-    the fingerprint of each anchor's stretch, or 0 if the batch has different stretches for it.
+    the fingerprint of each anchor's stretch, or 0 if the batch has different stretches for it; recurs
+    says whether the batch has several stretches for it, equal or not.
     """
 
     def __init__(self, data: np.ndarray, ends: np.ndarray, length: int):
@@ -71,17 +72,22 @@ class BatchStrings:
     def _prints(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return words.mixed((self._sums[ends] - self._sums[starts]) * self._back[starts])
 
-    def prints(self, which: np.ndarray | slice = slice(None)) -> np.ndarray:
+    def prints(self, which: np.ndarray) -> np.ndarray:
         return self._prints(self.starts[which], self.starts[which] + self.length)
 
+    def first_of_equals(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Of the given strings, the distinct fingerprints, sorted, and the first string of each."""
+        prints, first = np.unique(self.prints(which), return_index=True)
+        return prints, which[first]
+
     def find_anchors(self) -> None:
         if not len(self.starts):
             self.anchors = self.stretches = np.zeros(0, np.uint64)
-            self.anchor_of = np.zeros(0, np.int64)
+            self.anchor_of, self.recurs = np.zeros(0, np.int64), np.zeros(0, bool)
             return
         short = -(-self.length // 2)
-        places = np.arange(len(self._sums) - short)
-        least, span, window = self._prints(places, places + short), 1, self.length - short + 1
+        least = (self._sums[short:] - self._sums[:-short]) * self._back[:-short]
+        span, window = 1, self.length - short + 1
         while span < window:
             step = min(span, window - span)
             least, span = np.minimum(least[:-step], least[step:]), span + step
@@ -94,6 +100,7 @@ class BatchStrings:
         # Least values are small; scrambled again, they spread evenly over the ranges.
         self.anchors, anchor = np.unique(words.mixed(least[begins]), return_inverse=True)
         self.anchor_of = np.repeat(anchor, lasts - begins + 1)
+        self.recurs = np.bincount(anchor) > 1
         low, high = np.full(len(self.anchors), 2**64 - 1, np.uint64), np.zeros(len(self.anchors), np.uint64)
         np.minimum.at(low, anchor, stretch)
         np.maximum.at(high, anchor, stretch)
@@ -122,10 +129,10 @@ class SuffixFamily:
 
 
 def _covered(starts: np.ndarray, size: int, length: int) -> np.ndarray:
-    change = np.zeros(size + 1, np.int32)
-    np.add.at(change, starts, 1)
-    np.add.at(change, starts + length, -1)
-    return np.cumsum(change[:size]) > 0
+    begun = np.zeros(size + length, np.int32)
+    begun[starts + length] = 1
+    begun = np.cumsum(begun)  # strings begun up to each byte, after `length` zeros
+    return begun[length:] > begun[:size]
 
 
 def _by_range(prints: np.ndarray, ranges: int) -> list[tuple[int, slice]]:
@@ -224,8 +231,8 @@ def without_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFram
             for number, texts, found in zip(*(batch.column(c) for c in ("batch", "texts", "anchors"))):
                 strings = BatchStrings(*words.text_bytes(texts.values), length)
                 mixed = np.flatnonzero(string_states(strings, found.as_py()) == MIXED)
-                prints, first = np.unique(strings.prints(mixed), return_index=True)
-                starts = strings.starts[mixed[first]].astype(np.uint32)
+                prints, first = strings.first_of_equals(mixed)
+                starts = strings.starts[first].astype(np.uint32)
                 yield array_batch(number.as_py(), _by_range(prints, string_ranges), prints, starts)
 
     def matched(group: pa.Table) -> pa.Table:
@@ -252,8 +259,8 @@ def without_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFram
                 data, ends = words.text_bytes(texts.values)
                 strings = BatchStrings(data, ends, length)
                 again = string_states(strings, anchors.as_py()) == EARLIER
-                within = np.ones(len(again), bool)
-                within[np.unique(strings.prints(), return_index=True)[1]] = False
+                within = strings.recurs[strings.anchor_of]
+                within[strings.first_of_equals(np.flatnonzero(within))[1]] = False
                 others = [np.frombuffer(one["found"], np.uint32).astype(np.int64) for one in found.as_py() or []]
                 gone = _covered(np.concatenate([strings.starts[again | within], *others]), len(data), length)
                 removed, kept = [], []
