@@ -24,6 +24,7 @@ batches, not documents.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -48,12 +49,21 @@ _STEP = 0x9E3779B97F4A7C15
 _BACK = pow(_STEP, -1, 1 << 64)
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def _new_powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     out[:1] = 1
     return np.cumprod(out)
 
 
+_kept_powers = lru_cache(maxsize=2)(_new_powers)
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    """The first n powers; those that a usual batch needs are kept for the next one."""
+    usual = 2 * words.SLICE_BYTES
+    return _kept_powers(base, usual)[:n] if n <= usual else _new_powers(base, n)
+
+
 class BatchStrings:
     """All strings of `length` bytes within the texts of one batch: their starts, fingerprints and anchors.
 
