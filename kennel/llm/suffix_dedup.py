@@ -24,7 +24,6 @@ batches, not documents.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -45,23 +44,6 @@ STRING_RANGE_BYTES = 1 << 23
 BROADCAST_BYTES = 1 << 26
 # What is known of the strings at an anchor.
 NEW, EARLIER, MIXED = 0, 1, 2
-_STEP = 0x9E3779B97F4A7C15
-_BACK = pow(_STEP, -1, 1 << 64)
-
-
-def _new_powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[:1] = 1
-    return np.cumprod(out)
-
-
-_kept_powers = lru_cache(maxsize=2)(_new_powers)
-
-
-def _powers(base: int, n: int) -> np.ndarray:
-    """The first n powers; those that a usual batch needs are kept for the next one."""
-    usual = 2 * words.SLICE_BYTES
-    return _kept_powers(base, usual)[:n] if n <= usual else _new_powers(base, n)
 
 
 class BatchStrings:
@@ -73,17 +55,13 @@ class BatchStrings:
     """
 
     def __init__(self, data: np.ndarray, ends: np.ndarray, length: int):
-        self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.byte_codes(data) * _powers(_STEP, len(data)))])
-        self._back = _powers(_BACK, len(data) + 1)
+        self._parts = words.Substrings(data)
         self.length = length
         long = np.maximum(np.diff(ends) - length + 1, 0)  # strings in each text
         self.starts = np.arange(long.sum()) + np.repeat(ends[:-1] - np.cumsum(long) + long, long)
 
-    def _prints(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return words.mixed((self._sums[ends] - self._sums[starts]) * self._back[starts])
-
     def prints(self, which: np.ndarray) -> np.ndarray:
-        return self._prints(self.starts[which], self.starts[which] + self.length)
+        return self._parts.hashes(self.starts[which], self.starts[which] + self.length)
 
     def first_of_equals(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Of the given strings, the distinct fingerprints, sorted, and the first string of each."""
@@ -96,7 +74,8 @@ class BatchStrings:
             self.anchor_of, self.recurs = np.zeros(0, np.int64), np.zeros(0, bool)
             return
         short = -(-self.length // 2)
-        least = (self._sums[short:] - self._sums[:-short]) * self._back[:-short]
+        sums = self._parts.sums
+        least = (sums[short:] - sums[:-short]) * self._parts.back[:-short]
         span, window = 1, self.length - short + 1
         while span < window:
             step = min(span, window - span)
@@ -106,7 +85,7 @@ class BatchStrings:
         first[1:] = (least[1:] != least[:-1]) | (np.diff(self.starts) != 1)
         begins = np.flatnonzero(first)
         lasts = np.append(begins[1:], len(least)) - 1
-        stretch = self._prints(self.starts[begins], self.starts[lasts] + self.length) | np.uint64(1)
+        stretch = self._parts.hashes(self.starts[begins], self.starts[lasts] + self.length) | np.uint64(1)
         # Least values are small; scrambled again, they spread evenly over the ranges.
         self.anchors, anchor = np.unique(words.mixed(least[begins]), return_inverse=True)
         self.anchor_of = np.repeat(anchor, lasts - begins + 1)

@@ -1,7 +1,7 @@
 """Toxic spans by a linear-chain conditional random field (CRF) over the words of a text.
 
 Every word is clean or toxic. Its features are the word itself, its first and last letters and its
-shape; the chain adds how likely toxic words follow each other. The forward-backward recursion gives
+length; the chain adds how likely toxic words follow each other. The forward-backward recursion gives
 each word its probability of being toxic in context. Words above one half form the offending spans,
 and the document's score is a logistic function of its expected number of toxic words and of its
 most toxic word.
@@ -15,9 +15,8 @@ every text is scored whole, in parallel.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,40 +24,67 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kennel.llm import words
+from kennel.llm.storage import stored
 from kennel.llm.workers import map_batches
 
 SAMPLE_DOCS = 2000
 SAMPLE_CHARS = 6_000_000
-BUCKETS = 1 << 18
+BUCKET_BITS = 18
 # A feature marks words as toxic if at least this share of the documents with it are toxic, and if
 # chance would make so few of all features look like this.
 MARK_SHARE = 0.97
 MARK_CHANCE = 0.1
 STEPS = 40
 LANES = 512
-CACHE_WORDS = 1_000_000
-_EDGE = ".,;:!?\"'()[]{}*#&%$|-"
+PREFIXES, SUFFIXES = (3, 4, 5, 6), (4, 5)
+_EDGE = np.isin(np.arange(256), list(b".,;:!?\"'()[]{}*#&%$|-"))
 
 
-def features(word: str) -> list[str]:
-    """The features of one word: whole, prefixes and suffixes, shape."""
-    w = word.strip(_EDGE).lower()
-    return [f"w{w}", *(f"p{w[:k]}" for k in (3, 4, 5, 6) if len(w) > k), *(f"s{w[-k:]}" for k in (4, 5) if len(w) > k),
-            f"l{min(len(w), 12)}"]
+class TextWords:
+    """The words of many texts, laid end to end.
 
+    begins and stops bound each word in data, the bytes of all texts; text_ends and ends are the n+1
+    offsets of the texts among bytes and among words.
+    """
 
-def _bucket(name: str) -> int:
-    h = 0xCBF29CE484222325
-    for byte in name.encode("utf-8", "surrogatepass"):
-        h = (h ^ byte) * 0x100000001B3 & 0xFFFFFFFFFFFFFFFF
-    return (h ^ h >> 32) % BUCKETS
+    def __init__(self, texts: pa.Array | pa.ChunkedArray):
+        self.data, self.text_ends = words.text_bytes(texts)
+        self.begins, self.stops, self.ends = words.word_bounds(self.data, self.text_ends)
+        self.first = np.zeros(len(self.begins), bool)
+        self.first[self.ends[:-1][np.diff(self.ends) > 0]] = True
+
+    def features(self) -> Iterator[np.ndarray]:
+        """Hashes of one feature of every word at a time, 0 where a word lacks it.
+
+        They are the word itself in lower case and without punctuation around it, its prefixes and
+        suffixes, counted in bytes, and last its length.
+        """
+        solid = ~_EDGE[self.data]
+        places = np.append(np.flatnonzero(solid), len(self.data))
+        rank = np.concatenate([[0], np.cumsum(solid)])
+        low, high = rank[self.begins], rank[self.stops]
+        starts = np.where(high > low, places[low], self.begins)
+        ends = np.where(high > low, places[high - 1] + 1, self.begins)
+        sizes, parts = ends - starts, words.Substrings(self.data, lower=True)
+        yield parts.hashes(starts, ends)
+        for kind, k in enumerate(PREFIXES + SUFFIXES, 1):
+            out, has = np.zeros(len(starts), np.uint64), np.flatnonzero(sizes > k)
+            a, b = (starts[has], starts[has] + k) if kind <= len(PREFIXES) else (ends[has] - k, ends[has])
+            out[has] = words.mixed(parts.hashes(a, b) + np.uint64(kind))
+            yield out
+        yield words.mixed(np.minimum(sizes, 12).astype(np.uint64) + np.uint64(1))
+
+
+def _buckets(features: np.ndarray) -> np.ndarray:
+    """The place of each feature's weight; place 0 is for absent features and stays 0."""
+    return (features >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
 
 def marginals(emission: np.ndarray, starts: np.ndarray, chain: np.ndarray) -> np.ndarray:
     """Probability of the toxic state for each word of many texts laid end to end.
 
     emission: log-odds of each word alone. starts: True at each text's first word. chain: the 2 x 2
-    transition weights. The recursion runs in LANES parallel stretches. Each begins early enough for
+    transition weights. The recursion runs in LANES or more parallel stretches. Each begins early enough for
     its unknown start to be forgotten: the influence of a state shrinks with every word by a factor
     that follows from the transition weights.
     """
@@ -70,17 +96,18 @@ def marginals(emission: np.ndarray, starts: np.ndarray, chain: np.ndarray) -> np
     root = np.sqrt(max(a * d / (b * c), b * c / (a * d)))
     shrink = (root - 1) / (root + 1)
     warm = int(np.ceil(-32 / np.log(max(shrink, 1e-12)))) + 1
-    width = -(-n // LANES)
+    lanes = max(LANES, n // LANES)
+    width = -(-n // lanes)
 
     def swept(odds: np.ndarray, reset: np.ndarray, to_toxic: tuple, to_clean: tuple) -> np.ndarray:
         """For each word: odds of the message that reaches it from the words before, times nothing of its own."""
-        at = np.arange(LANES) * width - warm
-        carried, out = np.ones(LANES), np.empty(LANES * width)
+        at = np.arange(lanes) * width - warm
+        carried, out = np.ones(lanes), np.empty(lanes * width)
         for step in range(warm + width):
             here = np.clip(at + step, 0, n - 1)
             carried = np.where(reset[here], 1.0, (to_toxic[0] + to_toxic[1] * carried) / (to_clean[0] + to_clean[1] * carried))
             if step >= warm:
-                out[np.arange(LANES) * width + step - warm] = carried
+                out[np.arange(lanes) * width + step - warm] = carried
             carried = carried * odds[here]
         return out[:n]
 
@@ -96,18 +123,6 @@ class ToxicityModel:
     weights: np.ndarray
     chain: np.ndarray
     scale: np.ndarray  # logistic weights: constant, log of expected toxic words, most toxic word
-    known: dict[str, float] = field(default_factory=dict)
-
-    def __getstate__(self) -> dict:
-        return {"weights": self.weights, "chain": self.chain, "scale": self.scale, "known": {}}
-
-    def emissions(self, text_words: list[list[str]]) -> np.ndarray:
-        if len(self.known) > CACHE_WORDS:
-            self.known = {}
-        known, flat = self.known, [w for ws in text_words for w in ws]
-        for w in set(flat).difference(known):
-            known[w] = float(sum(self.weights[_bucket(f)] for f in features(w)))
-        return np.fromiter(map(known.__getitem__, flat), np.float64, len(flat))
 
     def summary(self, p: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Per text: 1, the log of 1 + expected toxic words, and the highest probability."""
@@ -118,65 +133,62 @@ class ToxicityModel:
             most[some] = np.maximum.reduceat(p, ends[:-1][some])
         return np.column_stack([np.ones(len(most)), np.log1p(np.maximum(0, held[ends[1:]] - held[ends[:-1]])), most])
 
-    def tag(self, texts: list[str]) -> tuple[list[list[str]], np.ndarray, np.ndarray, np.ndarray]:
-        """Words, their probabilities, the n+1 offsets of the texts among them, and the texts' scores."""
-        split = [t.split() for t in texts]
-        ends = np.cumsum([0, *map(len, split)])
-        starts = np.zeros(ends[-1], bool)
-        starts[ends[:-1][np.diff(ends) > 0]] = True
-        p = marginals(self.emissions(split), starts, self.chain)
-        return split, p, ends, 1 / (1 + np.exp(-self.summary(p, ends) @ self.scale))
+    def tag(self, own: TextWords) -> tuple[np.ndarray, np.ndarray]:
+        """The probability of each word to be toxic, and the score of each text."""
+        emission = np.zeros(len(own.begins))
+        for feature in own.features():
+            emission += self.weights[_buckets(feature)]
+        p = marginals(emission, own.first, self.chain)
+        return p, 1 / (1 + np.exp(-self.summary(p, own.ends) @ self.scale))
+
+
+def _marked_words(features: np.ndarray, ends: np.ndarray, label: np.ndarray) -> np.ndarray:
+    """Which words have a feature that is found almost only in texts labelled toxic."""
+    owner = np.repeat(np.arange(len(label)), np.diff(ends))
+    # Near copies share words that mean nothing, so texts with the same least word triple count as one.
+    triples = words.mixed(words.mixed(features[0][:-2] + words.mixed(features[0][1:-1])) + features[0][2:])
+    inner = owner[:-2] == owner[2:]
+    lead = np.full(len(label), 2**64 - 1, np.uint64)
+    np.minimum.at(lead, owner[:-2][inner], triples[inner])
+    _, one, group = np.unique(lead ^ words.mixed(label.astype(np.uint64)), return_index=True, return_inverse=True)
+    bad_group = label[one]
+
+    # One entry per feature and group; a hash of both is faster to sort than rows of two.
+    feature, at = features[features != 0], np.tile(group[owner], len(features))[(features != 0).ravel()]
+    _, once = np.unique(feature ^ words.mixed(at.astype(np.uint64) + np.uint64(1)), return_index=True)
+    names, place = np.unique(feature[once], return_inverse=True)
+    seen, bad = np.bincount(place), np.bincount(place, bad_group[at[once]])
+    share = np.clip(bad_group.mean() if len(one) else 0.5, 1e-3, 0.999)
+    enough = np.log(MARK_CHANCE / max(1, len(names))) / np.log(share)
+    return np.isin(features, names[(bad >= enough) & (bad >= MARK_SHARE * seen)]).any(axis=0)
 
 
 def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
     """Fit the CRF and the document score to texts labelled 0 or 1. Without both labels every text scores near 0 or 1."""
-    pairs = list(dict(zip(texts, toxic)).items())  # copies would count their words many times
-    split = [t.split() for t, _ in pairs]
-    label = np.array([y for _, y in pairs], bool)
-    vocabulary = {w: i for i, w in enumerate(sorted({w for ws in split for w in ws}))}
-    of_word = [features(w) for w in vocabulary]
-    names = list(vocabulary)
-    # Near copies share words that mean nothing, so they are counted as one text.
-    seen, bad, groups = Counter(), Counter(), {}
-    for ws, y in zip(split, label):
-        lead = min((_bucket(" ".join(ws[k:k + 3])) for k in range(len(ws) - 2)), default=0)
-        groups.setdefault((bool(y), lead), set()).update(ws)
-    for (y, _), ws in groups.items():
-        own = {f for w in ws for f in of_word[vocabulary[w]] if f[0] != "l"}
-        seen.update(own)
-        if y:
-            bad.update(own)
-    share = np.clip(np.mean([y for y, _ in groups]) if groups else 0.5, 1e-3, 0.999)
-    enough = np.log(MARK_CHANCE / max(1, len(seen))) / np.log(share)
-    kept = {f for f, n in bad.items() if n >= enough and n >= MARK_SHARE * seen[f]}
-    marked = np.array([any(f in kept for f in fs) for fs in of_word], bool)
-
-    flat = np.fromiter((vocabulary[w] for ws in split for w in ws), np.int64)
-    ends = np.cumsum([0, *map(len, split)])
-    starts = np.zeros(len(flat), bool)
-    starts[ends[:-1][np.diff(ends) > 0]] = True
-    gold = marked[flat] & np.repeat(label, np.diff(ends))
-    buckets = [[_bucket(f) for f in fs] for fs in of_word]
-    rows = np.repeat(np.arange(len(buckets)), [len(b) for b in buckets])
-    columns = np.array([b for bs in buckets for b in bs], np.int64)
-    weights, squares = np.zeros(BUCKETS), np.full(BUCKETS, 1e-8)
-    inner = ~starts
-    inner[:1] = False
-    switch = np.flatnonzero(inner)
+    pairs = dict(zip(texts, toxic))  # copies would count their words many times
+    label = np.array(list(pairs.values()), bool)
+    own = TextWords(pa.array(list(pairs), pa.large_string()))
+    features = np.stack(list(own.features()))
+    gold = _marked_words(features[:-1], own.ends, label) & np.repeat(label, np.diff(own.ends))
+
+    _, one, word = np.unique(features[0], return_index=True, return_inverse=True)
+    buckets = _buckets(features[:, one])
+    weights, squares = np.zeros(1 << BUCKET_BITS), np.full(1 << BUCKET_BITS, 1e-8)
+    switch = np.flatnonzero(~own.first)
     # Transitions are the log frequencies of the labelled chains, smoothed; emissions follow by gradient.
     moves = np.bincount(2 * gold[switch - 1] + gold[switch], minlength=4).reshape(2, 2) + np.array([[1.0, 0.5], [0.5, 0.5]])
     chain = np.log(moves / moves.sum(axis=1, keepdims=True))
     gain = 1.0 + 2.0 * gold
-    for _ in range(STEPS if len(flat) else 0):
-        word_scores = np.bincount(rows, weights[columns], len(names))
-        error = (gold - marginals(word_scores[flat], starts, chain)) * gain
-        slope = np.bincount(columns, np.bincount(flat, error, len(names))[rows], BUCKETS) - 0.01 * weights
+    for _ in range(STEPS if len(word) else 0):
+        error = (gold - marginals(weights[buckets].sum(axis=0)[word], own.first, chain)) * gain
+        of_word = np.bincount(word, error, len(one))
+        slope = np.bincount(buckets.ravel(), np.tile(of_word, len(buckets)), len(weights)) - 0.01 * weights
+        slope[0] = 0
         squares += slope ** 2
         weights += slope / np.sqrt(squares)
 
     model = ToxicityModel(weights.astype(np.float32), chain, np.zeros(3))
-    _, p, ends, _ = model.tag([t for t, _ in pairs])
-    x, scale = model.summary(p, ends), np.zeros(3)
+    x, scale = model.summary(model.tag(own)[0], own.ends), np.zeros(3)
     for _ in range(50):  # Newton's method for a logistic regression with a light penalty
         q = 1 / (1 + np.exp(-x @ scale))
         curve = (x * (q * (1 - q))[:, None]).T @ x + 0.05 * np.eye(3)
@@ -192,7 +204,7 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     of each class and about SAMPLE_CHARS characters in all. Labels other than 0 and 1 are ignored.
     """
     wanted = labels.filter("toxic in (0, 1)").select("doc_id", "toxic").distinct()
-    both = docs.select("doc_id", F.xxhash64("text").alias("h")).join(wanted, "doc_id")
+    both = stored(docs.select("doc_id", F.xxhash64("text").alias("h")).join(wanted, "doc_id"), "labelled")
     some = both.filter("toxic = 1").orderBy("h").limit(SAMPLE_DOCS).unionByName(
         both.filter("toxic = 0").orderBy("h").limit(SAMPLE_DOCS))
     rows = docs.select("doc_id", "text").join(F.broadcast(some), "doc_id").select(
@@ -208,18 +220,21 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     return fit([r["text"] for r in kept], [r["toxic"] for r in kept])
 
 
-def _spans(text: str, split: list[str], p: np.ndarray) -> list[dict]:
-    spans, at = [], 0
-    wanted = set(np.flatnonzero(p >= 0.5).tolist())
-    for k, w in enumerate(split):
-        at = text.index(w, at)
-        if k in wanted:
-            if spans and k - 1 in wanted:
-                spans[-1]["end"] = at + len(w)
-            else:
-                spans.append({"start": at, "end": at + len(w)})
-        at += len(w)
-    return spans
+def _spans(own: TextWords, p: np.ndarray) -> list[list[dict]]:
+    """The runs of toxic words in each text, as start and end characters."""
+    out: list[list[dict]] = [[] for _ in own.ends[1:]]
+    toxic = np.flatnonzero(p >= 0.5)
+    if len(toxic):
+        text = np.searchsorted(own.ends, toxic, "right") - 1
+        opens = np.concatenate([[True], (np.diff(toxic) > 1) | (np.diff(text) > 0)])
+        # Characters before each byte: all bytes but those that continue one.
+        before = np.concatenate([[0], np.cumsum((own.data & 0xC0) != 0x80)])
+        starts, ends = before[own.begins[toxic[opens]]], before[own.stops[toxic[np.append(opens[1:], True)]]]
+        text = text[opens]
+        base = before[own.text_ends[text]]
+        for k, a, b in zip(text.tolist(), (starts - base).tolist(), (ends - base).tolist()):
+            out[k].append({"start": a, "end": b})
+    return out
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -235,12 +250,10 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in words.slices(batch, "text"):
-                texts = part.column("text").fill_null("").to_pylist()
-                split, p, ends, scores = model.tag(texts)
-                toxic = np.add.reduceat(np.append(p >= 0.5, False), ends[:-1]) * (np.diff(ends) > 0)
-                spans = [_spans(t, ws, p[a:b]) if hit else [] for t, ws, a, b, hit in zip(texts, split, ends, ends[1:], toxic)]
+                own = TextWords(part.column("text"))
+                p, scores = model.tag(own)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(scores), pa.array((scores >= 0.5).astype(np.int32)), pa.array(spans, span)],
+                    [part.column("doc_id"), pa.array(scores), pa.array((scores >= 0.5).astype(np.int32)), pa.array(_spans(own, p), span)],
                     ["doc_id", "score", "predicted", "spans"])
 
     return map_batches(docs, scored, f"doc_id {kind}, score double, predicted int, spans array<struct<start:int,end:int>>")
@@ -251,6 +264,6 @@ def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in words.slices(batch, "text"):
-                yield part.filter(pa.array(model.tag(part.column("text").fill_null("").to_pylist())[3] < 0.5))
+                yield part.filter(pa.array(model.tag(TextWords(part.column("text")))[1] < 0.5))
 
     return map_batches(docs, clean, docs.schema)

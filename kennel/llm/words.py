@@ -7,6 +7,7 @@ return. None of these bytes occurs inside a longer UTF-8 character, so words can
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,9 @@ _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BYTE_CODE = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
-_POWER = np.uint64(0x9E3779B97F4A7C15)
+_STEP = 0x9E3779B97F4A7C15
+_BACK = pow(_STEP, -1, 1 << 64)
+_POWER = np.uint64(_STEP)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -29,9 +32,31 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def byte_codes(data: np.ndarray) -> np.ndarray:
-    """A fixed random 64-bit code for each byte."""
-    return _BYTE_CODE[data]
+def _new_powers(base: int, n: int) -> np.ndarray:
+    out = np.full(n, base, np.uint64)
+    out[:1] = 1
+    return np.cumprod(out)
+
+
+_kept_powers = lru_cache(maxsize=2)(_new_powers)
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    """The first n powers; those that a usual slice needs are kept for the next one."""
+    usual = 2 * SLICE_BYTES
+    return _kept_powers(base, usual)[:n] if n <= usual else _new_powers(base, n)
+
+
+class Substrings:
+    """64-bit hashes of any substrings of some bytes, after one pass over these."""
+
+    def __init__(self, data: np.ndarray, lower: bool = False):
+        codes = _BYTE_CODE[_LOWER[data] if lower else data]
+        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * _powers(_STEP, len(data)))])
+        self.back = _powers(_BACK, len(data) + 1)
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mixed((self.sums[ends] - self.sums[starts]) * self.back[starts])
 
 
 def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -57,6 +82,19 @@ def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Itera
         at = upto
 
 
+def word_bounds(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte and end of each word of all texts, and the n+1 offsets of the texts' words among them."""
+    gap = np.ones(len(data) + 1, bool)
+    gap[:-1] = _SPACE[data]
+    inside = ~gap[:-1]
+    gap[ends] = True  # a word ends where its text does
+    stops = np.flatnonzero(inside & gap[1:]) + 1
+    gap[1:] = ~inside
+    gap[ends] = True
+    begins = np.flatnonzero(inside & gap[:-1])
+    return begins, stops, np.searchsorted(begins, ends)
+
+
 def word_hashes(data: np.ndarray, ends: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of each word of all texts, and the n+1 offsets of the texts' words among them."""
     space = _SPACE[data]
