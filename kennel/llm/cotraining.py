@@ -19,14 +19,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kennel.llm import words
+from kennel.llm.storage import stored
 from kennel.llm.workers import map_batches
 
 SAMPLE_DOCS = 3000
+# Longer texts are scored, but not learnt from.
+SAMPLE_CHARS = 50_000
 ROUNDS = 5
 # Share of the unlabelled pool that a view hands over in a round, split by the labels' proportions.
 HANDED_OVER = 0.05
@@ -119,12 +121,14 @@ def co_train(views: list[np.ndarray], y: np.ndarray, pool: list[np.ndarray]) ->
 def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Fit a model to documents (doc_id, text, lang, source) and labels (doc_id, quality 0 or 1)."""
     labels = labels.filter("quality in (0, 1)").select("doc_id", "quality").distinct()
-    both = docs.select("doc_id", F.xxhash64("text").alias("h")).join(labels, "doc_id", "left")
+    # Very long texts would fill the driver's memory and teach little, so the sample is drawn from the others.
+    short = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "lang", "source").filter(
+        F.length("text") < SAMPLE_CHARS)
+    both = stored(short.select("doc_id", F.xxhash64("text").alias("h")).join(labels, "doc_id", "left"), "quality-labels")
     some = both.filter("quality is not null").orderBy("h").limit(SAMPLE_DOCS).unionByName(
         both.filter("quality is null").orderBy("h").limit(SAMPLE_DOCS))
-    rows = docs.select("doc_id", "text", "lang", "source").join(F.broadcast(some), "doc_id").orderBy("h", "doc_id").toArrow()
-    rows = rows.filter(pc.less(pc.utf8_length(rows.column("text").combine_chunks().fill_null("")), 50_000))
-    texts = rows.column("text").combine_chunks().fill_null("").to_pylist()
+    rows = short.join(F.broadcast(some), "doc_id").orderBy("h", "doc_id").toArrow()
+    texts = rows.column("text").to_pylist()
     views = [content_view(texts), page_view(texts, rows.column("lang").to_pylist(), rows.column("source").to_pylist())]
     y = rows.column("quality").to_numpy(zero_copy_only=False).astype(float)
     known = ~np.isnan(y)
