@@ -29,6 +29,7 @@ from kennel.llm.workers import map_batches
 
 SAMPLE_DOCS = 2000
 SAMPLE_CHARS = 6_000_000
+FIT_SLICE_BYTES = 1 << 19
 BUCKET_BITS = 18
 # A feature marks words as toxic if at least this share of the documents with it are toxic, and if
 # chance would make so few of all features look like this.
@@ -142,53 +143,69 @@ class ToxicityModel:
         return p, 1 / (1 + np.exp(-self.summary(p, own.ends) @ self.scale))
 
 
-def _marked_words(features: np.ndarray, ends: np.ndarray, label: np.ndarray) -> np.ndarray:
-    """Which words have a feature that is found almost only in texts labelled toxic."""
-    owner = np.repeat(np.arange(len(label)), np.diff(ends))
+def _marked_words(features: np.ndarray, word: np.ndarray, owner: np.ndarray, label: np.ndarray) -> np.ndarray:
+    """Which distinct words have a feature that is found almost only in texts labelled toxic.
+
+    features has a column for each distinct word; word and owner give the distinct word and the text of
+    every word in turn.
+    """
     # Near copies share words that mean nothing, so texts with the same least word triple count as one.
-    triples = words.mixed(words.mixed(features[0][:-2] + words.mixed(features[0][1:-1])) + features[0][2:])
+    whole = features[0][word]
+    triples = words.mixed(words.mixed(whole[:-2] + words.mixed(whole[1:-1])) + whole[2:])
     inner = owner[:-2] == owner[2:]
     lead = np.full(len(label), 2**64 - 1, np.uint64)
     np.minimum.at(lead, owner[:-2][inner], triples[inner])
     _, one, group = np.unique(lead ^ words.mixed(label.astype(np.uint64)), return_index=True, return_inverse=True)
     bad_group = label[one]
 
-    # One entry per feature and group; a hash of both is faster to sort than rows of two.
-    feature, at = features[features != 0], np.tile(group[owner], len(features))[(features != 0).ravel()]
-    _, once = np.unique(feature ^ words.mixed(at.astype(np.uint64) + np.uint64(1)), return_index=True)
-    names, place = np.unique(feature[once], return_inverse=True)
-    seen, bad = np.bincount(place), np.bincount(place, bad_group[at[once]])
+    word_of, group_of = np.divmod(np.unique(word * len(one) + group[owner]), max(1, len(one)))
+    counts = []
+    for feature in features:
+        has = np.flatnonzero(feature[word_of])
+        # One entry per feature and group; a hash of both is faster to sort than rows of two.
+        both = feature[word_of[has]] ^ words.mixed(group_of[has].astype(np.uint64) + np.uint64(1))
+        once = has[np.unique(both, return_index=True)[1]]
+        names, place = np.unique(feature[word_of[once]], return_inverse=True)
+        counts.append((names, np.bincount(place), np.bincount(place, bad_group[group_of[once]])))
     share = np.clip(bad_group.mean() if len(one) else 0.5, 1e-3, 0.999)
-    enough = np.log(MARK_CHANCE / max(1, len(names))) / np.log(share)
-    return np.isin(features, names[(bad >= enough) & (bad >= MARK_SHARE * seen)]).any(axis=0)
+    enough = np.log(MARK_CHANCE / max(1, sum(len(names) for names, _, _ in counts))) / np.log(share)
+    return np.any([np.isin(feature, names[(bad >= enough) & (bad >= MARK_SHARE * seen)])
+                   for feature, (names, seen, bad) in zip(features, counts)], axis=0)
 
 
 def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
     """Fit the CRF and the document score to texts labelled 0 or 1. Without both labels every text scores near 0 or 1."""
     pairs = dict(zip(texts, toxic))  # copies would count their words many times
     label = np.array(list(pairs.values()), bool)
-    own = TextWords(pa.array(list(pairs), pa.large_string()))
-    features = np.stack(list(own.features()))
-    gold = _marked_words(features[:-1], own.ends, label) & np.repeat(label, np.diff(own.ends))
-
-    _, one, word = np.unique(features[0], return_index=True, return_inverse=True)
-    buckets = _buckets(features[:, one])
+    batch = pa.record_batch({"text": pa.array(list(pairs), pa.large_string())})
+    # Slices keep the working arrays small; an empty one gives the arrays their types.
+    parts = [TextWords(part.column("text")) for part in (batch.slice(0, 0), *words.slices(batch, "text", FIT_SLICE_BYTES))]
+    sizes, first = np.concatenate([np.diff(own.ends) for own in parts]), np.concatenate([own.first for own in parts])
+    hashes = [np.stack(list(own.features())) for own in parts]
+    del parts
+    _, one, word = np.unique(np.concatenate([h[0] for h in hashes]), return_index=True, return_inverse=True)
+    features = np.stack([np.concatenate(kind)[one] for kind in zip(*hashes)])
+    del hashes
+    owner, ends = np.repeat(np.arange(len(label)), sizes), np.cumsum([0, *sizes])
+    gold = _marked_words(features[:-1], word, owner, label)[word] & label[owner]
+
+    buckets = _buckets(features)
     weights, squares = np.zeros(1 << BUCKET_BITS), np.full(1 << BUCKET_BITS, 1e-8)
-    switch = np.flatnonzero(~own.first)
+    switch = np.flatnonzero(~first)
     # Transitions are the log frequencies of the labelled chains, smoothed; emissions follow by gradient.
     moves = np.bincount(2 * gold[switch - 1] + gold[switch], minlength=4).reshape(2, 2) + np.array([[1.0, 0.5], [0.5, 0.5]])
     chain = np.log(moves / moves.sum(axis=1, keepdims=True))
     gain = 1.0 + 2.0 * gold
     for _ in range(STEPS if len(word) else 0):
-        error = (gold - marginals(weights[buckets].sum(axis=0)[word], own.first, chain)) * gain
+        error = (gold - marginals(weights[buckets].sum(axis=0)[word], first, chain)) * gain
         of_word = np.bincount(word, error, len(one))
-        slope = np.bincount(buckets.ravel(), np.tile(of_word, len(buckets)), len(weights)) - 0.01 * weights
+        slope = sum(np.bincount(b, of_word, len(weights)) for b in buckets) - 0.01 * weights
         slope[0] = 0
         squares += slope ** 2
         weights += slope / np.sqrt(squares)
 
     model = ToxicityModel(weights.astype(np.float32), chain, np.zeros(3))
-    x, scale = model.summary(model.tag(own)[0], own.ends), np.zeros(3)
+    x, scale = model.summary(marginals(weights[buckets].sum(axis=0)[word], first, chain), ends), np.zeros(3)
     for _ in range(50):  # Newton's method for a logistic regression with a light penalty
         q = 1 / (1 + np.exp(-x @ scale))
         curve = (x * (q * (1 - q))[:, None]).T @ x + 0.05 * np.eye(3)

@@ -43,7 +43,7 @@ _kept_powers = lru_cache(maxsize=2)(_new_powers)
 
 def _powers(base: int, n: int) -> np.ndarray:
     """The first n powers; those that a usual slice needs are kept for the next one."""
-    usual = 2 * SLICE_BYTES
+    usual = SLICE_BYTES + 1
     return _kept_powers(base, usual)[:n] if n <= usual else _new_powers(base, n)
 
 
