@@ -51,7 +51,8 @@ class BatchStrings:
 
     anchors are the distinct ones, sorted; anchor_of gives each string's place among them; stretches has
     the fingerprint of each anchor's stretch, or 0 if the batch has different stretches for it; recurs
-    says whether the batch has several stretches for it, equal or not.
+    says whether equal strings can have it: in several stretches, or in one where its least value comes
+    again, as in text that repeats with a short period.
     """
 
     def __init__(self, data: np.ndarray, ends: np.ndarray, length: int):
@@ -75,12 +76,12 @@ class BatchStrings:
             return
         short = -(-self.length // 2)
         sums = self._parts.sums
-        least = (sums[short:] - sums[:-short]) * self._parts.back[:-short]
+        least = values = (sums[short:] - sums[:-short]) * self._parts.back[:-short]
         span, window = 1, self.length - short + 1
         while span < window:
             step = min(span, window - span)
             least, span = np.minimum(least[:-step], least[step:]), span + step
-        least = least[self.starts]
+        least, values = least[self.starts], values[self.starts]
         first = np.ones(len(least), bool)
         first[1:] = (least[1:] != least[:-1]) | (np.diff(self.starts) != 1)
         begins = np.flatnonzero(first)
@@ -90,6 +91,8 @@ class BatchStrings:
         self.anchors, anchor = np.unique(words.mixed(least[begins]), return_inverse=True)
         self.anchor_of = np.repeat(anchor, lasts - begins + 1)
         self.recurs = np.bincount(anchor) > 1
+        # A string that begins with the least value leaves it behind; if the next one has it still, it came again.
+        self.recurs[self.anchor_of[:-1][(values[:-1] == least[:-1]) & ~first[1:]]] = True
         low, high = np.full(len(self.anchors), 2**64 - 1, np.uint64), np.zeros(len(self.anchors), np.uint64)
         np.minimum.at(low, anchor, stretch)
         np.maximum.at(high, anchor, stretch)

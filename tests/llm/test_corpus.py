@@ -61,7 +61,7 @@ def test_ngram_groups_equal_brute_force(docs, rows, empty):
         i for i in sets if sets[i] and group[i] == i)
 
 
-def test_passage_removal_equals_brute_force(docs, rows, empty):
+def _without_passages(rows: list[tuple]) -> dict[int, tuple[int, bytes]]:
     seen, want = set(), {}
     for i, t, *_ in rows:
         b = (t or "").encode()
@@ -71,11 +71,27 @@ def test_passage_removal_equals_brute_force(docs, rows, empty):
                 gone[s:s + 100] = b"\1" * 100
             seen.add(b[s:s + 100])
         want[i] = (len(b), bytes(x for x, g in zip(b, gone) if not g))
+    return want
+
+
+def test_passage_removal_equals_brute_force(docs, rows, empty):
     got = {r.doc_id: (r.n_bytes, bytes(r.kept)) for r in suffix_dedup.without_repeated_passages(docs).collect()}
-    assert got == want
+    assert got == _without_passages(rows)
     assert suffix_dedup.without_repeated_passages(empty).count() == 0
 
 
+def test_passages_that_repeat_with_a_short_period_are_removed(spark):
+    rng = random.Random(8)
+    units = ["-", "Orre ", *("".join(rng.choice("abcdef ") for _ in range(n)) for n in (2, 37, 50, 51, 52, 70, 99))]
+    alone = [(i, f"start {i} {(u * 400)[:400]} end {i}") for i, u in enumerate(units)]
+    # Far apart in the order, the same units come again in shorter and longer runs.
+    again = [(100 + 10 * k + i, f"{k} {(u * 900)[3:size]} {i}") for k, size in enumerate((180, 900)) for i, u in enumerate(units)]
+    for rows in (alone[:1], alone, alone + again):
+        docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+        got = {r.doc_id: (r.n_bytes, bytes(r.kept)) for r in suffix_dedup.without_repeated_passages(docs).collect()}
+        assert got == _without_passages(rows)
+
+
 def test_repeated_lines_keep_their_first_occurrence(spark):
     line = "This made-up line recurs in several places."
     docs = spark.createDataFrame([(1, f"{line}\nAll alone, nobody repeats this one.\n{line.upper()}"), (2, f"short\n{line}"), (3, None), (4, "")],
