@@ -18,16 +18,14 @@ from kennel.llm import words
 from kennel.llm.storage import broadcast_if_small, stored
 from kennel.llm.workers import map_batches
 
-# Shorter lines ("Yes.", page numbers) recur by chance and are left alone.
-MIN_WORDS = 5
 
-
-def repeated_units(docs: DataFrame, separator: str = "\n", min_words: int = MIN_WORDS) -> DataFrame:
+def repeated_units(docs: DataFrame, separator: str = "\n", min_words: int = 1) -> DataFrame:
     """One row per line to remove: doc_id, start and end (characters, end excluded), first_doc_id, first_start.
 
     With another separator, such as a blank line, units are paragraphs. Null and empty texts have no
-    units. A null doc_id ranks first. Rows that repeat a doc_id and text count as one occurrence.
-    Columns other than doc_id and text are ignored.
+    units, and neither has a blank line. With min_words, units of fewer words are left alone; text
+    without blanks between words, as in Chinese, counts as one word. A null doc_id ranks first. Rows that
+    repeat a doc_id and text count as one occurrence. Columns other than doc_id and text are ignored.
     """
     docs = docs.select("doc_id", "text").distinct()
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -60,7 +58,7 @@ def repeated_units(docs: DataFrame, separator: str = "\n", min_words: int = MIN_
             .select("doc_id", "start", "end", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start")))
 
 
-def without_repeated_units(docs: DataFrame, separator: str = "\n", min_words: int = MIN_WORDS) -> DataFrame:
+def without_repeated_units(docs: DataFrame, separator: str = "\n", min_words: int = 1) -> DataFrame:
     """docs with repeated lines cut from `text`, and `removed`: the original start and end of each cut."""
     cuts = repeated_units(docs, separator, min_words).groupBy(F.col("doc_id").alias("cut_id")).agg(
         F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed"))

@@ -102,6 +102,14 @@ def test_repeated_lines_keep_their_first_occurrence(spark):
     assert texts == {1: f"{line}\nAll alone, nobody repeats this one.\n", 2: "short\n", 3: None, 4: ""}
 
 
+def test_repeated_lines_of_any_length_are_found(spark):
+    # Made-up lines; the second has no blanks between its words.
+    docs = spark.createDataFrame([(1, "Yes.\n今日はとても良い天気です。\n\n \nonce"), (2, "今日はとても良い天気です。\n\n \n yes. ")], "doc_id bigint, text string")
+    found = lambda **least: {(r.doc_id, r.start, r.end, r.first_doc_id, r.first_start) for r in unit_dedup.repeated_units(docs, **least).collect()}
+    assert found() == {(2, 0, 13, 1, 5), (2, 17, 23, 1, 0)}
+    assert found(min_words=2) == set()
+
+
 def test_similar_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     base = rng.normal(size=(12, 16))
