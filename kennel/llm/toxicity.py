@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kennel.llm import words
@@ -29,6 +29,8 @@ from kennel.llm.workers import map_batches
 
 SAMPLE_DOCS = 2000
 SAMPLE_CHARS = 6_000_000
+# Of a longer text, as many pieces of equal length from all over it are learnt from.
+LEARNT_CHARS, PIECES = 20_000, 20
 FIT_SLICE_BYTES = 1 << 19
 BUCKET_BITS = 18
 # A feature marks words as toxic if at least this share of the documents with it are toxic, and if
@@ -174,7 +176,10 @@ def _marked_words(features: np.ndarray, word: np.ndarray, owner: np.ndarray, lab
 
 
 def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
-    """Fit the CRF and the document score to texts labelled 0 or 1. Without both labels every text scores near 0 or 1."""
+    """Fit the CRF and the document score to texts labelled 0 or 1.
+
+    If no word sets the toxic texts apart, as without examples of both labels, every text scores near 0.
+    """
     pairs = dict(zip(texts, toxic))  # copies would count their words many times
     label = np.array(list(pairs.values()), bool)
     batch = pa.record_batch({"text": pa.array(list(pairs), pa.large_string())})
@@ -188,6 +193,8 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
     del hashes
     owner, ends = np.repeat(np.arange(len(label)), sizes), np.cumsum([0, *sizes])
     gold = _marked_words(features[:-1], word, owner, label)[word] & label[owner]
+    if not gold.any():
+        return ToxicityModel(np.full(1 << BUCKET_BITS, -10, np.float32), np.zeros((2, 2)), np.array([-10.0, 0, 0]))
 
     buckets = _buckets(features)
     weights, squares = np.zeros(1 << BUCKET_BITS), np.full(1 << BUCKET_BITS, 1e-8)
@@ -196,7 +203,7 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
     moves = np.bincount(2 * gold[switch - 1] + gold[switch], minlength=4).reshape(2, 2) + np.array([[1.0, 0.5], [0.5, 0.5]])
     chain = np.log(moves / moves.sum(axis=1, keepdims=True))
     gain = 1.0 + 2.0 * gold
-    for _ in range(STEPS if len(word) else 0):
+    for _ in range(STEPS):
         error = (gold - marginals(weights[buckets].sum(axis=0)[word], first, chain)) * gain
         of_word = np.bincount(word, error, len(one))
         slope = sum(np.bincount(b, of_word, len(weights)) for b in buckets) - 0.01 * weights
@@ -206,26 +213,36 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
 
     model = ToxicityModel(weights.astype(np.float32), chain, np.zeros(3))
     x, scale = model.summary(marginals(weights[buckets].sum(axis=0)[word], first, chain), ends), np.zeros(3)
+    # Toxic texts weigh no more than clean ones in all, or texts without toxic words would score above one half.
+    weight = np.where(label, min(1.0, (~label).sum() / label.sum()), 1.0)
     for _ in range(50):  # Newton's method for a logistic regression with a light penalty
         q = 1 / (1 + np.exp(-x @ scale))
-        curve = (x * (q * (1 - q))[:, None]).T @ x + 0.05 * np.eye(3)
-        scale = scale + np.linalg.solve(curve, x.T @ (label - q) - 0.05 * scale)
+        curve = (x * (weight * q * (1 - q))[:, None]).T @ x + 0.05 * np.eye(3)
+        scale = scale + np.linalg.solve(curve, x.T @ (weight * (label - q)) - 0.05 * scale)
     model.scale = scale
     return model
 
 
+def _learnt_part(text: Column) -> Column:
+    """The text, or PIECES pieces spread evenly over it if it has more than LEARNT_CHARS characters."""
+    size = LEARNT_CHARS // PIECES
+    pieces = [F.substring(text, F.floor((F.length(text) - size) * (k / (PIECES - 1))).cast("int") + 1, F.lit(size)) for k in range(PIECES)]
+    return F.when(F.length(text) > LEARNT_CHARS, F.concat_ws(" ", *pieces)).otherwise(text)
+
+
 def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit a model to documents (doc_id, text) and labels (doc_id, toxic 0 or 1), by a bounded sample of both classes.
 
     The sample takes the labelled documents with the lowest hash of their text, at most SAMPLE_DOCS
-    of each class and about SAMPLE_CHARS characters in all. Labels other than 0 and 1 are ignored.
+    of each class and about SAMPLE_CHARS characters in all. Texts of more than LEARNT_CHARS characters
+    are learnt from in pieces. Labels other than 0 and 1 are ignored.
     """
     wanted = labels.filter("toxic in (0, 1)").select("doc_id", "toxic").distinct()
     both = stored(docs.select("doc_id", F.xxhash64("text").alias("h")).join(wanted, "doc_id"), "labelled")
     some = both.filter("toxic = 1").orderBy("h").limit(SAMPLE_DOCS).unionByName(
         both.filter("toxic = 0").orderBy("h").limit(SAMPLE_DOCS))
     rows = docs.select("doc_id", "text").join(F.broadcast(some), "doc_id").select(
-        F.coalesce("text", F.lit("")).alias("text"), "toxic", "h").filter("length(text) <= 20000")
+        _learnt_part(F.coalesce("text", F.lit(""))).alias("text"), "toxic", "h")
     # Half as many again of long texts would add little, so the budget is spent on short ones.
     found = sorted(rows.toArrow().to_pylist(), key=lambda r: (len(r["text"]), r["h"]))
     kept, size = [], 0

@@ -182,6 +182,25 @@ def test_models_rank_held_out_documents(spark, sf001):
         assert held.agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0] >= least
 
 
+def test_toxicity_is_learnt_from_long_texts(spark):
+    # Made-up words; "zorgle" stands for a toxic one.
+    rng = random.Random(4)
+    vocabulary = ["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(150)]
+    rows = [(i, " ".join("zorgle" if i % 2 and k % 60 == 30 else rng.choice(vocabulary) for k in range(4000)), i % 2) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, toxic int")
+    kept = toxicity.without_toxic(docs, toxicity.train(docs.drop("toxic"), docs.select("doc_id", "toxic")))
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(0, 60, 2))
+
+
+def test_nothing_is_toxic_without_toxic_examples(docs, rows):
+    ids = docs.select("doc_id")
+    for labels in (ids.limit(0).withColumn("toxic", F.lit(1)), ids.selectExpr("doc_id + 1000 as doc_id", "1 as toxic"),
+                   ids.withColumn("toxic", F.lit(0)), ids.withColumn("toxic", F.lit(1))):
+        model = toxicity.train(docs, labels)
+        assert toxicity.without_toxic(docs, model).count() == len(rows)
+        assert toxicity.score(docs, model).filter("predicted = 1 or size(spans) > 0").count() == 0
+
+
 def test_marginals_equal_full_enumeration():
     rng = np.random.default_rng(1)
     emission, chain = rng.normal(size=7), rng.normal(size=(2, 2))
