@@ -233,25 +233,25 @@ def _learnt_part(text: Column) -> Column:
 def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit a model to documents (doc_id, text) and labels (doc_id, toxic 0 or 1), by a bounded sample of both classes.
 
-    The sample takes the labelled documents with the lowest hash of their text, at most SAMPLE_DOCS
-    of each class and about SAMPLE_CHARS characters in all. Texts of more than LEARNT_CHARS characters
-    are learnt from in pieces. Labels other than 0 and 1 are ignored.
+    The sample takes the labelled texts with the lowest hashes, at most SAMPLE_DOCS of each class and
+    SAMPLE_CHARS characters in all, of which toxic texts get half at most. Texts of more than LEARNT_CHARS
+    characters are learnt from in pieces. Labels other than 0 and 1 are ignored.
     """
     wanted = labels.filter("toxic in (0, 1)").select("doc_id", "toxic").distinct()
-    both = stored(docs.select("doc_id", F.xxhash64("text").alias("h")).join(wanted, "doc_id"), "labelled")
-    some = both.filter("toxic = 1").orderBy("h").limit(SAMPLE_DOCS).unionByName(
-        both.filter("toxic = 0").orderBy("h").limit(SAMPLE_DOCS))
-    rows = docs.select("doc_id", "text").join(F.broadcast(some), "doc_id").select(
-        _learnt_part(F.coalesce("text", F.lit(""))).alias("text"), "toxic", "h")
-    # Half as many again of long texts would add little, so the budget is spent on short ones.
-    found = sorted(rows.toArrow().to_pylist(), key=lambda r: (len(r["text"]), r["h"]))
-    kept, size = [], 0
-    for r in found:
-        size += len(r["text"])
-        if size > SAMPLE_CHARS:
-            break
-        kept.append(r)
-    return fit([r["text"] for r in kept], [r["toxic"] for r in kept])
+    text = F.coalesce("text", F.lit(""))
+    both = stored(docs.select("doc_id", F.xxhash64(text).alias("h"), F.least(F.length(text), F.lit(LEARNT_CHARS)).alias("size"))
+                  .join(wanted, "doc_id"), "labelled")
+    some, left = F.lit(False), SAMPLE_CHARS
+    for toxic, budget in ((1, SAMPLE_CHARS // 2), (0, SAMPLE_CHARS)):
+        lowest = both.filter(F.col("toxic") == toxic).orderBy("h").limit(SAMPLE_DOCS).select("h", "size").collect()
+        sizes = np.cumsum([0, *(r["size"] for r in lowest)])
+        n = int(np.searchsorted(sizes, min(budget, left), "right")) - 1
+        left -= int(sizes[n])
+        if n:
+            some |= (F.col("toxic") == toxic) & (F.col("h") <= lowest[n - 1]["h"])
+    rows = docs.select("doc_id", text.alias("text")).join(F.broadcast(both.filter(some)), "doc_id").filter(F.xxhash64("text") == F.col("h"))
+    found = sorted(rows.select(_learnt_part(F.col("text")).alias("text"), "toxic", "h").toArrow().to_pylist(), key=lambda r: (r["h"], r["toxic"]))
+    return fit([r["text"] for r in found], [r["toxic"] for r in found])
 
 
 def _spans(own: TextWords, p: np.ndarray) -> list[list[dict]]:

@@ -192,6 +192,17 @@ def test_toxicity_is_learnt_from_long_texts(spark):
     assert sorted(r.doc_id for r in kept.collect()) == list(range(0, 60, 2))
 
 
+def test_toxicity_sample_is_drawn_whatever_the_length(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SAMPLE_CHARS", 20_000)
+    monkeypatch.setattr(toxicity, "fit", lambda texts, toxic: list(zip(texts, toxic)))
+    docs = spark.createDataFrame([(i, f"{i} " + "w" * (20 * i), i % 2) for i in range(100)], "doc_id int, text string, toxic int")
+    drawn = toxicity.train(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    for toxic in (0, 1):
+        lowest = [r.text for r in docs.filter(F.col("toxic") == toxic).orderBy(F.xxhash64("text")).collect()]
+        taken = [text for text, label in drawn if label == toxic]
+        assert taken == lowest[:len(taken)] and 7000 < sum(map(len, taken)) <= 13_000
+
+
 def test_nothing_is_toxic_without_toxic_examples(docs, rows):
     ids = docs.select("doc_id")
     for labels in (ids.limit(0).withColumn("toxic", F.lit(1)), ids.selectExpr("doc_id + 1000 as doc_id", "1 as toxic"),
