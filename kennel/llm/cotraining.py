@@ -119,12 +119,16 @@ def co_train(views: list[np.ndarray], y: np.ndarray, pool: list[np.ndarray]) ->
 
 
 def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Fit a model to documents (doc_id, text, lang, source) and labels (doc_id, quality 0 or 1)."""
+    """Fit a model to documents (doc_id, text, lang, source) and labels (doc_id, quality 0 or 1).
+
+    Copies of a text count once, with the label that most of them have.
+    """
     labels = labels.filter("quality in (0, 1)").select("doc_id", "quality").distinct()
     # Very long texts would fill the driver's memory and teach little, so the sample is drawn from the others.
     short = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "lang", "source").filter(
         F.length("text") < SAMPLE_CHARS)
-    both = stored(short.select("doc_id", F.xxhash64("text").alias("h")).join(labels, "doc_id", "left"), "quality-labels")
+    both = stored(short.select("doc_id", F.xxhash64("text").alias("h")).join(labels, "doc_id", "left").groupBy("h").agg(
+        F.min("doc_id").alias("doc_id"), F.round(F.avg("quality")).alias("quality")), "quality-labels")
     some = both.filter("quality is not null").orderBy("h").limit(SAMPLE_DOCS).unionByName(
         both.filter("quality is null").orderBy("h").limit(SAMPLE_DOCS))
     rows = short.join(F.broadcast(some), "doc_id").orderBy("h", "doc_id").toArrow()

@@ -235,12 +235,15 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     The sample takes the labelled texts with the lowest hashes, at most SAMPLE_DOCS of each class and
     SAMPLE_CHARS characters in all, of which toxic texts get half at most. Texts of more than LEARNT_CHARS
-    characters are learnt from in pieces. Labels other than 0 and 1 are ignored.
+    characters are learnt from in pieces. Copies of a text count once, with the label that most of them
+    have. Labels other than 0 and 1 are ignored.
     """
     wanted = labels.filter("toxic in (0, 1)").select("doc_id", "toxic").distinct()
     text = F.coalesce("text", F.lit(""))
     both = stored(docs.select("doc_id", F.xxhash64(text).alias("h"), F.least(F.length(text), F.lit(LEARNT_CHARS)).alias("size"))
-                  .join(wanted, "doc_id"), "labelled")
+                  .join(wanted, "doc_id").groupBy("h").agg(
+                      F.min("doc_id").alias("doc_id"), F.min("size").alias("size"), F.round(F.avg("toxic")).cast("int").alias("toxic")),
+                  "labelled")
     some, left = F.lit(False), SAMPLE_CHARS
     for toxic, budget in ((1, SAMPLE_CHARS // 2), (0, SAMPLE_CHARS)):
         lowest = both.filter(F.col("toxic") == toxic).orderBy("h").limit(SAMPLE_DOCS).select("h", "size").collect()

@@ -203,6 +203,19 @@ def test_toxicity_sample_is_drawn_whatever_the_length(spark, monkeypatch):
         assert taken == lowest[:len(taken)] and 7000 < sum(map(len, taken)) <= 13_000
 
 
+def test_copies_do_not_fill_the_training_samples(spark, monkeypatch):
+    for module in (toxicity, cotraining):
+        monkeypatch.setattr(module, "SAMPLE_DOCS", 6)
+    monkeypatch.setattr(toxicity, "fit", lambda texts, toxic: texts)
+    monkeypatch.setattr(cotraining, "co_train", lambda views, y, pool: (views[1], pool[1]))
+    docs = spark.createDataFrame([(i, "w" * (1 + i % 24), "en", "a", i % 2) for i in range(480)],
+                                 "doc_id int, text string, lang string, source string, label int")
+    texts = toxicity.train(docs, docs.selectExpr("doc_id", "label as toxic"))
+    assert len(texts) == len(set(texts)) == 12
+    for view in cotraining.train(docs, docs.filter("label = 1").selectExpr("doc_id", "label as quality")):
+        assert len(view) == len(np.unique(view, axis=0)) == 6
+
+
 def test_nothing_is_toxic_without_toxic_examples(docs, rows):
     ids = docs.select("doc_id")
     for labels in (ids.limit(0).withColumn("toxic", F.lit(1)), ids.selectExpr("doc_id + 1000 as doc_id", "1 as toxic"),
