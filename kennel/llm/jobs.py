@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kennel.llm import (
-    cotraining, decontamination, mixing, ngram_join, sharding, suffix_dedup, token_blocks, toxicity,
-    unit_dedup, vector_dedup,
+    cotraining, decontamination, infilling, mixing, ngram_join, sharding, source_audit, suffix_dedup, token_blocks,
+    toxicity, unit_dedup, vector_dedup, web_archives,
 )
 from kennel.llm.storage import stored
 from kennel.session import work_dir
@@ -103,3 +103,26 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     cut = suffix_dedup.without_repeated_passages(read_table(spark, tables_dir, "documents"))
     return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                       F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size, digest and kind of every page's record, as read back from WARC archives written of all pages."""
+    pages = read_table(spark, tables_dir, "pages")
+    folder = work_dir(spark, "web-archives")
+    web_archives.write_archives(pages.select(F.col("page_id").alias("record_id"), F.col("url").alias("target_uri"),
+                                             F.col("html").alias("payload")), folder)
+    return web_archives.read_archives(spark, folder, keep_data=False).select(
+        F.col("record_id").cast("bigint").alias("page_id"), F.col("n_bytes").alias("payload_bytes"),
+        F.col("sha1").alias("payload_digest"), "record_type", F.col("refers_to").cast("bigint"))
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the word frequencies of each source differ from those of its language's other sources, and in which terms."""
+    return source_audit.source_divergence(read_table(spark, tables_dir, "documents"))
+
+
+def infilled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is rearranged for fill-in-the-middle training, with checksums of the new and the restored text."""
+    made = infilling.fill_in_middle(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("text", 256).alias("output_sha256"),
+                       F.sha2(infilling.restored(F.col("text"), F.col("form")), 256).alias("restored_sha256"))
