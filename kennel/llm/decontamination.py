@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kennel.llm.storage import broadcast_if_small, stored
+from kennel.llm.storage import broadcast_if_small, free_name, stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -130,9 +130,14 @@ def _leaks_by_shingles(docs: DataFrame, items: DataFrame, length: int, similarit
         "doc_id", "text_key", "item_id", F.struct("similarity", "first_word", "n_words").alias("best"))
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """docs without the rows in which a benchmark item recurs; all columns and other rows are kept."""
-    leaks = stored(find_leaks(docs, benchmark, similarity).select(
-        F.col("doc_id").alias("leak_id"), F.col("text_key").alias("leak_key")).distinct(), "leaking-documents")
-    return docs.join(broadcast_if_small(leaks), docs["doc_id"].eqNullSafe(F.col("leak_id"))
-                     & (F.xxhash64(docs["text"]) == F.col("leak_key")), "left_anti")
+def decontaminate(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY, min_words: int = SHINGLE_WORDS) -> DataFrame:
+    """docs without the rows in which a benchmark item recurs; all columns and other rows are kept.
+
+    Items of fewer than min_words words, such as "yes", recur everywhere by chance and remove nothing.
+    """
+    leak_id, leak_key = free_name(docs, "leak_id"), free_name(docs, "leak_key")
+    telling = benchmark.filter(F.size(word_hashes(F.col("text"))) >= min_words)
+    leaks = stored(find_leaks(docs, telling, similarity).select(
+        F.col("doc_id").alias(leak_id), F.col("text_key").alias(leak_key)).distinct(), "leaking-documents")
+    return docs.join(broadcast_if_small(leaks), docs["doc_id"].eqNullSafe(F.col(leak_id))
+                     & (F.xxhash64(docs["text"]) == F.col(leak_key)), "left_anti")

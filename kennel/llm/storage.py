@@ -29,3 +29,11 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     df must be a stored table of narrow rows: its rows are counted from file footers.
     """
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """name, lengthened until df has no such column, for joining a table of one's own to any other."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

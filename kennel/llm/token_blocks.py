@@ -84,8 +84,9 @@ class Tokens:
         self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
 
     def learn(self, pieces: set[str]) -> None:
-        # A final full stop or comma after a letter is always a token sequence of its own.
-        ended = {p for p in pieces if p[-1] in ".," and p[-2:-1].isalpha()}
+        # A final full stop or comma after a letter is always a token sequence of its own, but where the
+        # letter's lower case ends in a mark, as that of the dotted capital I does, which the stop joins.
+        ended = {p for p in pieces if p[-1] in ".," and p[-2:-1].isalpha() and p[-2].lower().isalpha()}
         whole = pieces - ended | {p[:-1] for p in ended} | {".", ","}
         # Where "A" and "a" are one to the tokenizer, so are words of such letters.
         capital = {p for p in whole if self.caseless and p.isalpha() and p.isascii() and not p.islower()}
