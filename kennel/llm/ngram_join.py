@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from kennel.llm import words
 from kennel.llm.components import connected_components
-from kennel.llm.storage import broadcast_if_small, stored
+from kennel.llm.storage import broadcast_if_small, free_name, stored
 from kennel.llm.workers import map_batches, map_groups
 
 MISS = 1e-9
@@ -136,7 +136,7 @@ def near_duplicate_groups(docs: DataFrame, length: int, percent: int) -> DataFra
 
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in words.slices(batch, "text"):
+            for part in words.slices(batch, "text", words.SMALL_SLICE_BYTES):
                 sizes, keys, bands = [], [], []
                 for s in _sets(part, length):
                     sizes.append(len(s))
@@ -177,8 +177,9 @@ def one_of_each_group(docs: DataFrame, length: int, percent: int) -> DataFrame:
     """
     key = F.struct("doc_id", F.xxhash64("text").alias("h"))
     groups = stored(near_duplicate_groups(docs.select(key.alias("doc_id"), "text"), length, percent), "ngram-groups")
-    is_of = docs["doc_id"].eqNullSafe(F.col("other_id")) & (F.xxhash64(docs["text"]) == F.col("other_hash"))
-    named = lambda df: df.select(F.col("doc_id.doc_id").alias("other_id"), F.col("doc_id.h").alias("other_hash"))
+    other_id, other_hash = free_name(docs, "other_id"), free_name(docs, "other_hash")
+    is_of = docs["doc_id"].eqNullSafe(F.col(other_id)) & (F.xxhash64(docs["text"]) == F.col(other_hash))
+    named = lambda df: df.select(F.col("doc_id.doc_id").alias(other_id), F.col("doc_id.h").alias(other_hash))
     gone = stored(named(groups.filter("doc_id <> component_id").select("doc_id").distinct()), "ngram-removed")
     kept = docs.join(broadcast_if_small(gone), is_of, "left_anti")
     repeated = groups.filter("doc_id = component_id and n_shingles > 0").groupBy("doc_id").count().filter("count > 1")
@@ -209,7 +210,7 @@ def _search(docs: DataFrame, signed: DataFrame, candidates: DataFrame, length: i
         group = group.drop(["task"]).sort_by("block").combine_chunks()
         keys, sets, blocks = [], [], []
         for batch in group.to_batches():
-            for part in words.slices(batch, "text"):
+            for part in words.slices(batch, "text", words.SMALL_SLICE_BYTES):
                 wanted, block = part.column("set_key").to_pylist(), part.column("block").to_pylist()
                 for key, b, s in zip(wanted, block, _sets(part, length)):
                     if set_key(s) == key:  # else another text under the same id

@@ -31,7 +31,8 @@ SAMPLE_DOCS = 2000
 SAMPLE_CHARS = 6_000_000
 # Of a longer text, as many pieces of equal length from all over it are learnt from.
 LEARNT_CHARS, PIECES = 20_000, 20
-FIT_SLICE_BYTES = 1 << 19
+# Words whose features are worked out at once, in bytes of text; they take some 60 times as much memory.
+RUN_BYTES = 1 << 18
 BUCKET_BITS = 18
 # A feature marks words as toxic if at least this share of the documents with it are toxic, and if
 # chance would make so few of all features look like this.
@@ -56,19 +57,31 @@ class TextWords:
         self.first = np.zeros(len(self.begins), bool)
         self.first[self.ends[:-1][np.diff(self.ends) > 0]] = True
 
-    def features(self) -> Iterator[np.ndarray]:
-        """Hashes of one feature of every word at a time, 0 where a word lacks it.
+    def runs(self) -> Iterator[slice]:
+        """All words in turn, in runs of about RUN_BYTES bytes, one word at least."""
+        at = 0
+        while at < len(self.begins):
+            upto = max(at + 1, int(np.searchsorted(self.stops, self.begins[at] + RUN_BYTES, "right")))
+            yield slice(at, upto)
+            at = upto
+
+    def features(self, run: slice = slice(None)) -> Iterator[np.ndarray]:
+        """Hashes of one feature of every word of a run at a time, 0 where a word lacks it.
 
         They are the word itself in lower case and without punctuation around it, its prefixes and
         suffixes, counted in bytes, and last its length.
         """
-        solid = ~_EDGE[self.data]
-        places = np.append(np.flatnonzero(solid), len(self.data))
+        begins, stops = self.begins[run], self.stops[run]
+        first = int(begins[0]) if len(begins) else 0
+        data, begins, stops = self.data[first:int(stops[-1]) if len(stops) else 0], begins - first, stops - first
+        solid = ~_EDGE[data]
+        places = np.append(np.flatnonzero(solid), len(data))
         rank = np.concatenate([[0], np.cumsum(solid)])
-        low, high = rank[self.begins], rank[self.stops]
-        starts = np.where(high > low, places[low], self.begins)
-        ends = np.where(high > low, places[high - 1] + 1, self.begins)
-        sizes, parts = ends - starts, words.Substrings(self.data, lower=True)
+        low, high = rank[begins], rank[stops]
+        starts = np.where(high > low, places[low], begins)
+        ends = np.where(high > low, places[high - 1] + 1, begins)
+        del solid, places, rank, low, high
+        sizes, parts = ends - starts, words.Substrings(data, lower=True)
         yield parts.hashes(starts, ends)
         for kind, k in enumerate(PREFIXES + SUFFIXES, 1):
             out, has = np.zeros(len(starts), np.uint64), np.flatnonzero(sizes > k)
@@ -139,8 +152,9 @@ class ToxicityModel:
     def tag(self, own: TextWords) -> tuple[np.ndarray, np.ndarray]:
         """The probability of each word to be toxic, and the score of each text."""
         emission = np.zeros(len(own.begins))
-        for feature in own.features():
-            emission += self.weights[_buckets(feature)]
+        for run in own.runs():
+            for feature in own.features(run):
+                emission[run] += self.weights[_buckets(feature)]
         p = marginals(emission, own.first, self.chain)
         return p, 1 / (1 + np.exp(-self.summary(p, own.ends) @ self.scale))
 
@@ -184,7 +198,7 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
     label = np.array(list(pairs.values()), bool)
     batch = pa.record_batch({"text": pa.array(list(pairs), pa.large_string())})
     # Slices keep the working arrays small; an empty one gives the arrays their types.
-    parts = [TextWords(part.column("text")) for part in (batch.slice(0, 0), *words.slices(batch, "text", FIT_SLICE_BYTES))]
+    parts = [TextWords(part.column("text")) for part in (batch.slice(0, 0), *words.slices(batch, "text", words.SMALL_SLICE_BYTES))]
     sizes, first = np.concatenate([np.diff(own.ends) for own in parts]), np.concatenate([own.first for own in parts])
     hashes = [np.stack(list(own.features())) for own in parts]
     del parts
@@ -264,13 +278,19 @@ def _spans(own: TextWords, p: np.ndarray) -> list[list[dict]]:
     if len(toxic):
         text = np.searchsorted(own.ends, toxic, "right") - 1
         opens = np.concatenate([[True], (np.diff(toxic) > 1) | (np.diff(text) > 0)])
-        # Characters before each byte: all bytes but those that continue one.
-        before = np.concatenate([[0], np.cumsum((own.data & 0xC0) != 0x80)])
-        starts, ends = before[own.begins[toxic[opens]]], before[own.stops[toxic[np.append(opens[1:], True)]]]
-        text = text[opens]
-        base = before[own.text_ends[text]]
-        for k, a, b in zip(text.tolist(), (starts - base).tolist(), (ends - base).tolist()):
-            out[k].append({"start": a, "end": b})
+        starts, ends, text = own.begins[toxic[opens]], own.stops[toxic[np.append(opens[1:], True)]], text[opens]
+        at = chars = 0
+        for k, new, base, start, end in zip(text.tolist(), np.diff(text, prepend=-1).tolist(), own.text_ends[text].tolist(),
+                                            starts.tolist(), ends.tolist()):
+            if new:
+                at, chars = base, 0
+            places = []
+            for upto in (start, end):
+                # Characters are counted by their bytes but those that continue one.
+                chars += int(np.count_nonzero((own.data[at:upto] & 0xC0) != 0x80))
+                at = upto
+                places.append(chars)
+            out[k].append(dict(zip(("start", "end"), places)))
     return out
 
 
@@ -286,7 +306,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in words.slices(batch, "text"):
+            for part in words.slices(batch, "text", words.SMALL_SLICE_BYTES):
                 own = TextWords(part.column("text"))
                 p, scores = model.tag(own)
                 yield pa.RecordBatch.from_arrays(
@@ -300,7 +320,7 @@ def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """docs without the rows whose text scores 0.5 or more; all columns and other rows are kept."""
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in words.slices(batch, "text"):
+            for part in words.slices(batch, "text", words.SMALL_SLICE_BYTES):
                 yield part.filter(pa.array(model.tag(TextWords(part.column("text")))[1] < 0.5))
 
     return map_batches(docs, clean, docs.schema)

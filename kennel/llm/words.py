@@ -14,6 +14,8 @@ import pyarrow as pa
 
 # Bytes of text handled at once; bounds the working arrays, which take a few times as much.
 SLICE_BYTES = 1 << 21
+# The same for work that needs dozens of bytes for each of text.
+SMALL_SLICE_BYTES = 1 << 19
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
