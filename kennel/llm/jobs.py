@@ -86,8 +86,8 @@ def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every line of a document that already occurs earlier in the corpus, with its first occurrence."""
-    return unit_dedup.repeated_units(read_table(spark, tables_dir, "documents"))
+    """Every line or sentence that belongs to a passage of 100 characters or more made of earlier ones, with its first occurrence."""
+    return unit_dedup.repeated_units(read_table(spark, tables_dir, "documents"), sentences=True, min_run=100)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

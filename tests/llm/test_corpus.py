@@ -110,6 +110,43 @@ def test_repeated_lines_of_any_length_are_found(spark):
     assert found(min_words=2) == set()
 
 
+def _repeats(rows: list[tuple], least: int) -> set[tuple]:
+    first, found = {}, set()
+    for doc_id, text in rows:
+        runs = [[]]
+        for m in re.finditer(r"[^\n.]*(\.(?=\s|$)|(?=\n|$))", text or ""):
+            unit, start = m[0], m.start() + len(m[0]) - len(m[0].lstrip())
+            if unit.strip():
+                key = " ".join(unit.lower().split())
+                if key in first:
+                    runs[-1].append((doc_id, start, m.end(), *first[key]))
+                else:
+                    first[key] = doc_id, start
+                    runs.append([])
+        found |= {u for run in runs if run and run[-1][2] - run[0][1] >= least for u in run}
+    return found
+
+
+@pytest.mark.parametrize("least", [0, 60])
+def test_runs_of_repeated_sentences_equal_brute_force(spark, least):
+    rng = random.Random(6)
+    sentences = [" ".join(rng.choice("abcdef") * rng.randint(1, 6) for _ in range(rng.randint(1, 8))) + "." for _ in range(70)]
+    rows = [(i, None if i == 3 else "".join(rng.choice(sentences) + rng.choice([" ", "\n", "\n\n"]) for _ in range(rng.randint(0, 9))).strip())
+            for i in range(40)]
+    docs = spark.createDataFrame(rows + rows[:5], "doc_id bigint, text string").repartition(3)
+    got = unit_dedup.repeated_units(docs, sentences=True, min_run=least).collect()
+    assert {tuple(r) for r in got} == _repeats(rows, least) and len(got) == len(_repeats(rows, least))
+    assert got
+
+
+def test_texts_under_one_id_keep_their_own_lines(spark):
+    rows = [(1, "told once\nonly here", "x", "y"), (2, "nothing of this recurs", "x", "y"), (2, "told once\nelse", "x", "y")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, cut_id string, removed string")
+    cut = unit_dedup.without_repeated_units(docs)
+    assert cut.columns == ["doc_id", "text", "cut_id", "removed"]
+    assert {r.text for r in cut.collect()} == {"told once\nonly here", "nothing of this recurs", "\nelse"}
+
+
 def test_similar_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     base = rng.normal(size=(12, 16))
@@ -173,6 +210,27 @@ def test_token_files_round_trip(spark, docs, rows, tmp_path):
     assert (token_blocks.decode(*token_blocks.encode(values), len(values)) == values).all()
 
 
+def test_words_whose_lower_case_ends_in_a_mark_are_tokenized_as_by_the_library():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["GİBİ.", "İ,", "gibi. GİBİ, Gibi.", "é. É, ß. ŉ. ǰ, ΐ."]
+    want = [e.ids for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(t, "<u4").tolist() for t in token_blocks.Tokens(path).encode(texts)] == want
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    text = "some made up words that stand in both of these texts for once"
+    docs = spark.createDataFrame([(1, text, "x", "y"), (2, text, "x", "y"), (3, "yes, another one", "x", "y")],
+                                 "doc_id bigint, text string, leak_id string, other_id string")
+    bench = spark.createDataFrame([(1, "yes"), (2, text)], "item_id bigint, text string")
+    clean, single = decontamination.decontaminate(docs, bench), ngram_join.one_of_each_group(docs, 4, 85)
+    assert clean.columns == single.columns == docs.columns
+    # A single word is found as an item, but removes nothing.
+    assert [r.doc_id for r in clean.collect()] == [3] and sorted(r.doc_id for r in single.collect()) == [1, 3]
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, bench).collect()} == {(1, 2), (2, 2), (3, 1)}
+
+
 def test_models_rank_held_out_documents(spark, sf001):
     from kennel.llm import jobs
 
