@@ -124,6 +124,23 @@ CHECK_FOREIGN_KEYS_SQL = "\nUNION ALL\n".join(
 )
 
 
+def _alike(wide: DataFrame) -> DataFrame:
+    """The few wide rows whose fingerprint over all columns but internal_id occurs more than once."""
+    cols = [c for c in wide.columns if c != "internal_id"]
+    fingerprint = F.struct(F.xxhash64(*cols).alias("a"), F.hash(*reversed(cols)).alias("b"))
+    printed = wide.select("*", fingerprint.alias("_fp"))
+    candidates = (printed.groupBy("_fp").agg(F.count(F.lit(1)).alias("_n"))
+                  .filter(F.col("_n") > 1).select("_fp"))
+    return printed.join(candidates, "_fp", "left_semi").drop("_fp")
+
+
+def repeated_sales(wide: DataFrame) -> DataFrame:
+    """internal_id of every row that repeats one with a lower internal_id in all other columns, nulls equal to nulls."""
+    alike = _alike(wide)
+    first = alike.groupBy(*[c for c in wide.columns if c != "internal_id"]).agg(F.min("internal_id").alias("first"))
+    return alike.select("internal_id").join(first.select("first"), F.col("internal_id") == F.col("first"), "left_anti")
+
+
 def check_repeated_sales(wide: DataFrame) -> DataFrame:
     """Sales exported more than once: groups of wide rows equal in every column but internal_id.
 
@@ -136,12 +153,7 @@ def check_repeated_sales(wide: DataFrame) -> DataFrame:
     so a group of many copies collapses inside each task before any exchange.
     """
     cols = [c for c in wide.columns if c != "internal_id"]
-    fingerprint = F.struct(F.xxhash64(*cols).alias("a"), F.hash(*reversed(cols)).alias("b"))
-    printed = wide.select("*", fingerprint.alias("_fp"))
-    candidates = (printed.groupBy("_fp").agg(F.count(F.lit(1)).alias("_n"))
-                  .filter(F.col("_n") > 1).select("_fp"))
-    repeated = printed.join(candidates, "_fp", "left_semi")
-    groups = repeated.groupBy(*cols).agg(
+    groups = _alike(wide).groupBy(*cols).agg(
         F.min("internal_id").alias("first_internal_id"),
         F.max("internal_id").alias("last_internal_id"),
         F.count(F.lit(1)).alias("copies"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kennel.schema import DIMENSIONS
+from kennel.schema import DIMENSIONS, FACT_COLUMNS
 
 
 def _dimension(wide: DataFrame, table: str) -> DataFrame:
@@ -73,8 +73,8 @@ def split_star(wide: DataFrame) -> dict[str, DataFrame]:
 
 
 def denormalize(fact: DataFrame, customer: DataFrame, pet: DataFrame, seller: DataFrame,
-                product: DataFrame, store: DataFrame, supplier: DataFrame) -> DataFrame:
-    """One wide row per fact row, keeping sales whose dimension rows are missing.
+                product: DataFrame, store: DataFrame, supplier: DataFrame, keep_keys: bool = False) -> DataFrame:
+    """One wide row per fact row, keeping sales whose dimension rows are missing; with keep_keys, also the foreign keys.
 
     All joins are left outer on unique dimension keys, so the row count equals the fact's.
     Spark broadcasts a dimension only when its measured size is under the broadcast
@@ -102,8 +102,8 @@ def denormalize(fact: DataFrame, customer: DataFrame, pet: DataFrame, seller: Da
     ]:
         key, _ = DIMENSIONS[table]
         out = out.join(dim(df, table), F.col(fk) == F.col(key), "left")
-    cols = ["sale_id", "sale_date", "sale_quantity", "sale_total_price", "pet_category", *cust_attrs,
-            *pet_attrs]
+    facts = ["sale_id", "sale_date", "sale_quantity", "sale_total_price", "pet_category"]
+    cols = [*(FACT_COLUMNS if keep_keys else facts), *cust_attrs, *pet_attrs]
     for table in ["dim_seller", "dim_product", "dim_store", "dim_supplier"]:
         cols += DIMENSIONS[table][1]
     return out.select(*cols)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kennel.operators import repeats
 from kennel.operators import reports as R
 from kennel.sources.tables import read_table
 
@@ -91,3 +92,8 @@ def most_reviewed_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 def register_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish all eighteen reports as temporary views over the stored wide table."""
     return R.register_reports(spark, _wide(spark, tables_dir))
+
+
+def revenue_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue of every report row with repeated exports counted once, and what the repeats would have added."""
+    return repeats.revenue_without_repeats(_wide(spark, tables_dir))

@@ -5,8 +5,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kennel.operators import quality
+from kennel.operators import buyers, entities, quality
 from kennel.operators import snowflake as S
+from kennel.schema import STAR_WRITE_LEVELS
+from kennel.session import scratch_scope, work_dir
+from kennel.sources.sinks import read_back, write_tables
 from kennel.sources.tables import read_star, read_table
 
 
@@ -64,3 +67,31 @@ def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_repeated_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.check_repeated_sales(_wide(spark, tables_dir))
+
+
+def build_entity_star(wide: DataFrame, target_dir: str) -> dict[str, DataFrame]:
+    """Store the entity-keyed snowflake of a wide table, dimensions before the fact, and return the stored tables.
+
+    A rerun over the same folder replaces the tables.
+    """
+    spark = wide.sparkSession
+    with scratch_scope(spark):
+        paths = write_tables(entities.split_entities(wide), target_dir, STAR_WRITE_LEVELS)
+    return {name: read_back(spark, path) for name, path in paths.items()}
+
+
+def star_entity_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sale with its entities, from the snowflake that was built and stored with one row per entity."""
+    star = build_entity_star(_wide(spark, tables_dir), work_dir(spark, "entity-star"))
+    return S.denormalize(star["fact_sale"], star["dim_customer"], star["dim_customer_pet"], star["dim_seller"],
+                         star["dim_product"], star["dim_store"], star["dim_supplier"], keep_keys=True)
+
+
+def product_also_bought(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every product, the ten products whose buyers overlap most with its own."""
+    return buyers.also_bought(read_table(spark, tables_dir, "sale_fact"))
+
+
+def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many customers won in each month keep buying, and what they spend."""
+    return buyers.cohort_retention(read_table(spark, tables_dir, "sale_fact"))

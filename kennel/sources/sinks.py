@@ -7,6 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kennel.session import work_dir
+
 
 def write_sorted(df: DataFrame, target: str, order_by: list[str], fmt: str = "parquet",
                  options: dict[str, str] | None = None) -> None:
@@ -41,3 +43,13 @@ def write_tables(tables: dict[str, DataFrame], target_dir: str, levels: list[lis
 
 def read_back(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     return spark.read.format(fmt).load(path)
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """df written to the shared folder and read back, so that several steps use it without making it again.
+
+    A lost executor then costs a read of the stored table, not the work behind it.
+    """
+    path = f"{work_dir(df.sparkSession, name)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
