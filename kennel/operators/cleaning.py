@@ -151,7 +151,8 @@ def producer_check(rows: DataFrame) -> DataFrame:
 
     A row is published when its 37 required message fields are non-empty, the four ints parse
     as 32-bit integers and the four decimals parse as decimal text (dates need only be present).
-    Adds `error_field` (first failing field in message order, or null) and `msg_value`.
+    Adds `error_field` (first failing field in message order, or null), `error` (what is wrong with it, with
+    the text of a number as it came) and `msg_value`.
     """
     text = {f.name: blank_to_null(f.name) for f in MESSAGE_FIELDS}
     checks = []
@@ -164,6 +165,10 @@ def producer_check(rows: DataFrame) -> DataFrame:
         else:
             checks.append((t.isNull(), f.name))
     first = first_failure([(flag, F.lit(name)) for flag, name in checks])
+    kinds = {f.name: f.kind for f in REQUIRED_MESSAGE_FIELDS}
+    error = first_failure([
+        (flag, F.concat(F.lit(f"Invalid {kinds[name]} in field '{name}': '"), F.coalesce(name, F.lit("")), F.lit("'"))
+         if kinds[name] in ("int", "decimal") else F.lit(f"Missing required field: {name}")) for flag, name in checks])
 
     # Decimals go into the message as text, since no decimal type holds them all; the fields
     # between them are written as objects whose braces are cut off.
@@ -183,7 +188,7 @@ def producer_check(rows: DataFrame) -> DataFrame:
             run.append((parse_int32(text[f.name]) if f.kind == "int" else text[f.name]).alias(f.json))
     end_run()
     value = F.concat(F.lit("{"), F.concat_ws(",", *parts), F.lit("}"))
-    return rows.select("internal_id", *ROW_KEY, first.alias("error_field"), value.alias("msg_value"))
+    return rows.select("internal_id", *ROW_KEY, first.alias("error_field"), error.alias("error"), value.alias("msg_value"))
 
 
 def messages_from_records(wide: DataFrame) -> DataFrame:

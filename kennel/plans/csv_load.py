@@ -13,7 +13,8 @@ from kennel.operators import cleaning as C
 from kennel.operators.keys import key_assign_sequential as number_rows
 from kennel.operators.keys import running_total
 from kennel.session import scratch_scope, work_dir
-from kennel.sources.sinks import read_back
+from kennel.sources.csv import read_csv_directory
+from kennel.sources.sinks import read_back, staged
 from kennel.sources.tables import read_table
 
 
@@ -113,13 +114,17 @@ def publish_exports(rows: DataFrame, target: str, fmt: str = "parquet",
     and the number of published rows to `summary`.
     Returns the published messages (msg_key, internal_id, msg_value), the rejects and the summary.
     """
-    spark = rows.sparkSession
-    numbered = number_rows(rows)
-    checked = C.producer_check(numbered)
+    return publish_checked(C.producer_check(number_rows(rows)), target, fmt, options)
+
+
+def publish_checked(checked: DataFrame, target: str, fmt: str = "parquet",
+                    options: dict[str, str] | None = None) -> dict[str, DataFrame]:
+    """publish_exports for rows that are numbered and checked already."""
+    spark = checked.sparkSession
     good = checked.filter(F.col("error_field").isNull()).select(
         F.col("internal_id").cast("string").alias("key"), "internal_id", F.col("msg_value").alias("value"))
     bad = checked.filter(F.col("error_field").isNotNull()).select("internal_id", "source_file", "row_in_file",
-                                                                  "error_field")
+                                                                  "error_field", "error")
     if fmt == "kafka":
         good.select("key", "value").write.format("kafka").options(**{"kafka.acks": "all", **(options or {})}).save()
         published = good
@@ -139,6 +144,31 @@ def publish_exports(rows: DataFrame, target: str, fmt: str = "parquet",
     }
 
 
+def publish_directory(spark: SparkSession, directory: str, target: str, fmt: str = "parquet",
+                      options: dict[str, str] | None = None) -> DataFrame:
+    """Publish all `*.csv` files of a folder as sale messages, and log what became of every record.
+
+    Messages, skipped records and the final count are stored as by publish_exports. The log, stored in
+    `log` under target or under options["logPath"], has a row per record: internal_id, source_file,
+    published, error (null if published) and published_so_far, the messages up to this record.
+    """
+    log_path = (options or {}).get("logPath", f"{target}/log")
+    with scratch_scope(spark):
+        # Checked rows are stored once: messages, skipped records and log agree, and the files are parsed once.
+        checked = staged(C.producer_check(staged_numbers(read_csv_directory(spark, directory))), "checked-exports")
+        publish_checked(checked, target, fmt, options)
+        outcome = checked.select("internal_id", "source_file", F.col("error").isNull().alias("published"), "error")
+        log = running_total(outcome.withColumn("one", F.col("published").cast("int")), [F.col("internal_id")], "one",
+                            "published_so_far", name="publish-log")
+        log.select(*outcome.columns, F.col("published_so_far").cast("bigint")).write.mode("overwrite").parquet(log_path)
+    return read_back(spark, log_path)
+
+
+def staged_numbers(rows: DataFrame) -> DataFrame:
+    """Rows numbered in load order, from a stored copy, since numbering reads them twice."""
+    return number_rows(staged(rows, "export-rows"))
+
+
 def csv_publish_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_exports(_rows(spark, tables_dir), work_dir(spark, "csv-publish"))["messages"]
 

@@ -5,14 +5,19 @@ position in its file) and the 50 source fields as text, unchanged. Fields are bo
 names in each file's header, so files may order their columns differently, leave some out
 (their fields are null) or carry others (ignored).
 
-Record positions: with `multiLine` a file is never split, so one task reads it front to back
-and `monotonically_increasing_id` increases along its records. A record's position is its id
-minus that of its file's header. Positions and column places form one small row per file. Since
-one task reads a whole file, exports are best delivered as files of at most some hundred megabytes.
+With `multiLine` a file is never split, so one task reads it front to back. Its first record with a
+known column name is the header; it is kept while the file lasts and places the fields of every record
+behind it, so the text is read once and no row is moved. Exports are therefore best delivered as files
+of at most some hundred megabytes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,23 +40,43 @@ def file_name(encoded: Column) -> Column:
 
 
 def bind_by_header(df: DataFrame) -> DataFrame:
-    """Name the cells of freshly read, unsplit CSV files by their headers; add source_file and row_in_file."""
-    records = df.select(F.array(*df.columns).alias("_cells"), file_name(F.col("_metadata.file_name")).alias("source_file"),
-                        F.monotonically_increasing_id().alias("_pos"))
-    # The first record with a known column name is the header; few others get this far.
-    headers = records.filter(F.arrays_overlap("_cells", F.array(*map(F.lit, SOURCE_COLUMNS)))).groupBy("source_file").agg(
-        F.min(F.struct("_pos", "_cells")).alias("_header"))
-    names = F.transform("_header._cells", F.trim)
-    places = headers.select(
-        "source_file", F.col("_header._pos").alias("_start"),
-        F.when(F.get(names, F.lit(MAX_COLUMNS)).isNotNull(), F.raise_error(F.concat(F.lit("Too many columns: "), "source_file")))
-        .otherwise(F.array(*[F.array_position(names, c).cast("int") - 1 for c in SOURCE_COLUMNS])).alias("_places"))
-    no_header = F.raise_error(F.concat(F.lit("No known column in the header of "), "source_file")).cast("bigint")
-    placed = records.join(places, "source_file", "left").withColumn(
-        "row_in_file", F.col("_pos") - F.coalesce("_start", no_header))
-    return placed.filter("row_in_file > 0").select(
-        "source_file", "row_in_file",
-        *[F.get("_cells", F.get("_places", F.lit(i))).alias(c) for i, c in enumerate(SOURCE_COLUMNS)])
+    """Name the cells of freshly read, unsplit CSV files by their headers; add source_file and row_in_file.
+
+    Works on a batch or a stream. A file without a known column name, or with more than MAX_COLUMNS
+    columns, is an error.
+    """
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        path, places, row = None, None, 0
+        missing = "No known column in the header of {}"
+        for batch in batches:
+            while batch.num_rows:
+                here = batch.column("path")[0]
+                size = pc.index(pc.not_equal(batch.column("path"), here), True).as_py()
+                part, batch = (batch, batch.slice(batch.num_rows)) if size < 0 else (batch.slice(0, size), batch.slice(size))
+                if here.as_py() != path:
+                    if path and not places:
+                        raise ValueError(missing.format(path))
+                    path, places, row = here.as_py(), None, 1
+                cells = part.columns[2:]
+                for k in range(part.num_rows if not places else 0):
+                    names = [(c[k].as_py() or "").strip() for c in cells]
+                    if not set(names).isdisjoint(SOURCE_COLUMNS):
+                        if names[MAX_COLUMNS]:
+                            raise ValueError(f"Too many columns: {path}")
+                        places = {name: names.index(name) for name in SOURCE_COLUMNS if name in names}
+                        part = part.slice(k + 1)
+                        break
+                if places and part.num_rows:
+                    cells, absent = part.columns[2:], pa.nulls(part.num_rows, pa.string())
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column("source_file"), pa.array(np.arange(row, row + part.num_rows)),
+                         *(cells[places[c]] if c in places else absent for c in SOURCE_COLUMNS)], CSV_ROW_SCHEMA.names)
+                    row += part.num_rows
+        if path and not places:
+            raise ValueError(missing.format(path))
+
+    return df.select(F.col("_metadata.file_path").alias("path"), file_name(F.col("_metadata.file_name")).alias("source_file"),
+                     *df.columns).mapInArrow(bound, CSV_ROW_SCHEMA)
 
 
 def read_csv_exports(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -67,3 +92,11 @@ def read_csv_directory(spark: SparkSession, directory: str) -> DataFrame:
         return spark.createDataFrame([], CSV_ROW_SCHEMA)
     return bind_by_header(spark.read.schema(CELLS).options(**CSV_OPTIONS)
                           .option("pathGlobFilter", "*.csv").option("recursiveFileLookup", "false").csv(directory))
+
+
+def read_csv_stream(spark: SparkSession, directory: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw text rows of the `*.csv` files of a folder as a stream; each file must arrive whole."""
+    reader = spark.readStream.schema(CELLS).options(**CSV_OPTIONS).option("pathGlobFilter", "*.csv")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return bind_by_header(reader.csv(directory))
