@@ -35,7 +35,16 @@ def parse_money(text: Column) -> Column:
 
     Fails when the rounded value needs more than ten integer digits.
     """
-    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast(MONEY))
+    return F.when(text.rlike(DECIMAL_TEXT), short_fraction(text).try_cast(MONEY))
+
+
+def short_fraction(text: Column) -> Column:
+    """Decimal text without the digits behind its thirtieth decimal place.
+
+    A cast first rounds to the 38 digits that a decimal can hold, and rounding that again could carry
+    1.00499... up to 1.01. Cutting digits off instead never moves a number over a half.
+    """
+    return F.when(F.length(text) > 30, F.regexp_replace(text, r"(\.[0-9]{30})[0-9]+", "$1")).otherwise(text)
 
 
 def json_number(text: Column) -> Column:

@@ -36,6 +36,21 @@ _PARSE_SCHEMA = (
 )
 
 
+def _value_sql(f: Field) -> str:
+    """SQL for a field's value in its target type, null if it does not fit."""
+    value = f"try_variant_get(_m.{f.json}, '$', '{_target_type(f)}')"
+    if f.kind != "decimal":
+        return value
+    # A number of more than 38 digits has become a double, which may round over a half. Its text is taken
+    # from the message instead; quotes inside JSON strings are escaped, so the name can't be part of one.
+    # A like-named field of a nested object is told by its value. As in kennel.functions.parsing.short_fraction,
+    # digits are cut off so that only the cast rounds.
+    text = f"""regexp_extract(msg_value, '"{f.json}"[ \\t\\r\\n]*:[ \\t\\r\\n]*([-+.0-9eE]+)', 1)"""
+    exact = f"try_cast(regexp_replace({text}, '([.][0-9]{{30}})[0-9]+', '$1') AS {_target_type(f)})"
+    same = f"try_cast({text} AS double) = try_variant_get(_m.{f.json}, '$', 'double')"
+    return f"CASE WHEN schema_of_variant(_m.{f.json}) = 'DOUBLE' AND {same} THEN {exact} ELSE {value} END"
+
+
 def _target_type(f: Field) -> str:
     return {"int": "int", "id": "bigint", "decimal": MONEY.simpleString()}.get(f.kind, "string")
 
@@ -71,7 +86,7 @@ def decode(messages: DataFrame) -> DataFrame:
     """Typed message rows with `reason` (null for a fully valid message) and parsed dates.
 
     Keeps msg_partition, msg_offset and msg_key; adds internal_id and the 46 fields under the
-    wide table's names. Decimals are rounded half away from zero to two places; dates and
+    wide table's names. Decimals, of any length, are rounded half away from zero to two places; dates and
     strings stay as received.
 
     Each message is parsed once, straight into one VARIANT per field; the type names are taken
@@ -80,7 +95,7 @@ def decode(messages: DataFrame) -> DataFrame:
     """
     keep = ["msg_partition", "msg_offset", "msg_key"]
     parsed = messages.select(
-        *keep, F.from_json("msg_value", _PARSE_SCHEMA, _STRICT_JSON).alias("_m"),
+        *keep, "msg_value", F.from_json("msg_value", _PARSE_SCHEMA, _STRICT_JSON).alias("_m"),
         # A parser stops at the end of the first object; as an array, the whole text must be one.
         F.expr("coalesce(json_array_length(concat('[', msg_value, ']')), 0) = 1").alias("_alone"))
     iid_field = Field("internal_id", "id", json="internalId")
@@ -90,7 +105,7 @@ def decode(messages: DataFrame) -> DataFrame:
         f"(_alone AND _m IS NOT NULL AND _m.{_CORRUPT} IS NULL) AS _is_object",
         *[f"_m.{f.json} AS `_v_{n}`" for n, f in fields.items()],
         *[f"schema_of_variant(_m.{f.json}) AS `_k_{n}`" for n, f in fields.items()],
-        *[f"try_variant_get(_m.{f.json}, '$', '{_target_type(f)}') AS `_x_{n}`" for n, f in fields.items()],
+        *[f"{_value_sql(f)} AS `_x_{n}`" for n, f in fields.items()],
     )
     checked = {n: _checked_sql(f, n) for n, f in fields.items()}
     missing = [checked[n][1] for n, f in fields.items() if not f.optional]

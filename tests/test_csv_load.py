@@ -184,3 +184,13 @@ def test_published_decimals_equal_their_text(spark, sf0001, tmp_path):
            for r in out["messages"].collect()}
     assert got == {i: Decimal(t) for i, t in enumerate(texts, start=1)}
     assert spark.read.parquet(str(tmp_path / "published/summary")).first().published == len(texts)
+
+
+def test_long_decimals_are_rounded_once(spark):
+    from pyspark.sql import functions as F
+
+    from kennel.functions.parsing import parse_money
+
+    rows = [("1.00499" + "9" * 42, "1.00"), ("1.005" + "0" * 45, "1.01"), ("-0.005", "-0.01"), ("12.3", "12.30"), ("1e2", "100.00"), ("1,5", None)]
+    got = spark.createDataFrame(rows, "text string, want string").select(parse_money(F.col("text")).cast("string"), "want").collect()
+    assert all(have == want for have, want in got)

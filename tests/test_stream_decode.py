@@ -87,3 +87,20 @@ def test_only_a_single_json_object_is_accepted(spark, sf0001):
                   F.translate("msg_value", '"', "'"), F.regexp_replace("msg_value", '"saleQuantity":[0-9]+', '"saleQuantity":NaN')):
         assert decode(row.withColumn("msg_value", value)).first().reason == "malformed"
     assert decode(row).first().reason is None
+
+
+def test_decimals_of_any_length_are_rounded_from_their_text(spark, sf0001):
+    from decimal import Decimal
+
+    from pyspark.sql import functions as F
+
+    numbers = {"1.00499" + "9" * 42: "1.00", "1.005" + "0" * 45: "1.01", "-1.00500" + "0" * 40 + "1": "-1.01", "2.5e1": "25.00",
+               "12.345": "12.35", "9999999999.99" + "4" * 40: "9999999999.99", "7": "7.00", "1e-60": "0.00"}
+    good = D.decode(read_table(spark, sf0001, "sale_messages")).filter("reason is null").select("msg_partition", "msg_offset").first()
+    row = read_table(spark, sf0001, "sale_messages").filter(
+        (F.col("msg_partition") == good[0]) & (F.col("msg_offset") == good[1])).drop("msg_key")
+    # The same message with made-up prices.
+    priced = row.select("*", F.explode(F.array(*map(F.lit, numbers))).alias("msg_key")).withColumn(
+        "msg_value", F.regexp_replace("msg_value", F.lit('"saleTotalPrice":[^,}]+'), F.concat(F.lit('"saleTotalPrice":'), "msg_key")))
+    got = {r.msg_key: (r.reason, r.sale_total_price) for r in D.decode(priced).collect()}
+    assert got == {text: (None, Decimal(want)) for text, want in numbers.items()}
