@@ -16,8 +16,14 @@ def batch_path(root: str, table: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{table}/batch_id={batch_id}"
 
 
-def write_batch(df: DataFrame, root: str, table: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(batch_path(root, table, batch_id))
+def write_batch(df: DataFrame, root: str, table: str, batch_id: int, folders: list[str] | None = None) -> None:
+    """Store a batch's rows of a table, in subfolders by the given integer columns if any."""
+    path = batch_path(root, table, batch_id)
+    if folders and df.isEmpty():
+        # Without rows no subfolder would come about, nor a file that tells the table's columns.
+        df.drop(*folders).write.mode("overwrite").parquet("/".join([path, *(f"{c}=0" for c in folders)]))
+    else:
+        df.write.mode("overwrite").partitionBy(*(folders or [])).parquet(path)
 
 
 def read_all(spark: SparkSession, root: str, table: str) -> DataFrame | None:

@@ -7,8 +7,9 @@
 2. stages the decoded messages, cutting the batch's lineage;
 3. keeps the first valid message per internal id, by (msg_partition, msg_offset), with a
    min-aggregate (partial aggregation collapses replays of a hot id inside each task);
-4. drops ids already stored by earlier committed batches (anti-join against the fact, pruned
-   to the batch's id range), so replays change nothing and the first version wins;
+4. drops ids already stored by earlier committed batches, so replays change nothing and the first
+   version wins; facts are stored in folders by a hash of their id, and only the folders and the id range
+   that the batch has ids in are read;
 5. reports later messages whose sale values differ from the stored or first version;
 6. writes the six dimensions and the monthly totals, then the fact, and last a commit record of one row.
 
@@ -20,7 +21,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kennel.schema import DIMENSIONS, MONEY_SUM, STAR_WRITE_LEVELS
@@ -30,6 +31,8 @@ from kennel.streaming.decode import DECODED_FIELDS, decode, refused, valid
 FACT = "fact_sale"
 MARKER = "commits"
 STAR_TABLES = ["dim_customer_pet", "dim_customer", "dim_store", "dim_supplier", "dim_product", "dim_seller"]
+# Folders that the stored facts are dealt to by their id.
+BUCKET, BUCKETS = "_msg_bucket", 64
 SALE_VALUES = ["sale_date", "sale_quantity", "sale_total_price", "pet_category"]
 
 
@@ -55,6 +58,21 @@ def first_per_id(typed: DataFrame) -> DataFrame:
     return first.select("internal_id", *[F.col(f"_first.{c}").alias(c) for c in cols])
 
 
+def bucket_of(sale_id: str) -> Column:
+    return F.pmod(F.xxhash64(sale_id), F.lit(BUCKETS)).cast("int")
+
+
+def stored_sales(spark: SparkSession, root: str, batch_id: int, ids: DataFrame) -> DataFrame | None:
+    """Facts of earlier committed batches that may share an internal_id with ids; None if there can't be any."""
+    stored = batches.read_committed(spark, root, FACT, MARKER, before=batch_id)
+    found = ids.groupBy(bucket_of("internal_id").alias("bucket")).agg(
+        F.min("internal_id").alias("lo"), F.max("internal_id").alias("hi")).collect()  # BUCKETS rows at most
+    if stored is None or not found:
+        return None
+    return stored.filter(F.col(BUCKET).isin([r.bucket for r in found])
+                         & F.col("sale_id").between(min(r.lo for r in found), max(r.hi for r in found)))
+
+
 def project_tables(rows: DataFrame) -> dict[str, DataFrame]:
     """The seven row-keyed tables of new records, keyed by internal id."""
     iid = F.col("internal_id")
@@ -72,7 +90,8 @@ def project_tables(rows: DataFrame) -> dict[str, DataFrame]:
         iid.alias("sale_product_id"), iid.alias("sale_store_id"), iid.alias("sale_supplier_id"),
         "sale_quantity", "sale_total_price", "pet_category",
         F.col("msg_partition").alias("_msg_partition"), F.col("msg_offset").alias("_msg_offset"),
-    ).sortWithinPartitions("sale_id")
+        bucket_of("internal_id").alias(BUCKET),
+    ).repartition(BUCKET).sortWithinPartitions(BUCKET, "sale_id")
     return tables
 
 
@@ -108,10 +127,8 @@ class SnowflakeBatchWriter:
         staged = _typed(decoded)
         firsts = first_per_id(staged)
 
-        bounds = staged.agg(F.min("internal_id").alias("lo"), F.max("internal_id").alias("hi")).first()
-        stored = batches.read_committed(spark, root, FACT, MARKER, before=batch_id)
-        if stored is not None and bounds.lo is not None:
-            stored = stored.filter(F.col("sale_id").between(bounds.lo, bounds.hi))
+        stored = stored_sales(spark, root, batch_id, staged)
+        if stored is not None:
             new = firsts.join(stored.select(F.col("sale_id").alias("internal_id")), "internal_id", "left_anti")
             known = stored.select(
                 F.col("sale_id").alias("internal_id"), "_msg_partition", "_msg_offset",
@@ -146,7 +163,7 @@ class SnowflakeBatchWriter:
         levels = [[*STAR_WRITE_LEVELS[0], "monthly_sales"], *STAR_WRITE_LEVELS[1:]]
         with ThreadPoolExecutor(max_workers=self.parallel_jobs) as pool:
             for level in levels:
-                list(pool.map(lambda t: batches.write_batch(tables[t], root, t, batch_id), level))
+                list(pool.map(lambda t: batches.write_batch(tables[t], root, t, batch_id, [BUCKET] if t == FACT else None), level))
         batches.write_batch(spark.range(1).coalesce(1), root, MARKER, batch_id)
         # The batch is committed; its staged rows are no longer read.
         for table in ("staging", "staging_new"):

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 import time
 from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import brute_force as B
 from kennel.sources.streams import read_export_row_stream, read_message_stream
@@ -108,10 +110,10 @@ class CrashAfterDimensions(SL.SnowflakeBatchWriter):
             CrashAfterDimensions.crashed = True
             original = SL.batches.write_batch
 
-            def failing(df, root, table, bid):
+            def failing(df, root, table, bid, folders=None):
                 if table == SL.MARKER:
                     raise RuntimeError("simulated crash before the fact")
-                original(df, root, table, bid)
+                original(df, root, table, bid, folders)
 
             SL.batches.write_batch = failing
             try:
@@ -146,6 +148,21 @@ def test_snowflake_stream_restart_and_replay(spark, sf001, tmp_path):
     assert SL.read_table(spark, target, "dim_customer").count() == len(first)
 
 
+def test_only_the_folders_of_a_batch_s_ids_are_read(spark, sf0001, tmp_path):
+    stream = read_message_stream(spark, sf0001, file_glob="sale_messages.parquet")
+    SL.start_snowflake_load(stream, str(tmp_path / "out"), str(tmp_path / "ckpt")).awaitTermination()
+    fact = jobs.batches.read_all(spark, str(tmp_path / "out"), SL.FACT)
+    assert fact.filter(F.col(SL.BUCKET) != SL.bucket_of("sale_id")).isEmpty() and fact.select(SL.BUCKET).distinct().count() > 10
+    old = fact.agg(F.min("sale_id")).first()[0]
+    ids = spark.createDataFrame([(old,), (10**12,)], "internal_id bigint")
+    buckets = {r[0] for r in ids.select(SL.bucket_of("internal_id")).collect()}
+    stored = SL.stored_sales(spark, str(tmp_path / "out"), 1, ids)
+    assert {r[0] for r in stored.select(SL.BUCKET).distinct().collect()} <= buckets and not stored.filter(F.col("sale_id") == old).isEmpty()
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert re.search(rf"PartitionFilters: [^\n]*{SL.BUCKET}#\d+ (IN|=)", plan)
+    assert SL.stored_sales(spark, str(tmp_path / "out"), 1, ids.limit(0)) is None
+
+
 def test_fail_option_stops_on_a_refused_message(spark, sf0001, tmp_path):
     stream = read_message_stream(spark, sf0001, file_glob="sale_messages.parquet")
     q = SL.start_snowflake_load(stream, str(tmp_path / "out"), str(tmp_path / "ckpt"), on_error="fail")
