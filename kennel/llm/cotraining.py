@@ -2,39 +2,40 @@
 
 One view sees only the content of the text: the shapes of its words and how often they repeat. The
 other sees only what is known about the page: language, source, length and layout. A logistic
-classifier per view starts from the labelled documents. In each round it labels the unlabelled
-documents that it is surest of, and the other view learns from them. At the end both views are
-calibrated on labelled documents that neither has learnt from, and combined.
+classifier per view starts from the labelled documents. In each round it scores all unlabelled
+documents and labels those that it is surest of, and the other view learns from them. At the end both
+views are calibrated on labelled documents that neither has learnt from, and combined.
 
-Models are fitted on the driver from at most SAMPLE_DOCS labelled and as many unlabelled documents;
-every document is scored, in parallel.
+What the views see of a document is worked out once, from its whole text, and stored as a few hundred
+numbers. Models are fitted on the driver to at most SAMPLE_DOCS labelled documents and to HANDED_OVER
+unlabelled ones per view and round; scoring runs on the executors.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kennel.llm import words
-from kennel.llm.storage import stored
+from kennel.llm.storage import broadcast_if_small, stored
 from kennel.llm.workers import map_batches
 
 SAMPLE_DOCS = 3000
-# Longer texts are scored, but not learnt from.
-SAMPLE_CHARS = 50_000
 ROUNDS = 5
-# Share of the unlabelled pool that a view hands over in a round, split by the labels' proportions.
-HANDED_OVER = 0.05
+# Unlabelled documents that a view labels for the other in a round, split by the labels' proportions.
+HANDED_OVER = 300
 TEXT_BUCKETS = 256
 PAGE_BUCKETS = 64
 CACHE_WORDS = 1_000_000
+_VIEWS = (slice(0, TEXT_BUCKETS + 3), slice(TEXT_BUCKETS + 3, None))
+_WIDTH = TEXT_BUCKETS + 3 + PAGE_BUCKETS + 5
 
 _LETTERS, _DIGITS = re.compile(r"[^\W\d_]+"), re.compile(r"\d+")
 _shapes: dict[str, int] = {}
@@ -95,48 +96,103 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(views @ self.joint, -30, 30)))
 
 
-def co_train(views: list[np.ndarray], y: np.ndarray, pool: list[np.ndarray]) -> QualityModel:
-    """Fit both views to labels y (0 or 1) and to each other's surest guesses over the unlabelled pool."""
+def co_train(x: np.ndarray, y: np.ndarray, surest: Callable) -> QualityModel:
+    """Fit both views to labels y (0 or 1) of documents x and to each other's surest guesses.
+
+    surest(models, n_good, n_bad) gives, for each view, the unlabelled documents that its model is surest of
+    and their supposed labels. Without examples of both labels nothing tells documents apart: all score
+    near 0 if there are bad ones only, else near 1.
+    """
+    if len(np.unique(y)) < 2:
+        return QualityModel(np.zeros(x[:, _VIEWS[0]].shape[1]), np.zeros(x[:, _VIEWS[1]].shape[1]),
+                            np.array([-10.0 if len(y) and not y[0] else 10.0, 0, 0]))
     held = np.arange(len(y)) % 4 == 0
-    given = [(v[~held], y[~held]) for v in views]
-    free = np.ones(len(pool[0]), bool)
-    share = float(y.mean()) if len(y) else 0.5
+    given = [(x[~held], y[~held])] * 2
+    n_good = round(HANDED_OVER * float(y.mean()))
+    fitted = lambda: [logistic(known[:, view], labels) for view, (known, labels) in zip(_VIEWS, given)]
     for _ in range(ROUNDS):
-        models = [logistic(*g) for g in given]
-        for k in (0, 1):
-            guess = pool[k] @ models[k]
-            order = np.flatnonzero(free)[np.argsort(guess[free], kind="stable")]
-            n = int(HANDED_OVER * len(free))
-            good, bad = order[len(order) - int(n * share):], order[:int(n * (1 - share))]
-            good, bad = good[guess[good] > 0], bad[guess[bad] < 0]
-            x, labels = given[1 - k]
-            given[1 - k] = (np.vstack([x, pool[1 - k][good], pool[1 - k][bad]]),
-                            np.concatenate([labels, np.ones(len(good)), np.zeros(len(bad))]))
-            free[good] = free[bad] = False
-    content, page = (logistic(*g) for g in given)
-    both = np.column_stack([np.ones(held.sum()), views[0][held] @ content, views[1][held] @ page])
+        told = surest(fitted(), n_good, HANDED_OVER - n_good)
+        given = [(np.vstack([known, more]), np.concatenate([labels, guessed]))
+                 for (known, labels), (more, guessed) in zip(given, reversed(told))]
+    content, page = fitted()
+    both = np.column_stack([np.ones(held.sum()), *(x[held][:, view] @ w for view, w in zip(_VIEWS, (content, page)))])
     return QualityModel(content, page, logistic(both, y[held], 0.1))
 
 
+def _numbers(rows: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Both views of stored documents, side by side."""
+    return np.frombuffer(b"".join(rows.to_pylist()), np.float16).astype(np.float64).reshape(len(rows), _WIDTH)
+
+
+def stored_views(docs: DataFrame) -> DataFrame:
+    """text_key (a hash of the text) and both views of every document, as 16-bit numbers."""
+    def viewed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in words.slices(batch, "text"):
+                texts = part.column("text").to_pylist()
+                x = np.hstack([content_view(texts), page_view(texts, part.column("lang").to_pylist(), part.column("source").to_pylist())])
+                yield pa.RecordBatch.from_arrays([part.column("text_key"), pa.array([r.tobytes() for r in x.astype(np.float16)], pa.binary())],
+                                                 ["text_key", "views"])
+
+    text = F.coalesce("text", F.lit(""))
+    return stored(map_batches(docs.select(F.xxhash64(text).alias("text_key"), text.alias("text"), "lang", "source"), viewed,
+                              "text_key bigint, views binary"), "quality-views")
+
+
+class Unlabelled:
+    """Finds the documents that models are surest of, among all of a table of stored views."""
+
+    def __init__(self, pool: DataFrame):
+        self.pool, self.told = pool, np.zeros(0, np.int64)
+
+    def surest(self, models: list[np.ndarray], n_good: int, n_bad: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each view, its surest good and bad documents and their labels; copies count once, and none comes again."""
+        told, kinds = self.told, [(k, sign, n) for k in (0, 1) for sign, n in ((1, n_good), (-1, n_bad))]
+
+        def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held: list[pa.Table | None] = [None] * len(kinds)
+            for batch in batches:
+                keys = batch.column("text_key").to_numpy()
+                x = _numbers(batch.column("views"))
+                for at, (k, sign, n) in enumerate(kinds):
+                    guess = sign * (x[:, _VIEWS[k]] @ models[k])
+                    sure = np.flatnonzero((guess > 0) & ~np.isin(keys, told))
+                    rows = pa.table({"text_key": keys[sure], "guess": guess[sure], "views": batch.column("views").take(pa.array(sure))})
+                    rows = pa.concat_tables([rows, *([held[at]] if held[at] else [])])
+                    # The first of each key in order of certainty, up to n keys.
+                    order = np.lexsort((rows.column("text_key").to_numpy(), -rows.column("guess").to_numpy()))
+                    _, first = np.unique(rows.column("text_key").to_numpy()[order], return_index=True)
+                    held[at] = rows.take(pa.array(order[np.sort(first)[:n]]))
+            for at, rows in enumerate(held):
+                if rows:
+                    yield from rows.append_column("kind", pa.array(np.full(len(rows), at, np.int32))).combine_chunks().to_batches()
+
+        found = map_batches(self.pool, best, "text_key bigint, guess double, views binary, kind int")
+        found = found.groupBy("kind", "text_key").agg(F.max_by("views", "guess").alias("views"), F.max("guess").alias("guess"))
+        by_guess = Window.partitionBy("kind").orderBy(F.desc("guess"), "text_key")
+        most = F.when(F.col("kind") % 2 == 0, n_good).otherwise(n_bad)
+        top = found.withColumn("rank", F.row_number().over(by_guess)).filter(F.col("rank") <= max(n_good, n_bad)).filter(
+            F.col("rank") <= most).orderBy("kind", "rank").toArrow()
+        self.told = np.union1d(told, top.column("text_key").to_numpy())
+        kind, x = top.column("kind").to_numpy(), _numbers(top.column("views"))
+        return [(x[kind // 2 == k], 1.0 - kind[kind // 2 == k] % 2) for k in (0, 1)]
+
+
 def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Fit a model to documents (doc_id, text, lang, source) and labels (doc_id, quality 0 or 1).
 
-    Copies of a text count once, with the label that most of them have.
+    Labels are learnt from the SAMPLE_DOCS labelled texts with the lowest hashes, whatever their length. Copies
+    of a text count once, with the label that most of them have. Other labels than 0 and 1 are ignored.
     """
     labels = labels.filter("quality in (0, 1)").select("doc_id", "quality").distinct()
-    # Very long texts would fill the driver's memory and teach little, so the sample is drawn from the others.
-    short = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "lang", "source").filter(
-        F.length("text") < SAMPLE_CHARS)
-    both = stored(short.select("doc_id", F.xxhash64("text").alias("h")).join(labels, "doc_id", "left").groupBy("h").agg(
-        F.min("doc_id").alias("doc_id"), F.round(F.avg("quality")).alias("quality")), "quality-labels")
-    some = both.filter("quality is not null").orderBy("h").limit(SAMPLE_DOCS).unionByName(
-        both.filter("quality is null").orderBy("h").limit(SAMPLE_DOCS))
-    rows = short.join(F.broadcast(some), "doc_id").orderBy("h", "doc_id").toArrow()
-    texts = rows.column("text").to_pylist()
-    views = [content_view(texts), page_view(texts, rows.column("lang").to_pylist(), rows.column("source").to_pylist())]
-    y = rows.column("quality").to_numpy(zero_copy_only=False).astype(float)
-    known = ~np.isnan(y)
-    return co_train([v[known] for v in views], y[known], [v[~known] for v in views])
+    views = stored_views(docs)
+    known = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key")).join(labels, "doc_id").groupBy(
+        "text_key").agg(F.round(F.avg("quality")).alias("quality"))
+    known = stored(known, "quality-labels")
+    sample = views.join(F.broadcast(known.orderBy("text_key").limit(SAMPLE_DOCS)), "text_key").groupBy("text_key", "quality").agg(
+        F.min("views").alias("views")).orderBy("text_key").toArrow()
+    pool = stored(views.join(broadcast_if_small(known.select("text_key")), "text_key", "left_anti"), "quality-unlabelled")
+    return co_train(_numbers(sample.column("views")), sample.column("quality").to_numpy().astype(float), Unlabelled(pool).surest)
 
 
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:

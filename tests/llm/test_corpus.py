@@ -265,7 +265,7 @@ def test_copies_do_not_fill_the_training_samples(spark, monkeypatch):
     for module in (toxicity, cotraining):
         monkeypatch.setattr(module, "SAMPLE_DOCS", 6)
     monkeypatch.setattr(toxicity, "fit", lambda texts, toxic: texts)
-    monkeypatch.setattr(cotraining, "co_train", lambda views, y, pool: (views[1], pool[1]))
+    monkeypatch.setattr(cotraining, "co_train", lambda x, y, surest: (x, surest([np.r_[np.zeros(256), 1, 0, 0], np.zeros(69)], 6, 0)[0][0]))
     docs = spark.createDataFrame([(i, "w" * (1 + i % 24), "en", "a", i % 2) for i in range(480)],
                                  "doc_id int, text string, lang string, source string, label int")
     texts = toxicity.train(docs, docs.selectExpr("doc_id", "label as toxic"))
@@ -274,6 +274,37 @@ def test_copies_do_not_fill_the_training_samples(spark, monkeypatch):
         assert len(view) == len(np.unique(view, axis=0)) == 6
 
 
+def test_surest_documents_are_found_among_all(spark):
+    rng = np.random.default_rng(3)
+    docs = [(i, " ".join(rng.choice(["one", "Two", "3", "four!"], rng.integers(1, 40))), "en", "a") for i in range(300)]
+    views = cotraining.stored_views(spark.createDataFrame(docs + docs[:50], "doc_id int, text string, lang string, source string").repartition(5))
+    x = {r.text_key: np.frombuffer(r.views, np.float16).astype(float) for r in views.collect()}
+    models = [rng.normal(size=259), rng.normal(size=69)]
+    models[1] -= models[1].mean()
+    pool, told = cotraining.Unlabelled(views), set()
+    for _ in range(2):
+        found = pool.surest(models, 7, 12)
+        took = set()
+        for k, (view, model) in enumerate(zip(cotraining._VIEWS, models)):
+            guess = {key: v[view] @ model for key, v in x.items() if key not in told}
+            good = sorted((key for key in guess if guess[key] > 0), key=lambda key: (-guess[key], key))[:7]
+            bad = sorted((key for key in guess if guess[key] < 0), key=lambda key: (guess[key], key))[:12]
+            assert np.array_equal(found[k][0], np.array([x[key] for key in good + bad]).reshape(-1, 328))
+            assert found[k][1].tolist() == [1] * len(good) + [0] * len(bad)
+            took |= {*good, *bad}
+        told |= took
+    assert told
+
+
+def test_quality_without_examples_of_both_labels(spark):
+    docs = spark.createDataFrame([(1, "some text", "en", "a"), (2, None, None, None), (3, "", "en", None)], "doc_id int, text string, lang string, source string")
+    label = lambda *rows: spark.createDataFrame(rows, "doc_id int, quality int")
+    for labels, want in ((label(), 1), (label((1, 1)), 1), (label((1, 0), (2, 0)), 0), (label((9, 0), (1, 5)), 1)):
+        assert {(r.doc_id, r.predicted) for r in cotraining.score(docs, cotraining.train(docs, labels)).collect()} == {(i, want) for i in (1, 2, 3)}
+    none = docs.limit(0)
+    assert cotraining.score(none, cotraining.train(none, label())).count() == 0
+
+
 def test_nothing_is_toxic_without_toxic_examples(docs, rows):
     ids = docs.select("doc_id")
     for labels in (ids.limit(0).withColumn("toxic", F.lit(1)), ids.selectExpr("doc_id + 1000 as doc_id", "1 as toxic"),
