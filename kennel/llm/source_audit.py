@@ -24,11 +24,12 @@ from pyspark.sql import functions as F
 from kennel.llm import words
 from kennel.llm.storage import broadcast_if_small, stored
 from kennel.llm.workers import map_batches, map_groups
+from kennel.operators.keys import assign_sequence
 
-FIRST_BYTES = 4
+FIRST_BYTES = 8
 SCALE = 1_000_000_000
 # Frequencies compared in one task: terms of a block times sources of the language.
-BLOCK_CELLS = 1 << 21
+BLOCK_CELLS = 1 << 17
 # The bytes of letters: a to z and all that belong to characters beyond ASCII.
 _TERM = re.compile(rb"[a-z\x80-\xff]+")
 _LONG_TEXT = 1 << 20
@@ -113,9 +114,11 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top_terms: int = 10)
     empty result; other columns are ignored.
     """
     postings = stored(document_terms(docs), "document-terms")
-    kept = stored(frequent_terms(postings, min_docs), "frequent-terms")
-    counts = stored(postings.join(broadcast_if_small(kept), ["lang", "term"], "left_semi")
-                    .groupBy("lang", "source", "term").agg(F.sum("n").alias("n")), "source-terms")
+    # Terms are numbered in their order, so that counts and ranks work on numbers instead of texts.
+    kept = stored(assign_sequence(frequent_terms(postings, min_docs), [F.col("lang"), F.col("term")], "term_id", name="term-ids"),
+                  "frequent-terms")
+    counts = stored(postings.join(broadcast_if_small(kept), ["lang", "term"])
+                    .groupBy("lang", "source", "term_id").agg(F.sum("n").alias("n")), "source-terms")
     groups = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source")]).distinct()
     of_lang = groups.groupBy("lang").agg(F.count("*").alias("n_sources")).join(
         kept.groupBy("lang").agg(F.count("*").alias("n_terms")), "lang", "left").fillna(0, ["n_terms"])
@@ -123,20 +126,21 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top_terms: int = 10)
     groups = stored(groups.join(of_lang, "lang").join(totals, ["lang", "source"], "left").fillna(0, ["total"]), "sources")
     shares = counts.join(groups, ["lang", "source"]).withColumn("p", _share(F.col("n"), F.col("total"), F.col("n_terms")))
 
-    overall = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"))
+    overall = counts.groupBy("lang", "term_id").agg(F.sum("n").alias("lang_n"))
     lang_total = groups.groupBy("lang").agg(F.sum("total").alias("lang_total"))
-    terms = (shares.join(overall, ["lang", "term"]).join(lang_total, "lang")
+    above = (shares.join(overall, ["lang", "term_id"]).join(lang_total, "lang")
              .withColumn("q", _share(F.col("lang_n"), F.col("lang_total"), F.col("n_terms"))).filter("p > q")
-             .select("lang", "source", F.lit("term").alias("part"), F.col("term").cast("string").alias("item"),
-                     _gap(F.col("p"), F.col("q")).alias("value")))
-    by_value = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
-    terms = terms.withColumn("rank", F.row_number().over(by_value)).filter(F.col("rank") <= top_terms)
+             .select("lang", "source", "term_id", _gap(F.col("p"), F.col("q")).alias("value")))
+    by_value = lambda item: Window.partitionBy("lang", "source").orderBy(F.desc("value"), item)
+    above = above.withColumn("rank", F.row_number().over(by_value("term_id"))).filter(F.col("rank") <= top_terms)
+    terms = above.join(kept.select("term_id", "term"), "term_id").select(
+        "lang", "source", F.lit("term").alias("part"), F.col("term").cast("string").alias("item"), "value", "rank")
 
     others = groups.select("lang", F.col("source").alias("item"))
     pairs = groups.select("lang", "source").join(others, "lang").filter("source <> item")
     pairs = pairs.join(_pair_gaps(shares, groups), ["lang", "source", "item"], "left").select(
         "lang", "source", F.lit("pair").alias("part"), "item", F.coalesce("value", F.lit(0)).cast("bigint").alias("value"))
-    return pairs.withColumn("rank", F.row_number().over(by_value)).unionByName(terms)
+    return pairs.withColumn("rank", F.row_number().over(by_value("item"))).unionByName(terms)
 
 
 def _pair_gaps(shares: DataFrame, groups: DataFrame) -> DataFrame:
@@ -147,16 +151,16 @@ def _pair_gaps(shares: DataFrame, groups: DataFrame) -> DataFrame:
     """
     blocks = F.ceil(F.col("n_terms") * F.col("n_sources") / F.lit(BLOCK_CELLS)).cast("int")
     absent = groups.filter("n_terms > 0").select(
-        "lang", "source", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), F.lit(None).cast("binary").alias("term"),
+        "lang", "source", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), F.lit(None).cast("bigint").alias("term_id"),
         _share(F.lit(0), F.col("total"), F.col("n_terms")).alias("p"))
-    present = shares.select("lang", "source", F.pmod(F.xxhash64("term"), blocks).cast("int").alias("block"), "term", "p")
+    present = shares.select("lang", "source", F.pmod(F.xxhash64("term_id"), blocks).cast("int").alias("block"), "term_id", "p")
 
     def compared(table: pa.Table) -> pa.Table:
         lang = table.column("lang")[0].as_py()
         sources = table.column("source").combine_chunks().dictionary_encode()
-        terms = table.column("term").combine_chunks().dictionary_encode()
+        terms = table.column("term_id").combine_chunks().dictionary_encode()
         row, column = sources.indices.to_numpy(), terms.indices.to_numpy(zero_copy_only=False)
-        p, lacks = table.column("p").to_numpy(), table.column("term").is_null().to_numpy()
+        p, lacks = table.column("p").to_numpy(), table.column("term_id").is_null().to_numpy()
         names, n_terms = sources.dictionary, len(terms.dictionary)
         share = np.zeros((len(names), n_terms), np.int64)
         share[row[lacks]] = p[lacks][:, None]
