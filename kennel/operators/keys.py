@@ -23,7 +23,7 @@ _PART = "_seq_part"
 _POS = "_seq_pos"
 
 
-# Upper bound on range partitions for one numbering pass.
+# Range partitions that a numbering pass asks for at most, unless told otherwise.
 MAX_RANGE_PARTITIONS = 100_000
 _UNITS = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
 
@@ -38,28 +38,25 @@ def _as_int(value) -> int:
     return value if isinstance(value, int) else int(value.toString())
 
 
-def range_partitions(df: DataFrame, num_partitions: int | None = None) -> int:
+def range_partitions(df: DataFrame, num_partitions: int | None = None, most: int = MAX_RANGE_PARTITIONS) -> int:
     """Range partitions for numbering df: enough that each holds about one advisory partition.
 
     Adaptive execution cannot split an explicitly sized range repartition, so the count is
     taken from the optimizer's size estimate of df (at most the size of its inputs), never below
-    spark.sql.shuffle.partitions.
+    spark.sql.shuffle.partitions, and not above `most`.
     """
     if num_partitions:
         return num_partitions
     spark = df.sparkSession
     base = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    try:
-        target = _bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64MB"))
-        plan = df._jdf.queryExecution().optimizedPlan()
-        # Join estimates multiply their inputs when no column statistics exist, so the estimate is
-        # bounded by the total size of the plan's input relations.
-        leaves = plan.collectLeaves()
-        inputs = sum(_as_int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
-        size = min(_as_int(plan.stats().sizeInBytes()), inputs)
-    except Exception:
-        return base
-    return max(base, min(MAX_RANGE_PARTITIONS, -(-size // max(target, 1))))
+    target = _bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64MB"))
+    plan = df._jdf.queryExecution().optimizedPlan()
+    # Join estimates multiply their inputs when no column statistics exist, so the estimate is
+    # bounded by the total size of the plan's input relations.
+    leaves = plan.collectLeaves()
+    inputs = sum(_as_int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
+    size = min(_as_int(plan.stats().sizeInBytes()), inputs)
+    return max(base, min(most, -(-size // max(target, 1))))
 
 
 def assign_sequence(df: DataFrame, order: list[Column], out: str, start: int | Column = 1,

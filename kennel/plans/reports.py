@@ -6,6 +6,8 @@ report needs are read from parquet.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kennel.operators import repeats
@@ -17,76 +19,29 @@ def _wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "sale_records")
 
 
-def top10_products_by_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.top10_products_by_sales(_wide(spark, tables_dir))
-
-
-def revenue_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.revenue_by_category(_wide(spark, tables_dir))
-
-
-def product_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.product_ratings(_wide(spark, tables_dir))
-
-
-def top10_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.top10_customers(_wide(spark, tables_dir))
-
-
-def customers_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.customers_by_country(_wide(spark, tables_dir))
-
-
-def customer_avg_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.customer_avg_check(_wide(spark, tables_dir))
-
-
-def monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.monthly_sales(_wide(spark, tables_dir))
-
-
-def yearly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.yearly_sales(_wide(spark, tables_dir))
-
-
-def avg_order_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.avg_order_by_month(_wide(spark, tables_dir))
-
-
-def top5_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.top5_stores(_wide(spark, tables_dir))
-
-
-def sales_by_store_location(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.sales_by_store_location(_wide(spark, tables_dir))
-
-
-def store_avg_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.store_avg_check(_wide(spark, tables_dir))
-
-
-def top5_suppliers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.top5_suppliers(_wide(spark, tables_dir))
-
-
-def supplier_avg_price(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.supplier_avg_price(_wide(spark, tables_dir))
-
-
-def sales_by_supplier_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.sales_by_supplier_country(_wide(spark, tables_dir))
-
-
-def product_rating_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.product_rating_extremes(_wide(spark, tables_dir))
-
-
-def rating_vs_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.rating_vs_sales(_wide(spark, tables_dir))
-
-
-def most_reviewed_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.most_reviewed_products(_wide(spark, tables_dir))
+def _stored(report: Callable[[DataFrame], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """The report as a job over the stored wide table."""
+    return lambda spark, tables_dir: report(_wide(spark, tables_dir))
+
+
+top10_products_by_sales = _stored(R.top10_products_by_sales)
+revenue_by_category = _stored(R.revenue_by_category)
+product_ratings = _stored(R.product_ratings)
+top10_customers = _stored(R.top10_customers)
+customers_by_country = _stored(R.customers_by_country)
+customer_avg_check = _stored(R.customer_avg_check)
+monthly_sales = _stored(R.monthly_sales)
+yearly_sales = _stored(R.yearly_sales)
+avg_order_by_month = _stored(R.avg_order_by_month)
+top5_stores = _stored(R.top5_stores)
+sales_by_store_location = _stored(R.sales_by_store_location)
+store_avg_check = _stored(R.store_avg_check)
+top5_suppliers = _stored(R.top5_suppliers)
+supplier_avg_price = _stored(R.supplier_avg_price)
+sales_by_supplier_country = _stored(R.sales_by_supplier_country)
+product_rating_extremes = _stored(R.product_rating_extremes)
+rating_vs_sales = _stored(R.rating_vs_sales)
+most_reviewed_products = _stored(R.most_reviewed_products)
 
 
 def register_reports(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,12 +20,16 @@ RECOMMENDED_CONF: dict[str, str] = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "kennel",
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app_name: str = "kennel",
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with the recommended settings (for local runs and tests)."""
+    """Create or reuse a session with the recommended settings.
+
+    Without shuffle_partitions, a local session has eight and a cluster keeps its own setting.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions or master.startswith("local"):
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions or 8)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
