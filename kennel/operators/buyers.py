@@ -1,6 +1,6 @@
-"""What customers buy together and how long they stay.
+"""What customers buy together, how long they stay and how much they are worth.
 
-Both operators work on the stored fact. Ids need no dimension row, and rows without the ids or date
+All operators work on the stored fact. Ids need no dimension row, and rows without the ids or date
 that an operator needs are left out.
 """
 
@@ -9,12 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kennel.operators.keys import running_total
 from kennel.schema import MONEY_SUM
+from kennel.session import scratch_scope
 from kennel.sources.sinks import staged
 
 # Products of one customer that are paired in one task.
 PART_PRODUCTS = 1000
 
+# The measures that customers are scored by, and the columns of their scores.
+RFM_SCORES = {"last_sale_date": "recency_score", "number_of_sales": "frequency_score", "total_spent": "spending_score"}
+
 
 def also_bought(fact: DataFrame, top: int = 10, part_products: int = PART_PRODUCTS) -> DataFrame:
     """For every product, the products whose buyers overlap most with its own.
@@ -73,6 +78,33 @@ def cohort_retention(fact: DataFrame) -> DataFrame:
         "active_customers", (F.col("active_customers") / F.col("cohort_size")).alias("retention"), "total_revenue")
 
 
+def rfm_scores(fact: DataFrame) -> DataFrame:
+    """Every customer's last sale, number of sales and spending, each scored 1 (lowest fifth) to 5 (highest).
+
+    A score is 1 plus the whole part of 5 * L / N, for N customers of whom L have a strictly lower value, so
+    equal values have equal scores. Sales without a customer or date are left out; null prices add nothing.
+
+    Customers are never ranked one by one. Each measure's values are counted, and the lowest value of each
+    score is read off their running total: four bounds a measure, however many customers there are.
+    """
+    spark = fact.sparkSession
+    customers = staged(
+        fact.filter("sale_customer_id is not null and sale_date is not null")
+        .groupBy(F.col("sale_customer_id").alias("customer_id"))
+        .agg(F.max("sale_date").alias("last_sale_date"), F.count("*").alias("number_of_sales"),
+             F.coalesce(F.sum("sale_total_price"), F.lit(0)).cast(MONEY_SUM).alias("total_spent")), "customers")
+    total = customers.count()
+    scores = {}
+    with scratch_scope(spark):
+        for measure, score in RFM_SCORES.items():
+            values = customers.groupBy(measure).agg(F.count("*").alias("n"))
+            below = running_total(values, [F.col(measure)], "n", "upto", name=measure).withColumn("lower", F.col("upto") - F.col("n"))
+            bounds = below.agg(*[F.min(F.when(5 * F.col("lower") >= fifth * total, F.col(measure))) for fifth in range(1, 5)]).first()
+            reached = [(F.col(measure) >= F.lit(bound)).cast("int") for bound in bounds if bound is not None]
+            scores[score] = sum(reached, F.lit(1))
+    return customers.select("*", *[value.alias(score) for score, value in scores.items()])
+
+
 # The same results as DuckDB statements over the stored fact.
 ALSO_BOUGHT_SQL = """
 WITH bought AS (SELECT DISTINCT sale_customer_id AS c, sale_product_id AS p FROM sale_fact
@@ -98,3 +130,13 @@ SELECT strftime(cohort, '%Y-%m') AS cohort_month, date_diff('month', cohort, m):
        sum(sale_total_price)::DECIMAL(22,2) AS total_revenue
 FROM sales JOIN won USING (c) JOIN sizes USING (cohort) GROUP BY cohort, m
 """
+
+RFM_SCORES_SQL = """
+WITH customers AS (SELECT sale_customer_id AS customer_id, max(sale_date) AS last_sale_date, count(*) AS number_of_sales,
+                          coalesce(sum(sale_total_price), 0)::DECIMAL(22,2) AS total_spent
+                   FROM sale_fact WHERE sale_customer_id IS NOT NULL AND sale_date IS NOT NULL GROUP BY ALL)
+SELECT *, (1 + 5 * (rank() OVER (ORDER BY last_sale_date) - 1) // count(*) OVER ())::INT AS recency_score,
+       (1 + 5 * (rank() OVER (ORDER BY number_of_sales) - 1) // count(*) OVER ())::INT AS frequency_score,
+       (1 + 5 * (rank() OVER (ORDER BY total_spent) - 1) // count(*) OVER ())::INT AS spending_score
+FROM customers
+"""

@@ -5,11 +5,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kennel.operators import buyers, entities, quality
+from kennel.operators import buyers, discounts, entities, forecast, quality
 from kennel.operators import snowflake as S
 from kennel.schema import STAR_WRITE_LEVELS
 from kennel.session import scratch_scope, work_dir
-from kennel.sources.sinks import read_back, write_tables
+from kennel.sources.sinks import read_back, staged, write_tables
 from kennel.sources.tables import read_star, read_table
 
 
@@ -95,3 +95,31 @@ def product_also_bought(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many customers won in each month keep buying, and what they spend."""
     return buyers.cohort_retention(read_table(spark, tables_dir, "sale_fact"))
+
+
+def customer_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every customer scored by how recently, how often and for how much they buy."""
+    return buyers.rfm_scores(read_table(spark, tables_dir, "sale_fact"))
+
+
+def seller_discount_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each seller gave away, next to what is usual for the same products."""
+    return discounts.seller_discounts(_wide(spark, tables_dir), read_table(spark, tables_dir, "seller_dim"))
+
+
+def forecast_demand(fact: DataFrame, target_dir: str) -> DataFrame:
+    """Store each product's forecasts for the year after the latest sale month; return those for the last twelve months.
+
+    The latter are learnt from earlier sales only and stand next to what was sold. Without dated sales both
+    are empty.
+    """
+    demand = staged(forecast.monthly_demand(fact), "demand")
+    last = forecast.last_month(demand) or 0
+    forecast.forecast_year(demand, last + 1).select(
+        "product_id", forecast.month_text("month").alias("forecast_month"), "forecast_quantity").write.mode("overwrite").parquet(target_dir)
+    return forecast.tested_forecasts(demand, last + 1 - forecast.YEAR)
+
+
+def product_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecasts of monthly demand per product for the last twelve months, next to what was sold."""
+    return forecast_demand(read_table(spark, tables_dir, "sale_fact"), work_dir(spark, "demand-forecast"))

@@ -17,7 +17,7 @@ from kennel.sources.sinks import read_back
 from kennel.schema import WIDE_SCHEMA
 from kennel.sources.streams import MESSAGE_SCHEMA, read_export_row_stream, read_message_stream
 from kennel.sources.tables import read_table
-from kennel.streaming import batches
+from kennel.streaming import batches, sale_history
 from kennel.streaming import snowflake_load as SL
 from kennel.streaming.decode import decode, decoded_records, refused
 from kennel.streaming.wide_ingest import read_wide, start_wide_ingest
@@ -149,3 +149,11 @@ def publish_records(wide: DataFrame, target: str, fmt: str = "parquet",
 
 def stream_publish_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_records(read_table(spark, tables_dir, "sale_records"), work_dir(spark, "publish"))
+
+
+def stream_sale_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each sale in the message stream, with the columns that changed."""
+    target = work_dir(spark, "sale-history")
+    sale_history.start_sale_history(_messages(spark, tables_dir), target, f"{target}/_checkpoint").awaitTermination()
+    stored = sale_history.stored_messages(spark, target)
+    return sale_history.sale_versions(sale_history.valid_messages(_no_messages(spark)) if stored is None else stored)

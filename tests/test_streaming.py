@@ -227,6 +227,7 @@ def test_stream_jobs_on_an_empty_folder(spark, tmp_path):
     empty = str(tmp_path)
     for job, cols in [(jobs.stream_snowflake_load, 10), (jobs.stream_dim_insert_if_absent, 8),
                       (jobs.stream_fact_conflicts, 3), (jobs.stream_monthly_sales, 5),
-                      (jobs.stream_decode_records, 49), (jobs.stream_quarantine, 4), (jobs.stream_wide_ingest, 51)]:
+                      (jobs.stream_decode_records, 49), (jobs.stream_quarantine, 4), (jobs.stream_wide_ingest, 51),
+                      (jobs.stream_sale_versions, 12)]:
         out = job(spark, empty)
         assert out.count() == 0 and len(out.columns) == cols, job.__name__
