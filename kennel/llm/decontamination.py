@@ -102,12 +102,14 @@ def _leaks_by_shingles(docs: DataFrame, items: DataFrame, length: int, similarit
         F.collect_set(F.struct("first_word", "n_words")).alias("windows")), "leak-documents")
     mine = wanted.withColumnsRenamed({"doc_id": "wanted_id", "text_key": "wanted_key"})
     texts = (docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-             .join(broadcast_if_small(mine), F.col("doc_id").eqNullSafe(F.col("wanted_id")) & (F.col("text_key") == F.col("wanted_key")))
+             .join(broadcast_if_small(mine, F.size("windows")), F.col("doc_id").eqNullSafe(F.col("wanted_id")) & (F.col("text_key") == F.col("wanted_key")))
              .select("doc_id", "text_key", "windows", word_hashes(F.col("text")).alias("words")))
     cut = texts.withColumn("shingles", shingles_of("words", length)).select(
         "doc_id", "text_key", "shingles", F.explode("windows").alias("w")).select(
         "doc_id", "text_key", "w.first_word", "w.n_words",
         F.expr(f"slice(shingles, w.first_word + 1, w.n_words - {length - 1})").alias("window_shingles"))
+    # Text that repeats itself has many equal windows in a document; the last one stands for all.
+    cut = cut.groupBy("doc_id", "text_key", "n_words", "window_shingles").agg(F.max("first_word").alias("first_word"))
     cut = stored(cut.withColumn("print", simhash("window_shingles")), "leak-prints")
 
     near = [m for m in range(1 << BLOCK_BITS) if m.bit_count() <= RADIUS // BLOCKS]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kennel.session import work_dir
@@ -23,12 +23,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(df: DataFrame) -> DataFrame:
+def broadcast_if_small(df: DataFrame, values: Column | None = None) -> DataFrame:
     """df, marked for broadcast if it has few rows; otherwise joins shuffle it to its partners.
 
-    df must be a stored table of narrow rows: its rows are counted from file footers.
+    df must be a stored table. Its rows are counted from file footers; where they hold arrays, `values` tells how
+    many narrow rows each one counts for.
     """
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+    size = df.count() if values is None else df.agg(F.sum(values)).first()[0] or 0
+    return F.broadcast(df) if size <= BROADCAST_ROWS else df
 
 
 def free_name(df: DataFrame, name: str) -> str:

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -195,6 +196,32 @@ def test_leaks_are_found_and_clean_documents_kept(spark, docs, rows):
     assert decontamination.find_leaks(docs, bench.limit(0)).count() == 0
 
 
+def _window_similarities(text: str, item: str) -> list[float]:
+    words, wanted = text.split(), item.split()
+    runs = lambda w: Counter(tuple(w[k:k + 5]) for k in range(len(w) - 4))
+    b, windows = runs(wanted), (runs(words[at:at + len(wanted)]) for at in range(max(1, len(words) - len(wanted) + 1)))
+    return [(a & b).total() / ((a | b).total() or 1) for a in windows]
+
+
+def test_near_copies_and_repetitive_texts_equal_brute_force(spark):
+    rng = random.Random(11)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(4))
+    items = [" ".join(word() for _ in range(n)) for n in (20, 45, 80)] + [" ".join(["ha"] * 30), " ".join(["tick", "tock"] * 12)]
+    texts = [" ".join(["ha"] * 400), " ".join(["ha"] * 12), "so " + " ".join(["tick", "tock"] * 90) + " stop"]
+    for item in items[:3] * 5:
+        copy = item.split()
+        for _ in range(rng.randint(0, 2)):
+            copy[rng.randrange(len(copy))] = word()
+        texts.append(" ".join([*(word() for _ in range(rng.randint(0, 30))), *copy, *(word() for _ in range(9))]))
+    found = decontamination.find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"),
+                                       spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")).collect()
+    windows = {(d, i): _window_similarities(text, item) for d, text in enumerate(texts) for i, item in enumerate(items)}
+    assert {(r.doc_id, r.item_id): r.similarity for r in found} == {k: max(v) for k, v in windows.items() if max(v) >= 0.8}
+    # Several windows may be equally similar; the one that is named is among them.
+    assert all(windows[r.doc_id, r.item_id][r.first_word] == r.similarity for r in found)
+    assert 5 < len(found) < len(texts)
+
+
 def test_token_files_round_trip(spark, docs, rows, tmp_path):
     from tokenizers import Tokenizer
 
