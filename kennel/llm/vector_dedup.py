@@ -3,9 +3,10 @@
 Unit vectors are turned to their principal axes, which gather most of a product in the leading
 dimensions. Two vectors of cosine t lie within sqrt(2 - 2t) of each other, so on the first axis only
 equal or adjacent cells of that width can hold a pair. Cells are cut into blocks, and each pair of
-blocks is a task, so a large label or cell is spread over many.
+blocks is a task, so a large label or cell is spread over many. Blocks are as large as memory allows, as
+every vector is sent once for each block that its own meets.
 
-In a task the products grow over the leading dimensions. The rest of a product is at most the product
+A task compares its blocks tile by tile. In a tile the products grow over the leading dimensions. The rest of a product is at most the product
 of the two remaining norms; a pair is dropped once even that cannot reach the threshold. What is left
 is compared exactly in the original coordinates. Equal vectors are compared once, as one class.
 """
@@ -25,10 +26,13 @@ from kennel.llm.components import connected_components
 from kennel.llm.storage import stored
 from kennel.llm.workers import map_batches, map_groups
 
-BLOCK = 1024
+# Numbers in the vectors of a block: 16,384 vectors of 64 dimensions, for instance.
+BLOCK_VALUES = 1 << 20
+TILE = 1024
 STEPS = (8, 16, 32, 64, 128, 256, 512, 1024)
 SLACK = 1e-9
 PAIRS_AT_ONCE = 100_000
+_NO_LINKS = pa.table({name: pa.array([], pa.int64()) for name in ("a", "b", "links")})
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -61,11 +65,18 @@ def principal_axes(vectors: DataFrame) -> dict[int, np.ndarray]:
             for d, part in total.groupby("size")}
 
 
-def similar_pairs(a: np.ndarray, b: np.ndarray, axes: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers (i, j) of all pairs of unit vectors in a and b with a product of `least` or more."""
-    turned = [x @ axes for x in (a, b)]
-    left = [np.sqrt(np.maximum(0, np.cumsum((x ** 2)[:, ::-1], axis=1)[:, ::-1])) for x in turned]
-    left = [np.column_stack([x, np.zeros(len(x))]) for x in left]
+class Tile:
+    """Some unit vectors, turned to their principal axes, and the norms of what is left from each dimension on."""
+
+    def __init__(self, rows: np.ndarray, x: np.ndarray, axes: np.ndarray):
+        self.rows, self.x, self.turned = rows, x[rows], x[rows] @ axes
+        left = np.sqrt(np.maximum(0, np.cumsum((self.turned ** 2)[:, ::-1], axis=1)[:, ::-1]))
+        self.left = np.column_stack([left, np.zeros(len(rows))])
+
+
+def similar_pairs(one: Tile, two: Tile, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Places (i, j) in the two tiles of all pairs with a product of `least` or more."""
+    a, b, turned, left = one.x, two.x, (one.turned, two.turned), (one.left, two.left)
     steps = [s for s in STEPS if s < a.shape[1]] + [a.shape[1]]
     sums = turned[0][:, :steps[0]] @ turned[1][:, :steps[0]].T
     i, j = np.nonzero(sums + np.outer(left[0][:, steps[0]], left[1][:, steps[0]]) >= least - SLACK)
@@ -81,7 +92,27 @@ def similar_pairs(a: np.ndarray, b: np.ndarray, axes: np.ndarray, least: float)
     return (np.concatenate([x for x, _ in found]), np.concatenate([y for _, y in found])) if found else (i, j)
 
 
-def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
+def _links(one: Tile, two: Tile, same: bool, copies: np.ndarray, keys: np.ndarray, least: float) -> pa.Table:
+    """For each vector with a link between the tiles: its key a, that of a vector it reaches, b, and its number of links."""
+    i, j = similar_pairs(one, two, least)
+    if same:
+        i, j = i[i < j], j[i < j]
+    if not len(i):
+        return _NO_LINKS
+    rows = one.rows if same else np.concatenate([one.rows, two.rows])
+    j = j if same else j + len(one.rows)
+    links = np.bincount(i, copies[rows[j]], len(rows)) + np.bincount(j, copies[rows[i]], len(rows))
+    root, before = np.arange(len(rows)), None
+    while before is None or (root != before).any():
+        before = root.copy()
+        np.minimum.at(root, i, before[j])
+        np.minimum.at(root, j, before[i])
+        root = root[root]
+    some = links > 0
+    return pa.table({"a": keys[rows[some]], "b": keys[rows[root[some]]], "links": links[some].astype(np.int64)})
+
+
+def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, block_values: int = BLOCK_VALUES, tile: int = TILE) -> DataFrame:
     """One row per vector: vec_id, n_links, component_id and kept, from columns vec_id, embedding and label.
 
     Vectors with equal labels and a cosine of `least` or more are linked. n_links counts a vector's
@@ -111,7 +142,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame
     placed = stored(map_batches(classes, celled, StructType([*classes.schema, StructField("cell", LongType())])), "vector-cells")
     # A unit vector's coordinate lies in [-1, 1], so a label has at most 2 / reach + 2 cells.
     line = Window.partitionBy("label", "size").orderBy("cell")
-    cells = placed.groupBy("label", "size", "cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    cells = placed.groupBy("label", "size", "cell").agg(F.ceil(F.count("*") * F.col("size") / block_values).cast("int").alias("blocks"))
     beside = lambda step: F.when(step("cell").over(line) == F.col("cell") + (1 if step is F.lead else -1), step("blocks").over(line))
     cells = cells.select("*", F.coalesce(beside(F.lead), F.lit(0)).alias("above"), F.coalesce(beside(F.lag), F.lit(0)).alias("below"))
     tasks = F.expr("""concat(
@@ -126,21 +157,15 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame
         x, keys = _unit(_matrix(group.column("embedding"))), group.column("key").to_numpy()
         copies = group.column("copies").to_numpy()
         cell, block = group.column("cell").to_numpy(), group.column("block").to_numpy()
-        one = np.flatnonzero((cell == task["c"]) & (block == task["a"]))
-        two = np.flatnonzero((cell == task["d"]) & (block == task["b"]))
-        i, j = similar_pairs(x[one], x[two], axes[x.shape[1]], least)
-        i, j = one[i], two[j]
-        if (task["c"], task["a"]) == (task["d"], task["b"]):
-            i, j = i[i < j], j[i < j]
-        links = np.bincount(i, copies[j], len(keys)) + np.bincount(j, copies[i], len(keys))
-        root, before = np.arange(len(keys)), None
-        while before is None or (root != before).any():
-            before = root.copy()
-            np.minimum.at(root, i, before[j])
-            np.minimum.at(root, j, before[i])
-            root = root[root]
-        some = links > 0
-        return pa.table({"a": keys[some], "b": keys[root[some]], "links": links[some].astype(np.int64)})
+
+        def tiles(c: int, b: int) -> list[Tile]:
+            rows = np.flatnonzero((cell == c) & (block == b))
+            return [Tile(rows[k:k + tile], x, axes[x.shape[1]]) for k in range(0, len(rows), tile)]
+
+        one, alone = tiles(task["c"], task["a"]), (task["c"], task["a"]) == (task["d"], task["b"])
+        two = one if alone else tiles(task["d"], task["b"])
+        found = [_links(a, b, a is b, copies, keys, least) for k, a in enumerate(one) for b in (two[k:] if alone else two)]
+        return pa.concat_tables(found) if found else _NO_LINKS
 
     found = stored(map_groups(dealt, ["label", "size", "task"], compare, "a bigint, b bigint, links bigint"), "vector-links")
     joined = connected_components(found.select("a", "b"))

@@ -163,8 +163,11 @@ def test_similar_vectors_equal_brute_force(spark):
         for a, b in zip(*np.nonzero(link)):
             group[a] = group[b] = min(group[a], group[b])
     want = {i: (int(link[i].sum()), int(group[i])) for i in range(len(x))} | {i: (0, i) for i in range(90, 95)}
-    got = vector_dedup.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>, label int"))
-    assert {r.vec_id: (r.n_links, r.component_id) for r in got.collect()} == want
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>, label int")
+    # In one block and tile, in several tiles, and in several blocks.
+    for sizes in ({}, {"tile": 2}, {"tile": 2, "block_values": 48}):
+        got = vector_dedup.near_duplicate_vectors(vectors, **sizes)
+        assert {r.vec_id: (r.n_links, r.component_id) for r in got.collect()} == want
 
 
 def test_shards_are_a_gapless_permutation(docs, rows, empty):
