@@ -9,6 +9,14 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(tables_dir: str, name: str) -> str:
+    """The path by which a stream reads a stored table, be it one file or a folder of files.
+
+    Given a plain path, a stream expects a folder; a pattern may match either.
+    """
+    return table_path(tables_dir, name)[:-1] + "[t]"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One stored table. Column pruning and filters reach the parquet scan."""
     return spark.read.parquet(table_path(tables_dir, name))

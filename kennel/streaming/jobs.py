@@ -16,7 +16,7 @@ from kennel.session import work_dir
 from kennel.sources.sinks import read_back
 from kennel.schema import WIDE_SCHEMA
 from kennel.sources.streams import MESSAGE_SCHEMA, read_export_row_stream, read_message_stream
-from kennel.sources.tables import read_table
+from kennel.sources.tables import read_table, stream_path
 from kennel.streaming import batches, sale_history
 from kennel.streaming import snowflake_load as SL
 from kennel.streaming.decode import decode, decoded_records, refused
@@ -24,12 +24,16 @@ from kennel.streaming.wide_ingest import read_wide, start_wide_ingest
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_message_stream(spark, tables_dir, file_glob="sale_messages.parquet")
+    return read_message_stream(spark, stream_path(tables_dir, "sale_messages"))
 
 
 def _no_messages(spark: SparkSession) -> DataFrame:
-    """Decoded rows of an empty topic: the shapes of every output when nothing has arrived."""
-    return decode(spark.createDataFrame([], MESSAGE_SCHEMA))
+    """Decoded rows of an empty topic: the shapes of every output when nothing has arrived.
+
+    Only the columns are taken from decoding. Its many expressions, repeated in every later step, would
+    take hundreds of megabytes to plan.
+    """
+    return spark.createDataFrame([], decode(spark.createDataFrame([], MESSAGE_SCHEMA)).schema)
 
 
 def _empty_load_table(spark: SparkSession, table: str) -> DataFrame:
@@ -122,7 +126,7 @@ def stream_monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_wide_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export rows streamed into the typed wide table."""
     target = work_dir(spark, "stream-wide")
-    rows = read_export_row_stream(spark, tables_dir, file_glob="sale_csv_rows.parquet")
+    rows = read_export_row_stream(spark, stream_path(tables_dir, "sale_csv_rows"))
     start_wide_ingest(rows, target, f"{target}/_checkpoint").awaitTermination()
     out = read_wide(spark, target)
     return spark.createDataFrame([], WIDE_SCHEMA) if out is None else out

@@ -231,3 +231,21 @@ def test_stream_jobs_on_an_empty_folder(spark, tmp_path):
                       (jobs.stream_sale_versions, 12)]:
         out = job(spark, empty)
         assert out.count() == 0 and len(out.columns) == cols, job.__name__
+
+
+def test_stream_jobs_read_tables_stored_as_folders(spark, sf0001, tmp_path):
+    for name in ("sale_messages", "sale_csv_rows"):
+        table = pq.read_table(f"{sf0001}/{name}.parquet")
+        folder = tmp_path / f"{name}.parquet"
+        folder.mkdir()
+        for k in range(2):
+            pq.write_table(table.slice(k * (table.num_rows // 2), table.num_rows if k else table.num_rows // 2), folder / f"part-{k}.parquet")
+    for job in (jobs.stream_sale_versions, jobs.stream_quarantine, jobs.stream_wide_ingest):
+        rows = lambda tables: sorted(job(spark, tables).drop("created_at").collect(), key=str)
+        want = rows(sf0001)
+        assert want and rows(str(tmp_path)) == want, job.__name__
+
+
+def test_an_empty_topic_needs_no_decoding(spark):
+    # Decoding left in the plan would be repeated in every later step, at the cost of the driver's memory.
+    assert "from_json" not in jobs._no_messages(spark)._jdf.queryExecution().analyzed().toString()
