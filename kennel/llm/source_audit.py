@@ -1,10 +1,7 @@
 """How far the sources of a language differ in their words.
 
-Only terms found in enough documents of a language are compared. They are found by refining prefixes:
-the distinct documents of every prefix of a few bytes are counted, prefixes in too few documents are
-dropped with all terms under them, and the rest is looked at again with prefixes of twice the length,
-until only complete terms are left. A rare term is thus given up at its first bytes, and no table of
-all terms is ever made.
+Only terms found in enough documents of a language are compared. Terms are counted in groups of some
+thousand documents first, so that a term takes one row per group and source instead of one per document.
 
 Frequencies are smoothed and scaled to integers, and all arithmetic is on integers, so results do
 not depend on the order of rows.
@@ -12,8 +9,6 @@ not depend on the order of rows.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,69 +21,54 @@ from kennel.llm.storage import broadcast_if_small, stored
 from kennel.llm.workers import map_batches, map_groups
 from kennel.operators.keys import assign_sequence
 
-FIRST_BYTES = 8
 SCALE = 1_000_000_000
 # Frequencies compared in one task: terms of a block times sources of the language.
 BLOCK_CELLS = 1 << 17
-# The bytes of letters: a to z and all that belong to characters beyond ASCII.
-_TERM = re.compile(rb"[a-z\x80-\xff]+")
-_LONG_TEXT = 1 << 20
-_POSTING = {"lang": pa.string(), "source": pa.string(), "term": pa.binary(), "n": pa.int64(), "fresh": pa.int64()}
+# Bytes of text whose terms are counted together.
+GROUP_BYTES = 1 << 24
+# The bytes of terms, with A-Z lower-cased, and 0 for all others. Those from 128 belong to characters beyond ASCII.
+_LETTER = np.zeros(256, np.uint8)
+_LETTER[97:123] = _LETTER[65:91] = np.arange(97, 123)
+_LETTER[128:] = np.arange(128, 256)
 
 
-def document_terms(docs: DataFrame) -> DataFrame:
-    """One row per document and distinct term: lang, source, term, n (occurrences), fresh.
+def term_counts(docs: DataFrame, group_bytes: int = GROUP_BYTES) -> DataFrame:
+    """Terms of groups of documents: lang, source, term, n (occurrences), n_docs (documents that have it).
 
     A term is a longest run of ASCII letters and characters beyond ASCII, with A-Z lower-cased. Nulls are
-    empty texts. fresh is the shortest of the prefix lengths FIRST_BYTES, twice that, and so on, at which no
-    term before this one in the document has the same prefix.
+    empty texts. A term has one row for each source of a language in each group.
     """
-    def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in words.slices(batch, "text"):
-                owner, found, counts, fresh = [], [], [], []
-                for k, text in enumerate(part.column("text")):
-                    raw = bytes(text.as_buffer() or b"").lower()
-                    own = Counter(_TERM.findall(raw) if len(raw) < _LONG_TEXT else (m[0] for m in _TERM.finditer(raw)))
-                    before = b""
-                    for term in sorted(own):
-                        size = FIRST_BYTES
-                        while term[:size] == before[:size]:
-                            size *= 2
-                        fresh.append(size)
-                        before = term
-                        found.append(term)
-                        counts.append(own[term])
-                    owner += [k] * len(own)
-                rows = pa.array(owner, pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("lang").take(rows), part.column("source").take(rows), pa.array(found, pa.binary()),
-                     pa.array(counts, pa.int64()), pa.array(fresh, pa.int64())], list(_POSTING))
+            for part in words.slices(batch, "text", group_bytes):
+                data, ends = words.text_bytes(part.column("text"))
+                letters = _LETTER[data]
+                found, upto = words.runs(letters, letters > 0, ends, pa.binary())
+                found = found.dictionary_encode()
+                size = max(len(found.dictionary), 1)
+                pairs = np.repeat(np.arange(part.num_rows) * size, np.diff(upto))
+                pairs += found.indices.to_numpy()
+                pairs, n = np.unique(pairs, return_counts=True)
+                doc, term = np.divmod(pairs, size)
+                # Documents of one language and source share the number of the first of them.
+                places = pa.table({"lang": part.column("lang"), "source": part.column("source"), "row": np.arange(part.num_rows)})
+                first = places.group_by(["lang", "source"], use_threads=False).aggregate([("row", "min")])
+                own = places.join(first, ["lang", "source"], use_threads=False).sort_by("row").column("row_min").to_numpy()
+                total = pa.table({"row": own[doc], "term": term, "n": n}).group_by(["row", "term"], use_threads=False).aggregate(
+                    [("n", "sum"), ("n", "count")]).combine_chunks()
+                for rows in total.to_batches():
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column("lang").take(rows.column("row")), part.column("source").take(rows.column("row")),
+                         found.dictionary.take(rows.column("term")), rows.column("n_sum"), rows.column("n_count")],
+                        ["lang", "source", "term", "n", "n_docs"])
 
     texts = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", "lang", "source")])
-    return map_batches(texts, terms, "lang string, source string, term binary, n bigint, fresh bigint")
+    return map_batches(texts, counted, "lang string, source string, term binary, n bigint, n_docs bigint")
 
 
-def frequent_terms(postings: DataFrame, min_docs: int) -> DataFrame:
+def frequent_terms(counts: DataFrame, min_docs: int) -> DataFrame:
     """lang and term of all terms in at least min_docs documents of the language."""
-    kept, open_prefixes, size = None, None, FIRST_BYTES
-    while True:
-        prefix = lambda length: F.substring("term", 1, length)
-        # A document counts once for a prefix: by the first of its terms that has it.
-        rows = postings.filter((F.octet_length("term") < size) | (F.col("fresh") <= size))
-        if open_prefixes is not None:
-            rows = postings.filter(F.octet_length("term") >= size // 2).filter((F.octet_length("term") < size) | (F.col("fresh") <= size))
-            rows = rows.withColumn("stem", prefix(size // 2)).join(
-                broadcast_if_small(open_prefixes.withColumnRenamed("term", "stem")), ["lang", "stem"], "left_semi")
-        level = stored(rows.groupBy("lang", prefix(size).alias("term")).agg(F.count("*").alias("n_docs"))
-                       .filter(F.col("n_docs") >= min_docs).drop("n_docs"), "term-prefixes")
-        # Shorter than the prefix length: a complete term. As long: the start of longer terms, or one itself.
-        complete = level.filter(F.octet_length("term") < size)
-        kept = complete if kept is None else kept.unionByName(complete)
-        open_prefixes = level.filter(F.octet_length("term") == size)
-        if open_prefixes.isEmpty():
-            return kept
-        size *= 2
+    return counts.groupBy("lang", "term").agg(F.sum("n_docs").alias("n_docs")).filter(F.col("n_docs") >= min_docs).drop("n_docs")
 
 
 def _share(count: Column, total: Column, n_terms: Column) -> Column:
@@ -113,11 +93,11 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top_terms: int = 10)
     without frequent terms has pairs, and a language without any has pairs of value 0. An empty table gives an
     empty result; other columns are ignored.
     """
-    postings = stored(document_terms(docs), "document-terms")
+    found = stored(term_counts(docs), "term-counts")
     # Terms are numbered in their order, so that counts and ranks work on numbers instead of texts.
-    kept = stored(assign_sequence(frequent_terms(postings, min_docs), [F.col("lang"), F.col("term")], "term_id", name="term-ids"),
+    kept = stored(assign_sequence(frequent_terms(found, min_docs), [F.col("lang"), F.col("term")], "term_id", name="term-ids"),
                   "frequent-terms")
-    counts = stored(postings.join(broadcast_if_small(kept), ["lang", "term"])
+    counts = stored(found.join(broadcast_if_small(kept), ["lang", "term"])
                     .groupBy("lang", "source", "term_id").agg(F.sum("n").alias("n")), "source-terms")
     groups = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source")]).distinct()
     of_lang = groups.groupBy("lang").agg(F.count("*").alias("n_sources")).join(

@@ -84,12 +84,11 @@ def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Itera
         at = upto
 
 
-def word_bounds(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First byte and end of each word of all texts, and the n+1 offsets of the texts' words among them."""
-    gap = np.ones(len(data) + 1, bool)
-    gap[:-1] = _SPACE[data]
-    inside = ~gap[:-1]
-    gap[ends] = True  # a word ends where its text does
+def run_bounds(inside: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte and end of each unbroken run of marked bytes, and the n+1 offsets of the texts' runs among them."""
+    gap = np.ones(len(inside) + 1, bool)
+    np.logical_not(inside, out=gap[:-1])
+    gap[ends] = True  # a run ends where its text does
     stops = np.flatnonzero(inside & gap[1:]) + 1
     gap[1:] = ~inside
     gap[ends] = True
@@ -97,6 +96,24 @@ def word_bounds(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
     return begins, stops, np.searchsorted(begins, ends)
 
 
+def runs(data: np.ndarray, inside: np.ndarray, ends: np.ndarray, kind: pa.DataType,
+         cuts: np.ndarray | None = None) -> tuple[pa.Array, np.ndarray]:
+    """The unbroken runs of marked bytes as an Arrow array, and the n+1 offsets of the texts' runs among them.
+
+    Runs are also divided before the bytes at `cuts`.
+    """
+    begins, stops, _ = run_bounds(inside, ends if cuts is None else np.concatenate([ends, cuts]))
+    upto = np.searchsorted(begins, ends)
+    offsets = np.zeros(len(begins) + 1, np.int32)
+    np.cumsum(stops - begins, out=offsets[1:])
+    return pa.Array.from_buffers(kind, len(begins), [None, pa.py_buffer(offsets), pa.py_buffer(data[inside])]), upto
+
+
+def word_bounds(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte and end of each word of all texts, and the n+1 offsets of the texts' words among them."""
+    return run_bounds(~_SPACE[data], ends)
+
+
 def word_hashes(data: np.ndarray, ends: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of each word of all texts, and the n+1 offsets of the texts' words among them."""
     space = _SPACE[data]

@@ -80,6 +80,16 @@ def _differences(rows: list[tuple], min_docs: int, top: int) -> set[tuple]:
     return out
 
 
+def test_terms_are_counted_in_groups_of_documents(spark):
+    # Made up for the test: forty equal texts from two sources.
+    docs = spark.createDataFrame([("One two, TWO é", "en", f"s{k % 2}") for k in range(40)], "text string, lang string, source string")
+    want = {("en", f"s{k}", t.encode(), n * 20, 20) for k in (0, 1) for t, n in (("one", 1), ("two", 2), ("é", 1))}
+    assert {tuple(map(lambda v: bytes(v) if isinstance(v, bytearray) else v, r))
+            for r in source_audit.term_counts(docs.coalesce(1)).collect()} == want
+    small = source_audit.term_counts(docs.coalesce(1), group_bytes=30)
+    assert small.count() > len(want) and small.agg(F.sum("n"), F.sum("n_docs")).first() == (160, 120)
+
+
 @pytest.mark.parametrize("cells", [source_audit.BLOCK_CELLS, 40])
 def test_source_differences_equal_brute_force(spark, monkeypatch, cells):
     monkeypatch.setattr(source_audit, "BLOCK_CELLS", cells)
