@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +35,12 @@ CACHE_PIECES = 1_000_000
 # Pieces given to the tokenizer in one sequence.
 SEQUENCE = 256
 
+# Bytes of text whose pieces are looked up together.
+LOOKUP_BYTES = 1 << 24
+
+_LETTER = np.zeros(256, bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
+
 # For each control byte: the number of bytes, 1 to 4, of its four values.
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.int64) + 1
 
@@ -76,7 +81,7 @@ class Tokens:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.ids: dict[str, bytes] = {"": b""}
+        self.ids: dict[str, bytes] = {}
         alphabet = "abcdefghijklmnopqrstuvwxyz"
         self.caseless = self.tokenizer.encode(alphabet).ids == self.tokenizer.encode(alphabet.upper()).ids
         # Whether an id ends a word, in vocabularies that mark it.
@@ -115,12 +120,28 @@ class Tokens:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
+        ids, ends = self.encode_array(pa.array(texts, pa.string()))
+        return [ids[a:b].tobytes() for a, b in zip(ends, ends[1:])]
+
+    def encode_array(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The 32-bit ids of all texts in turn, and the n+1 offsets of the texts among them. Nulls are empty."""
         if len(self.ids) > CACHE_PIECES:
-            self.ids = {"": b""}
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        self.learn(set(chain.from_iterable(split)).difference(self.ids))
-        known = self.ids.__getitem__
-        return [b"".join(map(known, pieces)) for pieces in split]
+            self.ids = {}
+        data, ends = words.text_bytes(texts)
+        inside = (data != 0x20) & (data != 0x0A)
+        # As in learn(), a final full stop or comma after a letter is a piece of its own.
+        marks = np.flatnonzero((data == 0x2E) | (data == 0x2C))
+        last = np.append(~inside, True)
+        last[ends] = True
+        marks = marks[last[marks + 1] & _LETTER[data[marks - 1]]]
+        pieces, upto = words.runs(data, inside, ends, pa.string(), marks)
+        pieces = pieces.dictionary_encode()
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self.learn(set(distinct).difference(self.ids))
+        coded = list(map(self.ids.__getitem__, distinct))
+        offsets = np.cumsum([0, *map(len, coded)]) // 4
+        ids = pa.LargeListArray.from_arrays(offsets, np.frombuffer(b"".join(coded), "<u4")).take(pieces.indices)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[upto]
 
 
 _loaded: dict[str, Tokens] = {}
@@ -143,18 +164,19 @@ def write_tokens(docs: DataFrame, tokenizer: str, target: str) -> None:
     """
     docs = docs.select("doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    end = np.array([END_ID], "<u4").tobytes()
 
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = tokens_of(tokenizer)
         for batch in batches:
-            for part in words.slices(batch, "text"):
-                texts = tokens.encode(part.column("text").fill_null("").to_pylist())
-                coded = [np.frombuffer(t + end, "<u4") for t in texts]
-                width = "<u4" if any(len(c) and c.max() > 0xFFFF for c in coded) else "<u2"
+            for part in words.slices(batch, "text", LOOKUP_BYTES):
+                ids, ends = tokens.encode_array(part.column("text"))
+                ids = np.insert(ids, ends[1:], END_ID)
+                ends = ends + np.arange(len(ends))
+                ids = ids.astype("<u4" if ids.max() > 0xFFFF else "<u2")
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array([len(c) for c in coded], pa.int64()),
-                     pa.array([c.astype(width).tobytes() for c in coded], pa.binary())], ["doc_id", "n_tokens", "ids"])
+                    [part.column("doc_id"), pa.array(np.diff(ends)), pa.Array.from_buffers(
+                        pa.large_binary(), part.num_rows, [None, pa.py_buffer(ends * ids.itemsize), pa.py_buffer(ids)]).cast(pa.binary())],
+                    ["doc_id", "n_tokens", "ids"])
 
     coded = stored(map_batches(docs, tokenized, f"doc_id {kind}, n_tokens bigint, ids binary"), "token-ids")
     ids_of = _rank_ids(coded)
