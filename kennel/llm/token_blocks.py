@@ -14,10 +14,14 @@ no half-written one.
 from __future__ import annotations
 
 import os
+import string
+import unicodedata
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,16 +34,16 @@ from kennel.operators.keys import range_partitions, running_total
 END_ID = 1
 # Tokens in a block; a longer document has a block of its own.
 BLOCK_TOKENS = 1 << 18
-# Pieces of text whose ids a worker remembers.
-CACHE_PIECES = 1_000_000
+# Bytes of pieces and their ids that a worker remembers, some two million words.
+CACHE_BYTES = 1 << 26
 # Pieces given to the tokenizer in one sequence.
 SEQUENCE = 256
 
 # Bytes of text whose pieces are looked up together.
 LOOKUP_BYTES = 1 << 24
 
-_LETTER = np.zeros(256, bool)
-_LETTER[[*range(65, 91), *range(97, 123)]] = True
+# Kinds of ASCII characters between which words are cut.
+LETTER, MARK = 1, 2
 
 # For each control byte: the number of bytes, 1 to 4, of its four values.
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.int64) + 1
@@ -73,7 +77,8 @@ class Tokens:
     """Ids of texts by a tokenizer file that drops white space, with a memory for recurring words.
 
     Such a tokenizer never joins what a blank or line feed separates, so a text's ids are those of
-    its pieces in turn, and each distinct piece is tokenized once.
+    its pieces in turn, and each distinct piece is tokenized once. Words are also cut where the
+    tokenizer always divides letters from the marks and digits around them.
     """
 
     def __init__(self, path: str) -> None:
@@ -81,42 +86,76 @@ class Tokens:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.ids: dict[str, bytes] = {}
         alphabet = "abcdefghijklmnopqrstuvwxyz"
         self.caseless = self.tokenizer.encode(alphabet).ids == self.tokenizer.encode(alphabet.upper()).ids
         # Whether an id ends a word, in vocabularies that mark it.
         self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
-
-    def learn(self, pieces: set[str]) -> None:
-        # A final full stop or comma after a letter is always a token sequence of its own, but where the
-        # letter's lower case ends in a mark, as that of the dotted capital I does, which the stop joins.
-        ended = {p for p in pieces if p[-1] in ".," and p[-2:-1].isalpha() and p[-2].lower().isalpha()}
-        whole = pieces - ended | {p[:-1] for p in ended} | {".", ","}
-        # Where "A" and "a" are one to the tokenizer, so are words of such letters.
-        capital = {p for p in whole if self.caseless and p.isalpha() and p.isascii() and not p.islower()}
-        plain = list((whole - capital | {p.lower() for p in capital}).difference(self.ids))
-        letters, others = [p for p in plain if p.isalpha()], [p for p in plain if not p.isalpha()]
+        self.kinds = np.zeros(256, np.uint8)
+        self.kinds[[ord(c) for c in string.ascii_letters]] = LETTER
+        self.kinds[[ord(c) for c in string.punctuation + string.digits if self._stands_apart(c)]] = MARK
+        self._forget()
+
+    def _stands_apart(self, mark: str) -> bool:
+        # An apostrophe can belong to the letters after it, and special tokens hold marks and letters.
+        special = {c for token in self.tokenizer.get_added_tokens_decoder().values() for c in token.content}
+        if mark == "'" or mark in special or self.tokenizer.pre_tokenizer is None:
+            return False
+        parts = [span for _, span in self.tokenizer.pre_tokenizer.pre_tokenize_str(f"a{mark}a")]
+        return parts == [(0, 1), (1, 2), (2, 3)]
+
+    def _forget(self) -> None:
+        self.pieces = pa.array([], pa.string())
+        self.ids = np.zeros(0, "<u4")
+        self.offsets = np.zeros(1, np.int64)
+
+    def _learn(self, pieces: pa.Array) -> None:
+        """Tokenize distinct pieces that are not known yet."""
+        plain = pc.utf8_is_alpha(pieces)
+        letters, others = pieces.filter(plain).to_pylist(), pieces.filter(pc.invert(plain)).to_pylist()
+        learnt, ids, lengths = [], [self.ids], []
         groups = [letters[at:at + SEQUENCE] for at in range(0, len(letters), SEQUENCE)]
         for group, coded in zip(groups, self.tokenizer.encode_batch_fast([" ".join(g) for g in groups],
                                                                          add_special_tokens=False)):
-            ids = np.array(coded.ids, "<u4")
-            ends = np.flatnonzero(self.ends[ids]) + 1
+            found = np.array(coded.ids, "<u4")
+            ends = np.flatnonzero(self.ends[found]) + 1
             if len(ends) == len(group):
-                self._keep(group, ids, np.append(0, ends))
+                learnt += group
+                ids.append(found)
+                lengths.append(np.diff(ends, prepend=0))
             else:  # a vocabulary without marks, or letters that it splits or drops
                 others += group
         groups = [others[at:at + SEQUENCE] for at in range(0, len(others), SEQUENCE)]
         for group, coded in zip(groups, self.tokenizer.encode_batch(groups, is_pretokenized=True, add_special_tokens=False)):
-            self._keep(group, np.array(coded.ids, "<u4"),
-                       np.searchsorted(np.array(coded.word_ids, np.int64), np.arange(len(group) + 1)))
-        self.ids.update((piece, self.ids[piece.lower()]) for piece in capital)
-        for piece in ended:
-            self.ids[piece] = self.ids[piece[:-1]] + self.ids[piece[-1]]
-
-    def _keep(self, pieces: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
-        raw, ends = ids.tobytes(), (4 * ends).tolist()
-        self.ids.update((piece, raw[a:b]) for piece, a, b in zip(pieces, ends, ends[1:]))
+            learnt += group
+            ids.append(np.array(coded.ids, "<u4"))
+            lengths.append(np.bincount(np.array(coded.word_ids, np.int64), minlength=len(group)))
+        self.pieces = pa.concat_arrays([self.pieces, pa.array(learnt, pa.string())])
+        self.ids = np.concatenate(ids)
+        self.offsets = np.append(self.offsets, self.offsets[-1] + np.cumsum(np.concatenate(lengths)))
+
+    def _coded(self, pieces: pa.Array) -> pa.Array:
+        """The list of ids of each piece."""
+        if self.caseless:  # where "A" and "a" are one to the tokenizer, so are words of such letters
+            pieces = pc.if_else(pc.utf8_is_alpha(pieces), pc.ascii_lower(pieces), pieces)
+        if self.pieces.nbytes + self.ids.nbytes + self.offsets.nbytes > CACHE_BYTES:
+            self._forget()
+        places, known = pc.index_in(pieces, value_set=self.pieces), len(self.pieces)
+        if places.null_count:
+            self._learn(pieces.filter(places.is_null()).unique())
+            places = pc.coalesce(places, pc.add(pc.index_in(pieces, value_set=self.pieces[known:]), known))
+        return pa.LargeListArray.from_arrays(self.offsets, self.ids).take(places)
+
+    def _cuts(self, data: np.ndarray) -> np.ndarray:
+        """Where letters meet marks or digits that are tokens of their own."""
+        kinds = self.kinds[data]
+        cuts = np.flatnonzero(kinds[1:] ^ kinds[:-1] == LETTER ^ MARK) + 1
+        # Characters of two or three bytes before a mark.
+        marks = np.flatnonzero((kinds[1:] == MARK) & (data[:-1] > 0x7F)) + 1
+        last, middle, first = (data[marks - k].astype(np.int64) for k in (1, 2, 3))
+        two, three = middle >= 0xC0, (middle < 0xC0) & (first >= 0xE0)
+        code = np.where(two, middle & 0x1F, (first & 0x0F) << 6 | middle & 0x3F) << 6 | last & 0x3F
+        return np.concatenate([cuts, marks[(two | three) & _lasting_letters()[code]]])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
@@ -125,25 +164,23 @@ class Tokens:
 
     def encode_array(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The 32-bit ids of all texts in turn, and the n+1 offsets of the texts among them. Nulls are empty."""
-        if len(self.ids) > CACHE_PIECES:
-            self.ids = {}
         data, ends = words.text_bytes(texts)
         inside = (data != 0x20) & (data != 0x0A)
-        # As in learn(), a final full stop or comma after a letter is a piece of its own.
-        marks = np.flatnonzero((data == 0x2E) | (data == 0x2C))
-        last = np.append(~inside, True)
-        last[ends] = True
-        marks = marks[last[marks + 1] & _LETTER[data[marks - 1]]]
-        pieces, upto = words.runs(data, inside, ends, pa.string(), marks)
+        pieces, upto = words.runs(data, inside, ends, pa.string(), self._cuts(data))
         pieces = pieces.dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        self.learn(set(distinct).difference(self.ids))
-        coded = list(map(self.ids.__getitem__, distinct))
-        offsets = np.cumsum([0, *map(len, coded)]) // 4
-        ids = pa.LargeListArray.from_arrays(offsets, np.frombuffer(b"".join(coded), "<u4")).take(pieces.indices)
+        ids = self._coded(pieces.dictionary).take(pieces.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[upto]
 
 
+@cache
+def _lasting_letters() -> np.ndarray:
+    """Whether each character below 65,536 is a letter and has no mark at its end when composed and in lower case.
+
+    A mark, as in the lower case of the dotted capital I, is one token with a full stop after it.
+    """
+    return np.array([c.isalpha() and unicodedata.normalize("NFC", c).lower()[-1].isalpha() for c in map(chr, range(1 << 16))])
+
+
 _loaded: dict[str, Tokens] = {}
 
 

@@ -249,6 +249,36 @@ def test_words_whose_lower_case_ends_in_a_mark_are_tokenized_as_by_the_library()
     assert [np.frombuffer(t, "<u4").tolist() for t in token_blocks.Tokens(path).encode(texts)] == want
 
 
+def test_words_that_decompose_into_a_mark_are_tokenized_as_by_the_library():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    # Made-up text: letters that end in a mark once normalized, and special tokens spelled out.
+    texts = ["\u0958. \ufb2a,", "don't 'S a'.s", "a<|endoftext|>b. <|ENDOFTEXT|>", "H\u0331!! (\u00e9)?", "x1y22\tz"]
+    want = [e.ids for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(t, "<u4").tolist() for t in token_blocks.Tokens(path).encode(texts)] == want
+
+
+def test_a_word_is_tokenized_once_whatever_marks_surround_it():
+    tokens = token_blocks.Tokens(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    library, given = tokens.tokenizer, []
+
+    class Recorder:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(word for text in texts for word in text.split())
+            return library.encode_batch_fast(texts, **options)
+
+        def encode_batch(self, groups, **options):
+            given.extend(word for group in groups for word in group)
+            return library.encode_batch(groups, **options)
+
+    tokens.tokenizer = Recorder()
+    tokens.encode(["House house! (house) house$$$ caf\u00e9 caf\u00e9; HOUSE42", "house? \"caf\u00e9\""])
+    assert [word for word in given if "house" in word.lower()] == ["house"]
+    assert [word for word in given if "caf" in word] == ["caf\u00e9"]
+
+
+
 def test_stages_keep_columns_of_any_name(spark):
     text = "some made up words that stand in both of these texts for once"
     docs = spark.createDataFrame([(1, text, "x", "y"), (2, text, "x", "y"), (3, "yes, another one", "x", "y")],
